@@ -13,11 +13,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caregraph.plans import chat as C
+from caregraph.plans import history as H
+from caregraph.plans import quality as QA
 from caregraph.plans import queries as Q
 from caregraph.plans.graph import REPLAY_LOAD_TIME, Sources, build_graph, lazy_graph
 from caregraph.plans.loads import allergy_reactions as _allergy_reactions
 from caregraph.session import work_dir
+from caregraph.sources.schemas import CLINICAL_TABLES, HEALTH_TABLES, SOURCE_TABLES
 from caregraph.sources.store import GraphStore
+from caregraph.sources.tables import read_source, read_sources
 
 # Loads each load depends on: its edges need these node tables to exist.
 PREREQUISITES = {
@@ -247,3 +252,103 @@ def allergy_code_routing(spark, source_dir):
         F.coalesce(F.max(F.when(d != "UNKNOWN", d)), F.lit("UNKNOWN")).alias("DESCRIPTION"),
         F.count_distinct(F.when(F.col("ALLERGY_STARTED_ON").isNotNull(), F.struct(*key))).alias("allergy_nodes"),
     )
+
+
+# Coverage, slices, ledgers and timelines -------------------------------------------
+
+
+
+def _clinical(spark, source_dir):
+    return read_sources(spark, source_dir, CLINICAL_TABLES)
+
+
+def common_encounters(spark, source_dir):
+    return H.common_encounters(_clinical(spark, source_dir))
+
+
+def encounter_coverage(spark, source_dir):
+    return H.encounter_coverage(_clinical(spark, source_dir))
+
+
+def top_covered_encounters(spark, source_dir):
+    return H.top_covered_encounters(H.encounter_coverage(_clinical(spark, source_dir)))
+
+
+def patient_history(spark, source_dir):
+    """Writes each patient's slice of the eleven tables and returns the slice sizes."""
+    sources = read_sources(spark, source_dir, HEALTH_TABLES)
+    owners = sources["patients"].select(F.upper("Id").alias("patient_id")).distinct()
+    out_dir = f"{work_dir(spark)}/patient-history-{uuid.uuid4().hex[:12]}"
+    paths = H.write_slices(H.patient_slices(sources), out_dir)
+    slices = {t: spark.read.parquet(p) for t, p in paths.items()}
+    return H.slice_counts(slices, owners, "patient_id")
+
+
+def encounter_history(spark, source_dir):
+    """Writes each encounter's slice of the eleven tables and returns the slice sizes."""
+    sources = read_sources(spark, source_dir, HEALTH_TABLES)
+    owners = sources["encounters"].select(F.upper("Id").alias("encounter_id")).distinct()
+    out_dir = f"{work_dir(spark)}/encounter-history-{uuid.uuid4().hex[:12]}"
+    paths = H.write_slices(H.encounter_slices(sources), out_dir)
+    slices = {t: spark.read.parquet(p) for t, p in paths.items()}
+    return H.slice_counts(slices, owners, "encounter_id")
+
+
+def claim_ledger(spark, source_dir):
+    s = read_sources(spark, source_dir, ["claims", "claims_transactions"])
+    return H.claim_ledger(s["claims"], s["claims_transactions"])
+
+
+def patient_timeline(spark, source_dir):
+    tables = ["patients", "encounters", "claims", "observations", "medications", "allergies"]
+    return H.patient_timeline(read_sources(spark, source_dir, tables))
+
+
+# Data quality ---------------------------------------------------------------------
+
+
+def source_record_counts(spark, source_dir):
+    return QA.source_record_counts(read_sources(spark, source_dir, SOURCE_TABLES))
+
+
+def validate_sources(spark, source_dir):
+    raw = {t: spark.read.parquet(f"{source_dir.rstrip('/')}/{t}.parquet") for t in SOURCE_TABLES}
+    return QA.validate_sources(raw)
+
+
+def dangling_references(spark, source_dir):
+    return QA.dangling_references(read_sources(spark, source_dir, HEALTH_TABLES))
+
+
+# Chat -----------------------------------------------------------------------------
+
+
+def _chat(spark, source_dir):
+    return read_source(spark, source_dir, "chat_turns")
+
+
+def validate_login_names(spark, source_dir):
+    return C.validate_login_names(_chat(spark, source_dir))
+
+
+def find_patient(spark, source_dir):
+    return C.find_patient(_chat(spark, source_dir), read_source(spark, source_dir, "patients"))
+
+
+def classify_messages(spark, source_dir):
+    return C.classify_messages(_chat(spark, source_dir))
+
+
+def extract_followups(spark, source_dir):
+    return C.extract_followups(_chat(spark, source_dir))
+
+
+def summary_request_access(spark, source_dir):
+    return C.summary_request_access(
+        _chat(spark, source_dir), read_source(spark, source_dir, "patients"), read_source(spark, source_dir, "encounters")
+    )
+
+
+def session_welcome(spark, source_dir):
+    latest = latest_encounters(spark, source_dir)
+    return C.session_welcome(_chat(spark, source_dir), read_source(spark, source_dir, "patients"), latest)

@@ -95,13 +95,18 @@ def number_within_groups(
     )
     summary = ranged.groupBy(*group, "_part").agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = summary.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    cond = reduce(lambda a, b: a & b, [ranged[g].eqNullSafe(offsets[g]) for g in group]) & (
-        ranged["_part"] == offsets["_part"]
+    offsets = summary.select(
+        *[F.col(g).alias("_o_" + g) for g in group],
+        F.col("_part").alias("_o_part"),
+        "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+    )
+    cond = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col("_o_" + g)) for g in group]) & (
+        F.col("_part") == F.col("_o_part")
     )
     joined = ranged.join(offsets, cond, "inner").select(
-        *[ranged[c] for c in df.columns],
-        (ranged["_mono"] - offsets["_first"] + offsets["_before"] + 1).cast("bigint").alias(name),
+        *df.columns,
+        (F.col("_mono") - F.col("_first") + F.col("_before") + 1).cast("bigint").alias(name),
     )
     return joined
 
