@@ -93,10 +93,21 @@ class LazyGraph:
             return resolved
         src_label, src_key = spec.src
         dst_label, dst_key = spec.dst
-        src_nodes = self[src_label] if src_label in self.writes else _empty_keys(resolved, src_key, "src_")
-        dst_nodes = self[dst_label] if dst_label in self.writes else _empty_keys(resolved, dst_key, "dst_")
+        src_ok, dst_ok = implied_ends(self.writes[name])
+        src_nodes = None if src_ok else self._nodes(src_label, resolved, src_key, "src_")
+        dst_nodes = None if dst_ok else self._nodes(dst_label, resolved, dst_key, "dst_")
         return match_endpoints(resolved, src_nodes, src_key, dst_nodes, dst_key)
 
+    def _nodes(self, label, edges, key, prefix) -> DataFrame:
+        return self[label] if label in self.writes else _empty_keys(edges, key, prefix)
+
+
+def implied_ends(writes: list[Write]) -> tuple[bool, bool]:
+    """Whether every write of an edge table implies its source / target endpoint exists."""
+    src = all(w.meta.get("implied", {}).get("src", False) for w in writes)
+    dst = all(w.meta.get("implied", {}).get("dst", False) for w in writes)
+    return src, dst
+
 
 def _empty_keys(edges: DataFrame, key, prefix) -> DataFrame:
     """An empty node table: an endpoint label no load wrote has no nodes."""
@@ -118,29 +129,33 @@ def declared_sources() -> list[str]:
 
 def apply_load(store, sources: Sources, load: Load, run: str) -> dict[str, str]:
     """Upserts one load into the store: nodes and codes first, then edges matched
-    against the node tables as they stand after this load."""
+    against the node tables as they stand after this load. Tables of one phase
+    are written concurrently; the load becomes visible when it is committed."""
     from caregraph.sources.store import group_by_table
 
     grouped = group_by_table(plan_load(load, sources))
     before = store.table_paths()
-
-    def frames():
-        for name, writes in grouped.items():
-            if table_spec(name).kind != "edge":
-                yield name, resolve_table(name, writes, store.read(name, before))
-        for name, writes in grouped.items():
-            spec = table_spec(name)
-            if spec.kind != "edge":
-                continue
-            resolved = resolve_table(name, writes, store.read(name, before))
-            current = {**before, **store.pending}
-            ends = []
-            for (label, key), prefix in ((spec.src, "src_"), (spec.dst, "dst_")):
-                nodes = store.read(label, current)
-                ends.append(nodes if nodes is not None else _empty_keys(resolved, key, prefix))
-            yield name, match_endpoints(resolved, ends[0], spec.src[1], ends[1], spec.dst[1])
-
-    return store.commit(run, load.name, frames())
+    version = store.begin()
+    nodes = {
+        name: resolve_table(name, writes, store.read(name, before))
+        for name, writes in grouped.items()
+        if table_spec(name).kind != "edge"
+    }
+    version.write(nodes)
+    current = {**before, **version.paths}
+    edges = {}
+    for name, writes in grouped.items():
+        spec = table_spec(name)
+        if spec.kind != "edge":
+            continue
+        resolved = resolve_table(name, writes, store.read(name, before))
+        ends = []
+        for (label, key), prefix, implied in zip((spec.src, spec.dst), ("src_", "dst_"), implied_ends(writes)):
+            stored_nodes = None if implied else store.read(label, current)
+            ends.append(stored_nodes if stored_nodes is not None or implied else _empty_keys(resolved, key, prefix))
+        edges[name] = match_endpoints(resolved, ends[0], spec.src[1], ends[1], spec.dst[1])
+    version.write(edges)
+    return store.commit(version, run, load.name)
 
 
 def build_graph(store, sources: Sources, loads: Iterable[str] | None = None, run: str = "full") -> list[str]:

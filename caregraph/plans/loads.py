@@ -36,17 +36,37 @@ class Writer:
     def __init__(self, step: int):
         self.step = step
         self.writes: list[Write] = []
+        # (label, source frame, key mapping) of every node write, to spot implied edge endpoints.
+        self._written: set[tuple] = set()
+
+    def _remember(self, label: str, df: DataFrame, mapping: dict[str, str]) -> None:
+        key = node_spec(label).key
+        if all(k in mapping for k in key):
+            self._written.add((label, id(df), tuple((k, mapping[k]) for k in key)))
+
+    def _implied(self, label: str, df: DataFrame, cols: Cols) -> bool:
+        """True when this load writes ``label`` nodes from the same rows and key columns.
+
+        Such an endpoint exists whenever the edge row does (both drop null
+        keys), so matching it against the node table would change nothing.
+        """
+        mapping = _mapping(cols)
+        key = node_spec(label).key
+        return all(k in mapping for k in key) and (label, id(df), tuple((k, mapping[k]) for k in key)) in self._written
 
     def _next(self) -> int:
         return self.step * 100 + len(self.writes) + 1
 
     def node(self, label: str, df: DataFrame, cols: Cols) -> None:
-        rows = df.select(*[F.col(s).alias(t) for t, s in _mapping(cols).items()])
+        mapping = _mapping(cols)
+        rows = df.select(*[F.col(s).alias(t) for t, s in mapping.items()])
+        self._remember(label, df, mapping)
         self.writes.append(Write(label, rows, self._next()))
 
     def codes(self, label: str, df: DataFrame, code: str, desc: str | None, policy: str) -> None:
         description = F.col(desc) if desc else F.lit(UNKNOWN)
         rows = df.select(F.col(code).alias("CODE"), description.alias("DESCRIPTION"))
+        self._remember(label, df, {"CODE": code})
         self.writes.append(Write(label, rows, self._next(), policy))
 
     def edge(
@@ -62,10 +82,12 @@ class Writer:
         cols = [F.col(s).alias("src_" + k) for k, s in _mapping(src_cols).items()]
         cols += [F.col(s).alias("dst_" + k) for k, s in _mapping(dst_cols).items()]
         cols += [F.col(s).alias(t) for t, s in _mapping(props).items()]
-        self.edge_rows(src, type_, dst, df.select(*cols))
+        implied = {"src": self._implied(src, df, src_cols), "dst": self._implied(dst, df, dst_cols)}
+        self.edge_rows(src, type_, dst, df.select(*cols), implied)
 
-    def edge_rows(self, src: str, type_: str, dst: str, rows: DataFrame) -> None:
-        self.writes.append(Write(edge_name(src, type_, dst), rows, self._next()))
+    def edge_rows(self, src: str, type_: str, dst: str, rows: DataFrame, implied: dict | None = None) -> None:
+        meta = {"implied": implied or {"src": False, "dst": False}}
+        self.writes.append(Write(edge_name(src, type_, dst), rows, self._next(), meta=meta))
 
 
 def _key(label: str) -> dict[str, str]:
@@ -325,14 +347,14 @@ def load_allergies(s, w: Writer) -> None:
     a = s["allergies"]
     key = _key("Allergy")
     w.node("Allergy", a, _props("Allergy"))
-    labels = allergy_vocabularies(a)
-    for label in labels:
-        w.codes(label, a.filter(F.col("SYSTEM") == label), "CODE", "DESCRIPTION", KEEP_KNOWN)
+    by_label = {label: a.filter(F.col("SYSTEM") == label) for label in allergy_vocabularies(a)}
+    for label, rows in by_label.items():
+        w.codes(label, rows, "CODE", "DESCRIPTION", KEEP_KNOWN)
     reactions = allergy_reactions(a, list(key))
     w.codes("SNOMEDCT", reactions, "REACTION", "DESCRIPTION", KEEP_KNOWN)
     w.edge("Encounter", "RECORDED_ALLERGY", "Allergy", a, {"Id": "ENCOUNTER"}, key)
-    for label in labels:
-        w.edge("Allergy", "HAS_ALLERGY_CODE", label, a.filter(F.col("SYSTEM") == label), key, {"CODE": "CODE"})
+    for label, rows in by_label.items():
+        w.edge("Allergy", "HAS_ALLERGY_CODE", label, rows, key, {"CODE": "CODE"})
     w.edge(
         "Allergy", "HAS_REACTION_CODE", "SNOMEDCT", reactions, key, {"CODE": "REACTION"}, {"REACTION_SEVERITY": "SEVERITY"}
     )

@@ -11,11 +11,12 @@ it has already committed, while a new run upserts everything again.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
 LOG_SCHEMA = T.StructType(
@@ -33,9 +34,19 @@ class GraphStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: list | None = None
+        self._frames: dict[str, DataFrame] = {}
 
     def log(self) -> list:
-        """Committed entries: one per (load, table written). A few rows per load."""
+        """Committed entries: one per (load, table written). A few rows per load.
+
+        Read once per store object; this process's own commits are appended.
+        """
+        if self._log is None:
+            self._log = self._read_log()
+        return list(self._log)
+
+    def _read_log(self) -> list:
         try:
             rows = (
                 self.spark.read.schema(LOG_SCHEMA)
@@ -56,35 +67,54 @@ class GraphStore:
 
     def read(self, table: str, paths: dict[str, str] | None = None) -> DataFrame | None:
         path = (paths if paths is not None else self.table_paths()).get(table)
-        return self.spark.read.parquet(path) if path else None
+        if not path:
+            return None
+        if path not in self._frames:
+            self._frames[path] = self.spark.read.parquet(path)
+        return self._frames[path]
 
     def committed_loads(self, run: str) -> set[str]:
         return {r.load for r in self.log() if r.run == run}
 
-    def commit(self, run: str, load: str, frames: Iterable[tuple[str, DataFrame]], resolve_edges=None) -> dict[str, str]:
-        """Writes each (table, rows) to a fresh folder, then commits them in one log entry.
+    def begin(self) -> "Version":
+        """Starts writing a new version: folders named by the next sequence number and a fresh token."""
+        seq = max((r.seq for r in self.log()), default=0) + 1
+        return Version(self, seq, uuid.uuid4().hex[:12])
 
-        ``frames`` may be a generator that reads tables written earlier in
-        the same commit through ``self.pending``.
-        """
-        entries = self.log()
-        seq = (max((r.seq for r in entries), default=0)) + 1
-        token = uuid.uuid4().hex[:12]
-        self.pending: dict[str, str] = {}
-        for table, df in frames:
-            path = f"{self.root}/tables/{table}/{seq:06d}-{token}"
-            df.write.parquet(path)
-            self.pending[table] = path
-        rows = [(seq, run, load, t, p) for t, p in sorted(self.pending.items())]
+    def commit(self, version: "Version", run: str, load: str) -> dict[str, str]:
+        """Records the version's folders in one log entry, making them visible to readers."""
+        rows = [(version.seq, run, load, t, p) for t, p in sorted(version.paths.items())]
         if not rows:
-            rows = [(seq, run, load, "", "")]
+            rows = [(version.seq, run, load, "", "")]
         (
             self.spark.createDataFrame(rows, LOG_SCHEMA)
             .coalesce(1)
-            .write.json(f"{self.root}/log/{seq:06d}-{token}")
+            .write.json(f"{self.root}/log/{version.seq:06d}-{version.token}")
         )
-        written, self.pending = self.pending, {}
-        return written
+        self._log = self.log() + [Row(seq=r[0], run=r[1], load=r[2], table=r[3], path=r[4]) for r in rows]
+        return dict(version.paths)
+
+
+class Version:
+    """Tables being written for one load; invisible until committed."""
+
+    def __init__(self, store: GraphStore, seq: int, token: str):
+        self.store, self.seq, self.token = store, seq, token
+        self.paths: dict[str, str] = {}
+
+    def write(self, frames: dict[str, DataFrame], workers: int = 8) -> None:
+        """Writes independent tables concurrently; each is one Spark job."""
+        def one(item):
+            table, df = item
+            path = f"{self.store.root}/tables/{table}/{self.seq:06d}-{self.token}"
+            df.write.parquet(path)
+            return table, path
+
+        if not frames:
+            return
+        with ThreadPoolExecutor(max_workers=min(workers, len(frames))) as pool:
+            for table, path in pool.map(one, frames.items()):
+                self.paths[table] = path
 
 
 def group_by_table(writes) -> dict[str, list]:

@@ -26,14 +26,48 @@ CASES = {
     "payer_customer_edges": R.PAYER_CUSTOMER_EDGES,
     "medication_coverage_edges": R.MEDICATION_COVERAGE_EDGES,
     "loinc_code_dictionary": R.LOINC_CODE_DICTIONARY,
+    "address_nodes": R.ADDRESS_NODES,
+    "dimension_nodes": R.DIMENSION_NODES,
+    "geography_hierarchy": R.GEOGRAPHY_HIERARCHY,
+    "organization_address_links": R.ORGANIZATION_ADDRESS_LINKS,
+    "claim_diagnosis_edges": R.CLAIM_DIAGNOSIS_EDGES,
+    "claim_provider_roles": R.CLAIM_PROVIDER_ROLES,
+    "claim_payer_roles": R.CLAIM_PAYER_ROLES,
+    "snomed_code_dictionary": R.SNOMED_CODE_DICTIONARY,
+    "rxnorm_code_dictionary": R.RXNORM_CODE_DICTIONARY,
+    "allergy_reactions": R.ALLERGY_REACTIONS,
+    "allergy_code_routing": R.ALLERGY_CODE_ROUTING,
+    "latest_encounters": R.LATEST_ENCOUNTERS,
+    "encounter_digest": R.ENCOUNTER_DIGEST,
+    "patient_encounters": R.PATIENT_ENCOUNTERS,
+    "patient_encounter_lists": R.PATIENT_ENCOUNTER_LISTS,
+    "encounter_context": R.ENCOUNTER_CONTEXT,
+    "encounter_summary": R.ENCOUNTER_SUMMARY,
+    "patient_claims": R.PATIENT_CLAIMS,
+    "scope_to_patient": R.SCOPE_TO_PATIENT,
+    "common_encounters": R.COMMON_ENCOUNTERS,
+    "encounter_coverage": R.ENCOUNTER_COVERAGE,
+    "top_covered_encounters": R.TOP_COVERED_ENCOUNTERS,
+    "source_record_counts": R.SOURCE_RECORD_COUNTS,
+    "validate_sources": R.VALIDATE_SOURCES,
+    "dangling_references": R.DANGLING_REFERENCES,
+    "patient_history": R.PATIENT_HISTORY,
+    "encounter_history": R.ENCOUNTER_HISTORY,
+    "claim_ledger": R.CLAIM_LEDGER,
+    "patient_timeline": R.PATIENT_TIMELINE,
+    "validate_login_names": R.VALIDATE_LOGIN_NAMES,
+    "find_patient": R.FIND_PATIENT,
+    "classify_messages": R.CLASSIFY_MESSAGES,
+    "extract_followups": R.EXTRACT_FOLLOWUPS,
+    "summary_request_access": R.SUMMARY_REQUEST_ACCESS,
+    "session_welcome": R.SESSION_WELCOME,
 }
 
-SCALES = ["sf0.01"] + (["odd"] if os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "..", "odd")) else [])
+# "odd" is a small copy of the tables with nulls, repeated rows and repeated keys.
+SCALES = ["sf0.01"] + (["odd"] if os.path.isdir(data_dir("odd")) else [])
 
 
 def _dir(scale):
-    if scale == "odd":
-        return os.path.normpath(os.path.join(os.environ["TEST_DATA_DIR"], "..", "odd"))
     return data_dir(scale)
 
 
