@@ -23,6 +23,7 @@ from caregraph.session import work_dir
 from caregraph.sources.schemas import CLINICAL_TABLES, HEALTH_TABLES, SOURCE_TABLES
 from caregraph.sources.store import GraphStore
 from caregraph.sources.tables import read_source, read_sources
+from caregraph.streaming import upserts as S
 
 # Loads each load depends on: its edges need these node tables to exist.
 PREREQUISITES = {
@@ -352,3 +353,35 @@ def summary_request_access(spark, source_dir):
 def session_welcome(spark, source_dir):
     latest = latest_encounters(spark, source_dir)
     return C.session_welcome(_chat(spark, source_dir), read_source(spark, source_dir, "patients"), latest)
+
+
+# Streams --------------------------------------------------------------------------
+
+
+def _stream_setup(spark, source_dir, loads):
+    store = new_store(spark, "stream-graph")
+    build_graph(store, Sources.read(spark, source_dir, loads), loads, run="base")
+    return store, f"{store.root}/_checkpoints"
+
+
+def stream_encounter_upserts(spark, source_dir):
+    store, ckpt = _stream_setup(spark, source_dir, ["patients", "organizations", "providers", "payers"])
+    return S.stream_encounters(spark, S.table_path(source_dir, "encounters"), store, f"{ckpt}/encounters")
+
+
+def stream_observation_edges(spark, source_dir):
+    store, ckpt = _stream_setup(spark, source_dir, ["encounters"])
+    edges = S.stream_observations(spark, S.table_path(source_dir, "observations"), store, f"{ckpt}/observations")
+    return edges.select(
+        F.col("src_Id").alias("encounter_id"), F.col("dst_CODE").alias("CODE"), "OBSERVED_AT", "CATEGORY", "VALUE", "UNITS"
+    )
+
+
+def stream_transaction_upserts(spark, source_dir):
+    store, ckpt = _stream_setup(spark, source_dir, ["claims"])
+    return S.stream_transactions(spark, S.table_path(source_dir, "claims_transactions"), store, f"{ckpt}/transactions")
+
+
+def stream_message_routing(spark, source_dir):
+    root = f"{work_dir(spark)}/message-routes-{uuid.uuid4().hex[:12]}"
+    return S.stream_message_routes(spark, S.table_path(source_dir, "chat_turns"), f"{root}/routes", f"{root}/_checkpoint")

@@ -85,9 +85,18 @@ def key_not_null(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return df.filter(cond)
 
 
-def resolve(spec: TableSpec, writes: Sequence[tuple[DataFrame, int]], stored: DataFrame | None = None) -> DataFrame:
-    """Resolves writes (and stored rows, which rank lowest) into one row per key."""
-    frames = [(stored, STORED_ORD)] if stored is not None else []
+def resolve(
+    spec: TableSpec,
+    writes: Sequence[tuple[DataFrame, int]],
+    stored: DataFrame | None = None,
+    stored_ord: int = STORED_ORD,
+) -> DataFrame:
+    """Resolves writes (and stored rows, ranked at ``stored_ord``, lowest by default) into one row per key.
+
+    Giving stored rows the same rank as a table's only write makes the merge
+    depend on values alone, so batches may arrive in any order.
+    """
+    frames = [(stored, stored_ord)] if stored is not None else []
     frames += list(writes)
     types = _prop_types(spec, [df for df, _ in frames])
     groups = spec.prop_groups

@@ -57,11 +57,17 @@ def loads_for(sources: Sources, names: Iterable[str] | None = None) -> list[Load
     return [ld for ld in LOADS if ld.source in sources and (wanted is None or ld.name in wanted)]
 
 
-def resolve_table(name: str, writes: list[Write], stored: DataFrame | None = None) -> DataFrame:
+def resolve_table(name: str, writes: list[Write], stored: DataFrame | None = None, as_peer: bool = False) -> DataFrame:
+    """Resolves one table's writes against its stored rows.
+
+    With ``as_peer``, stored rows of a table written once per load compete
+    with the new rows on their values alone, as if all had arrived together.
+    """
     spec = table_spec(name)
     if spec.kind == "code":
         return resolve_codes([(w.rows, w.ord, w.policy) for w in writes], stored=stored)
-    return resolve(spec, [(w.rows, w.ord) for w in writes], stored)
+    stored_ord = writes[0].ord if as_peer and len(writes) == 1 else 0
+    return resolve(spec, [(w.rows, w.ord) for w in writes], stored, stored_ord)
 
 
 class LazyGraph:
@@ -127,7 +133,7 @@ def declared_sources() -> list[str]:
     return list(DECLARED)
 
 
-def apply_load(store, sources: Sources, load: Load, run: str) -> dict[str, str]:
+def apply_load(store, sources: Sources, load: Load, run: str, as_peer: bool = False) -> dict[str, str]:
     """Upserts one load into the store: nodes and codes first, then edges matched
     against the node tables as they stand after this load. Tables of one phase
     are written concurrently; the load becomes visible when it is committed."""
@@ -137,7 +143,7 @@ def apply_load(store, sources: Sources, load: Load, run: str) -> dict[str, str]:
     before = store.table_paths()
     version = store.begin()
     nodes = {
-        name: resolve_table(name, writes, store.read(name, before))
+        name: resolve_table(name, writes, store.read(name, before), as_peer)
         for name, writes in grouped.items()
         if table_spec(name).kind != "edge"
     }
@@ -148,7 +154,7 @@ def apply_load(store, sources: Sources, load: Load, run: str) -> dict[str, str]:
         spec = table_spec(name)
         if spec.kind != "edge":
             continue
-        resolved = resolve_table(name, writes, store.read(name, before))
+        resolved = resolve_table(name, writes, store.read(name, before), as_peer)
         ends = []
         for (label, key), prefix, implied in zip((spec.src, spec.dst), ("src_", "dst_"), implied_ends(writes)):
             stored_nodes = None if implied else store.read(label, current)
