@@ -358,19 +358,19 @@ def session_welcome(spark, source_dir):
 # Streams --------------------------------------------------------------------------
 
 
-def _stream_setup(spark, source_dir, loads):
+def stream_store(spark, source_dir, loads):
     store = new_store(spark, "stream-graph")
     build_graph(store, Sources.read(spark, source_dir, loads), loads, run="base")
     return store, f"{store.root}/_checkpoints"
 
 
 def stream_encounter_upserts(spark, source_dir):
-    store, ckpt = _stream_setup(spark, source_dir, ["patients", "organizations", "providers", "payers"])
+    store, ckpt = stream_store(spark, source_dir, ["patients", "organizations", "providers", "payers"])
     return S.stream_encounters(spark, S.table_path(source_dir, "encounters"), store, f"{ckpt}/encounters")
 
 
 def stream_observation_edges(spark, source_dir):
-    store, ckpt = _stream_setup(spark, source_dir, ["encounters"])
+    store, ckpt = stream_store(spark, source_dir, ["encounters"])
     edges = S.stream_observations(spark, S.table_path(source_dir, "observations"), store, f"{ckpt}/observations")
     return edges.select(
         F.col("src_Id").alias("encounter_id"), F.col("dst_CODE").alias("CODE"), "OBSERVED_AT", "CATEGORY", "VALUE", "UNITS"
@@ -378,10 +378,69 @@ def stream_observation_edges(spark, source_dir):
 
 
 def stream_transaction_upserts(spark, source_dir):
-    store, ckpt = _stream_setup(spark, source_dir, ["claims"])
+    store, ckpt = stream_store(spark, source_dir, ["claims"])
     return S.stream_transactions(spark, S.table_path(source_dir, "claims_transactions"), store, f"{ckpt}/transactions")
 
 
 def stream_message_routing(spark, source_dir):
     root = f"{work_dir(spark)}/message-routes-{uuid.uuid4().hex[:12]}"
     return S.stream_message_routes(spark, S.table_path(source_dir, "chat_turns"), f"{root}/routes", f"{root}/_checkpoint")
+
+
+# Loads from given rows ---------------------------------------------------------------
+
+# What each clinical load returns: its node table, or its one edge table.
+CLINICAL_OUTPUTS = {
+    "conditions": "Encounter-RECORDED_CONDITION-SNOMEDCT",
+    "supplies": "Encounter-USED_SUPPLY-SNOMEDCT",
+    "procedures": "Procedure",
+    "devices": "Device",
+    "immunizations": "Encounter-ADMINISTERED_IMMUNIZATION-CVX",
+    "imaging_studies": "ImagingStudy",
+    "careplans": "Careplan",
+}
+
+
+def load_clinical_rows(spark, source_dir: str, table: str, rows: DataFrame) -> DataFrame:
+    """Loads a clinical source given as rows, after the encounters in ``source_dir``, into a fresh store.
+
+    ``rows`` may have any column order; it is read by column name with the
+    declared types. Returns the load's node table or edge table.
+    """
+    from caregraph.sources.schemas import DECLARED
+    from caregraph.sources.tables import conform
+
+    raw = {"encounters": read_source(spark, source_dir, "encounters"), table: conform(rows, DECLARED[table], table)}
+    store = new_store(spark)
+    build_graph(store, Sources(raw), ["encounters", table], run="load")
+    return store.read(CLINICAL_OUTPUTS[table])
+
+
+def load_encounter_batches(spark, source_dir: str, batches: list[DataFrame]) -> DataFrame:
+    """Applies encounter rows to a stored graph in successive batches; returns the Encounter nodes.
+
+    The graph first receives patients, organizations, providers and payers.
+    Each batch is one upsert into the stored graph: an encounter in a later
+    batch takes that batch's values, and edges are written only where both
+    ends exist.
+    """
+    from caregraph.plans.graph import apply_load
+    from caregraph.plans.loads import LOADS_BY_NAME
+
+    base = ["patients", "organizations", "providers", "payers"]
+    store = new_store(spark)
+    build_graph(store, Sources.read(spark, source_dir, base), base, run="base")
+    for i, batch in enumerate(batches):
+        apply_load(store, Sources({"encounters": batch}), LOADS_BY_NAME["encounters"], run=f"batch-{i}")
+    return store.read("Encounter")
+
+
+def resume_graph_load(spark, store: GraphStore, source_dir: str, run: str) -> DataFrame:
+    """Completes ``run`` in ``store`` after a stop and returns each stored table's size.
+
+    Loads the run committed are skipped; a load that stopped half way is
+    written again into fresh folders, since uncommitted folders are never read.
+    """
+    sources = Sources.read(spark, source_dir, list(PREREQUISITES))
+    build_graph(store, sources, run=run)
+    return graph_table_counts(store)
