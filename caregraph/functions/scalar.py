@@ -37,7 +37,7 @@ def expand_state(column: Column, keep: tuple[str, ...] = ()) -> Column:
     Values listed in ``keep`` map to themselves. The lookup is case-sensitive,
     so lower-case codes and DC miss.
     """
-    mapping = F.create_map(*[F.lit(x) for x in chain.from_iterable(US_STATES.items())])
+    mapping = F.expr("map(" + ", ".join(f"'{x}'" for x in chain.from_iterable(US_STATES.items())) + ")")
     looked_up = F.try_element_at(mapping, column)
     for value in keep:
         looked_up = F.when(column == value, F.lit(value)).otherwise(looked_up)

@@ -444,3 +444,10 @@ def resume_graph_load(spark, store: GraphStore, source_dir: str, run: str) -> Da
     sources = Sources.read(spark, source_dir, list(PREREQUISITES))
     build_graph(store, sources, run=run)
     return graph_table_counts(store)
+
+
+def graph_integrity(spark, source_dir):
+    """Builds the graph from ``source_dir`` into a fresh store and checks every stored table."""
+    store = new_store(spark)
+    build_graph(store, Sources.read(spark, source_dir, list(PREREQUISITES)), run="full")
+    return QA.graph_integrity(store)

@@ -31,7 +31,8 @@ def project(df: DataFrame, columns: Mapping[str, str] | Iterable[str]) -> DataFr
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    present = {k: v for k, v in mapping.items() if k in df.columns}
+    columns = set(df.columns)
+    present = {k: v for k, v in mapping.items() if k in columns}
     return df.withColumnsRenamed(present) if present else df
 
 
@@ -53,7 +54,8 @@ def fill_numerics(df: DataFrame, value: int = MISSING_NUMBER, exclude: Iterable[
 
 
 def fill_amounts(df: DataFrame, columns: Iterable[str], value: float = 0) -> DataFrame:
-    cols = [c for c in columns if c in df.columns]
+    present = set(df.columns)
+    cols = [c for c in columns if c in present]
     return df.fillna(value, subset=cols) if cols else df
 
 
@@ -66,10 +68,18 @@ def fill_timestamps(df: DataFrame, default: str = MISSING_TIME) -> DataFrame:
     return df.withColumns(targets) if targets else df
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def uppercase_strings(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
     """Upper-cases every string column in one projection; nulls stay null."""
-    cols = columns_of_type(df, (T.StringType,), exclude)
-    return df.withColumns({c: F.upper(F.col(c)) for c in cols}) if cols else df
+    skip = set(exclude)
+    exprs = [
+        f"upper({_q(f.name)}) AS {_q(f.name)}" if isinstance(f.dataType, T.StringType) and f.name not in skip else _q(f.name)
+        for f in df.schema.fields
+    ]
+    return df.selectExpr(*exprs)
 
 
 def replace_values(df: DataFrame, column: str, mapping: Mapping[str, str]) -> DataFrame:

@@ -50,6 +50,11 @@ def sort_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.orderBy(*columns)
 
 
+def preview(df: DataFrame, n: int = 20, order: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, ordered by ``order`` (default: every column) so the preview is repeatable."""
+    return df.orderBy(*(order or df.columns)).limit(n)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int = 20, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1.
 
@@ -85,7 +90,8 @@ def number_within_groups(
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tie_break = [c for c in df.columns if c not in set(group) | set(order)]
+    columns = df.columns
+    tie_break = [c for c in columns if c not in set(group) | set(order)]
     sort_cols = [F.col(c).asc_nulls_first() for c in [*group, *order, *tie_break]]
     ranged = (
         df.repartitionByRange(parts, *sort_cols)
@@ -105,7 +111,7 @@ def number_within_groups(
         F.col("_part") == F.col("_o_part")
     )
     joined = ranged.join(offsets, cond, "inner").select(
-        *df.columns,
+        *columns,
         (F.col("_mono") - F.col("_first") + F.col("_before") + 1).cast("bigint").alias(name),
     )
     return joined

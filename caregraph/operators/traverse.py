@@ -9,14 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+_HOPS = count()
+
+
 def _hop(bound: DataFrame, edges: DataFrame, on: Mapping[str, str], take: Mapping[str, str], how: str) -> DataFrame:
-    # Alias every edge column so nothing clashes with the bound side's names.
-    tag = "_e" + str(abs(hash((tuple(on.items()), tuple(take.items())))) % 10_000_000) + "_"
+    # Alias the matched edge columns uniquely so nothing clashes with the bound side's names.
+    tag = f"_e{next(_HOPS)}_"
     picked = edges.select(
         *[F.col(c).alias(tag + c) for c in on.values()], *[F.col(c).alias(out) for c, out in take.items()]
     )

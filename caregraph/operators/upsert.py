@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,6 +79,10 @@ def _prop_types(spec: TableSpec, frames: Sequence[DataFrame]) -> dict[str, T.Dat
     return types
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def key_not_null(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows with a null key form no node or edge."""
     cond = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
@@ -105,16 +109,17 @@ def resolve(
         return union_all(parts).distinct()
 
     parts = []
+    not_null = " AND ".join(f"{_q(k)} IS NOT NULL" for k in spec.key)
     for df, ord_ in frames:
-        row = F.struct(
-            F.lit(ord_).alias("_ord"),
-            *[(F.col(p) if p in df.columns else F.lit(None).cast(types[p])).alias(p) for p in spec.props],
-        )
-        cols = [F.col(k) for k in spec.key]
+        present = set(df.columns)
+        row = f"named_struct('_ord', {ord_}, " + ", ".join(
+            f"'{p}', {_q(p) if p in present else f'CAST(NULL AS {types[p].simpleString()})'}" for p in spec.props
+        ) + ")"
+        cols = [_q(k) for k in spec.key]
         for i, group in enumerate(groups):
-            carried = all(p in df.columns for p in group)
-            cols.append((row if carried else F.lit(None).cast(row_type(spec, types))).alias(f"_g{i}"))
-        parts.append(key_not_null(df.select(*cols), spec.key))
+            carried = all(p in present for p in group)
+            cols.append(f"{row if carried else 'CAST(NULL AS ' + row_type(spec, types).simpleString() + ')'} AS _g{i}")
+        parts.append(df.filter(not_null).selectExpr(*cols))
     merged = union_all(parts).groupBy(*spec.key).agg(*[F.max(f"_g{i}").alias(f"_g{i}") for i in range(len(groups))])
     owner = {p: i for i, g in enumerate(groups) for p in g}
     return merged.select(*spec.key, *[F.col(f"_g{owner[p]}")[p].alias(p) for p in spec.props])
@@ -188,11 +193,3 @@ def match_partial_key(rows: DataFrame, nodes: DataFrame, on: dict[str, str], nod
     renamed = nodes.select(*[F.col(k).alias(prefix + k) for k in node_key]).distinct()
     cond = reduce(lambda a, b: a & b, [rows[r] == renamed[prefix + n] for r, n in on.items()])
     return rows.join(renamed, cond, "inner")
-
-
-def edge_columns(spec: TableSpec) -> list[str]:
-    return list(spec.key)
-
-
-def src_cols(spec: TableSpec) -> list[Column]:
-    return [F.col("src_" + k) for k in spec.src[1]]

@@ -79,14 +79,29 @@ def _via(df: DataFrame, column: str, links: DataFrame, owner: str) -> DataFrame:
     return keyed.join(links, "_link").drop("_link")
 
 
-def patient_slices(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def _only(df: DataFrame, column: str, ids: DataFrame | None) -> DataFrame:
+    """Rows whose upper-cased ``column`` is among ``ids`` (one column), or all rows without ids."""
+    if ids is None:
+        return df
+    wanted = ids.select(U(F.col(ids.columns[0])).alias("_wanted")).distinct()
+    return df.join(wanted, U(F.col(column)) == wanted["_wanted"], "left_semi")
+
+
+def patient_slices(sources: Mapping[str, DataFrame], patients: DataFrame | None = None) -> dict[str, DataFrame]:
     """Each table's rows that belong to each patient, with all source columns and ``patient_id``.
 
     Patients, encounters and payer transitions go by patient id, claims and
     transactions by PATIENTID; organizations, providers and payers by the
     patient's encounters, and the clinical tables by those encounters' ids.
+    ``patients`` (one column of ids) restricts the slices to those patients.
     """
     owner = "patient_id"
+    sources = dict(sources)
+    for table, column in (
+        ("patients", "Id"), ("encounters", "PATIENT"), ("payer_transitions", "PATIENT"),
+        ("claims", "PATIENTID"), ("claims_transactions", "PATIENTID"),
+    ):
+        sources[table] = _only(sources[table], column, patients)
     enc = sources["encounters"]
     slices = {
         "patients": _tagged(sources["patients"], "Id", owner),
@@ -104,13 +119,19 @@ def patient_slices(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return slices
 
 
-def encounter_slices(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def encounter_slices(sources: Mapping[str, DataFrame], encounters: DataFrame | None = None) -> dict[str, DataFrame]:
     """Each table's rows that belong to each encounter, with all source columns and ``encounter_id``.
 
     The patient and its coverage periods are patient-wide; claims go by
-    APPOINTMENTID and transactions by those claims' ids.
+    APPOINTMENTID and transactions by those claims' ids. ``encounters`` (one
+    column of ids) restricts the slices to those encounters.
     """
     owner = "encounter_id"
+    sources = dict(sources)
+    sources["encounters"] = _only(sources["encounters"], "Id", encounters)
+    sources["claims"] = _only(sources["claims"], "APPOINTMENTID", encounters)
+    for table in CLINICAL_TABLES:
+        sources[table] = _only(sources[table], "ENCOUNTER", encounters)
     enc = sources["encounters"]
     slices = {"encounters": _tagged(enc, "Id", owner)}
     for table, column in (("patients", "PATIENT"), ("organizations", "ORGANIZATION"), ("providers", "PROVIDER"), ("payers", "PAYER")):

@@ -30,6 +30,15 @@ def _mapping(cols: Cols) -> dict[str, str]:
     return dict(cols) if isinstance(cols, Mapping) else {c: c for c in cols}
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _pick(pairs) -> list[str]:
+    """SQL projections 'source AS target' for (target, source) pairs."""
+    return [f"{_q(s)} AS {_q(t)}" for t, s in pairs]
+
+
 class Writer:
     """Collects the writes of one load, numbering them in order."""
 
@@ -59,13 +68,13 @@ class Writer:
 
     def node(self, label: str, df: DataFrame, cols: Cols) -> None:
         mapping = _mapping(cols)
-        rows = df.select(*[F.col(s).alias(t) for t, s in mapping.items()])
+        rows = df.selectExpr(*_pick(mapping.items()))
         self._remember(label, df, mapping)
         self.writes.append(Write(label, rows, self._next()))
 
     def codes(self, label: str, df: DataFrame, code: str, desc: str | None, policy: str) -> None:
-        description = F.col(desc) if desc else F.lit(UNKNOWN)
-        rows = df.select(F.col(code).alias("CODE"), description.alias("DESCRIPTION"))
+        description = _q(desc) if desc else f"'{UNKNOWN}'"
+        rows = df.selectExpr(f"{_q(code)} AS CODE", f"{description} AS DESCRIPTION")
         self._remember(label, df, {"CODE": code})
         self.writes.append(Write(label, rows, self._next(), policy))
 
@@ -79,11 +88,11 @@ class Writer:
         dst_cols: Cols,
         props: Cols = (),
     ) -> None:
-        cols = [F.col(s).alias("src_" + k) for k, s in _mapping(src_cols).items()]
-        cols += [F.col(s).alias("dst_" + k) for k, s in _mapping(dst_cols).items()]
-        cols += [F.col(s).alias(t) for t, s in _mapping(props).items()]
+        pairs = [("src_" + k, s) for k, s in _mapping(src_cols).items()]
+        pairs += [("dst_" + k, s) for k, s in _mapping(dst_cols).items()]
+        pairs += list(_mapping(props).items())
         implied = {"src": self._implied(src, df, src_cols), "dst": self._implied(dst, df, dst_cols)}
-        self.edge_rows(src, type_, dst, df.select(*cols), implied)
+        self.edge_rows(src, type_, dst, df.selectExpr(*_pick(pairs)), implied)
 
     def edge_rows(self, src: str, type_: str, dst: str, rows: DataFrame, implied: dict | None = None) -> None:
         meta = {"implied": implied or {"src": False, "dst": False}}

@@ -135,3 +135,41 @@ def dangling_references(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.coalesce("missing_rows", F.lit(0)).cast("bigint").alias("missing_rows"),
         F.coalesce("missing_values", F.lit(0)).cast("bigint").alias("missing_values"),
     )
+
+
+def graph_integrity(store) -> DataFrame:
+    """Per stored table: rows, keys held by more than one row, and edges naming a missing node.
+
+    Each table is checked with one aggregation on its key; each edge table
+    with an anti join against each endpoint table. A sound graph has zeros in
+    the last two columns.
+    """
+    from caregraph.plans.catalog import table_spec
+
+    parts = []
+    for name in store.tables():
+        spec = table_spec(name)
+        table = store.read(name)
+        per_key = table.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(
+            per_key.agg(
+                F.sum("_n").alias("rows"), F.count_if(F.col("_n") > 1).alias("repeated_keys"), F.lit(0).alias("dangling_edges")
+            ).select(F.lit(name).alias("table_name"), "rows", "repeated_keys", "dangling_edges")
+        )
+        if spec.kind != "edge":
+            continue
+        for (label, key), prefix in ((spec.src, "src_"), (spec.dst, "dst_")):
+            ends = table.select(*[prefix + k for k in key])
+            nodes = store.read(label)
+            if nodes is not None:
+                ends = ends.join(nodes.select(*[F.col(k).alias(prefix + k) for k in key]), [prefix + k for k in key], "left_anti")
+            parts.append(
+                ends.agg(F.lit(0).alias("rows"), F.lit(0).alias("repeated_keys"), F.count(F.lit(1)).alias("dangling_edges"))
+                .select(F.lit(name).alias("table_name"), "rows", "repeated_keys", "dangling_edges")
+            )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("table_name").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows", "repeated_keys", "dangling_edges")]
+    )
