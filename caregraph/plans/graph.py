@@ -135,31 +135,47 @@ def declared_sources() -> list[str]:
 
 
 def apply_load(store, sources: Sources, load: Load, run: str, as_peer: bool = False) -> dict[str, str]:
-    """Upserts one load into the store: nodes and codes first, then edges matched
-    against the node tables as they stand after this load. Tables of one phase
-    are written concurrently; the load becomes visible when it is committed."""
+    """Upserts one load into the store and commits it.
+
+    Node and code tables are resolved against their stored rows. Edges are
+    kept only where both ends exist: an end implied by this load's own node
+    writes needs no check, an end of a label this load does not write is
+    checked against the stored table, and an end of a label this load writes
+    is checked against the new version. Tables are written concurrently in
+    two rounds (everything not waiting on this load's nodes, then the rest);
+    the load becomes visible when it is committed.
+    """
     grouped = group_by_table(plan_load(load, sources))
     before = store.table_paths()
+    written_here = {name for name in grouped if table_spec(name).kind != "edge"}
     version = store.begin()
-    nodes = {
-        name: resolve_table(name, writes, store.read(name, before), as_peer)
-        for name, writes in grouped.items()
-        if table_spec(name).kind != "edge"
-    }
-    version.write(nodes)
-    current = {**before, **version.paths}
-    edges = {}
-    for name, writes in grouped.items():
+
+    def edge_frame(name, writes, nodes_at):
         spec = table_spec(name)
-        if spec.kind != "edge":
-            continue
         resolved = resolve_table(name, writes, store.read(name, before), as_peer)
         ends = []
         for (label, key), prefix, implied in zip((spec.src, spec.dst), ("src_", "dst_"), implied_ends(writes)):
-            stored_nodes = None if implied else store.read(label, current)
+            stored_nodes = None if implied else store.read(label, nodes_at)
             ends.append(stored_nodes if stored_nodes is not None or implied else _empty_keys(resolved, key, prefix))
-        edges[name] = match_endpoints(resolved, ends[0], spec.src[1], ends[1], spec.dst[1])
-    version.write(edges)
+        return match_endpoints(resolved, ends[0], spec.src[1], ends[1], spec.dst[1])
+
+    def waits(name, writes):
+        spec = table_spec(name)
+        checked = [label for (label, _), implied in zip((spec.src, spec.dst), implied_ends(writes)) if not implied]
+        return any(label in written_here for label in checked)
+
+    first = {name: resolve_table(name, writes, store.read(name, before), as_peer) for name, writes in grouped.items() if name in written_here}
+    later = {}
+    for name, writes in grouped.items():
+        if name in written_here:
+            continue
+        if waits(name, writes):
+            later[name] = writes
+        else:
+            first[name] = edge_frame(name, writes, before)
+    version.write(first)
+    current = {**before, **version.paths}
+    version.write({name: edge_frame(name, writes, current) for name, writes in later.items()})
     return store.commit(version, run, load.name)
 
 

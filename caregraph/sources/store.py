@@ -73,6 +73,10 @@ class GraphStore:
             self._frames[path] = self.spark.read.parquet(path)
         return self._frames[path]
 
+    def graph(self) -> "StoredGraph":
+        """The committed tables as a graph the queries can read, fixed at this moment."""
+        return StoredGraph(self, self.table_paths())
+
     def committed_loads(self, run: str) -> set[str]:
         return {r.load for r in self.log() if r.run == run}
 
@@ -95,6 +99,24 @@ class GraphStore:
         return dict(version.paths)
 
 
+class StoredGraph:
+    """Read access to one committed state of a store, table by name."""
+
+    def __init__(self, store: GraphStore, paths: dict[str, str]):
+        self.store, self.paths = store, paths
+
+    def __contains__(self, name: str) -> bool:
+        return name in self.paths
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.paths:
+            raise KeyError(name)
+        return self.store.read(name, self.paths)
+
+    def tables(self) -> list[str]:
+        return sorted(self.paths)
+
+
 class Version:
     """Tables being written for one load; invisible until committed."""
 

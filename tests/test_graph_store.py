@@ -26,3 +26,16 @@ def test_uncommitted_folders_stay_invisible(spark, tmp_path):
     fresh = GraphStore(spark, store.root)
     assert fresh.table_paths() == before
     assert fresh.read("Patient").count() == store.read("Patient").count()
+
+
+def test_queries_read_a_stored_graph_like_a_lazy_one(spark, tmp_path):
+    from caregraph.plans import queries as Q
+    from caregraph.plans.graph import lazy_graph
+
+    loads = ["patients", "organizations", "providers", "payers", "encounters"]
+    store = GraphStore(spark, str(tmp_path / "graph"))
+    build_graph(store, Sources.read(spark, data_dir("sf0.01"), loads), loads, run="full")
+    stored = Q.encounter_context(store.graph())
+    lazy = Q.encounter_context(lazy_graph(spark, data_dir("sf0.01"), loads))
+    assert stored.count() == lazy.count() > 0
+    assert stored.exceptAll(lazy).count() == 0 and lazy.exceptAll(stored).count() == 0
