@@ -451,3 +451,8 @@ def graph_integrity(spark, source_dir):
     store = new_store(spark)
     build_graph(store, Sources.read(spark, source_dir, list(PREREQUISITES)), run="full")
     return QA.graph_integrity(store)
+
+
+def route_patient_questions(spark, source_dir):
+    sources = read_sources(spark, source_dir, list(C.PATIENT_RECORD_TEXT))
+    return C.route_patient_questions(_chat(spark, source_dir), read_source(spark, source_dir, "patients"), sources)
