@@ -15,7 +15,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from caregraph.operators.upsert import Write, match_endpoints, resolve, resolve_codes
-from caregraph.plans.catalog import table_spec
+from caregraph.plans.catalog import NODES, table_spec
 from caregraph.plans.cleaning import CLEANERS
 from caregraph.plans.loads import LOADS, LOADS_BY_NAME, Load, plan_load
 from caregraph.sources.schemas import DECLARED
@@ -95,6 +95,8 @@ class LazyGraph:
 
     def _build(self, name: str) -> DataFrame:
         spec = table_spec(name)
+        if name not in self.writes:
+            return empty_table(next(iter(self.sources.raw.values())).sparkSession, name)
         resolved = resolve_table(name, self.writes[name])
         if spec.kind != "edge":
             return resolved
@@ -109,6 +111,35 @@ class LazyGraph:
         return self[label] if label in self.writes else _empty_keys(edges, key, prefix)
 
 
+# Key columns whose type is not text, by label.
+_NUMERIC_CODE_LABELS = {"SNOMEDCT", "RXNORM", "CVX"}
+_KEY_TYPES = {
+    "PROCEDURE_STARTED_ON": "timestamp", "PROCEDURE_STOPPED_ON": "timestamp", "DEVICE_USAGE_STARTED_ON": "timestamp",
+    "DEVICE_USAGE_STOPPED_ON": "timestamp", "MEDICATION_STARTED_ON": "timestamp", "MEDICATION_STOPPED_ON": "timestamp",
+    "ALLERGY_STARTED_ON": "date", "ALLERGY_STOPPED_ON": "timestamp", "CODE": "bigint",
+}
+
+
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """An empty table with the catalogue's columns, for a table no requested load writes."""
+    spec = table_spec(name)
+
+    def key_type(label: str, column: str) -> str:
+        if column == "CODE":
+            return "bigint" if label in _NUMERIC_CODE_LABELS or label not in NODES else "string"
+        return _KEY_TYPES.get(column, "string")
+
+    columns = []
+    if spec.kind == "edge":
+        for (label, key), prefix in ((spec.src, "src_"), (spec.dst, "dst_")):
+            columns += [f"{prefix}{k} {key_type(label, k)}" for k in key]
+        columns += [f"{k} string" for k in spec.key if not k.startswith(("src_", "dst_"))]
+    else:
+        columns += [f"{k} {key_type(name, k)}" for k in spec.key]
+    columns += [f"{p} {'timestamp' if p == 'currenttimestamp' else 'string'}" for p in spec.props]
+    return spark.createDataFrame([], ", ".join(f"`{c.split()[0]}` {c.split()[1]}" for c in columns))
+
+
 def implied_ends(writes: list[Write]) -> tuple[bool, bool]:
     """Whether every write of an edge table implies its source / target endpoint exists."""
     src = all(w.meta.get("implied", {}).get("src", False) for w in writes)

@@ -227,3 +227,34 @@ def test_result_ignores_row_order(spark):
     a = _graph(spark, {"patients": rows}, ["patients"])["Patient"].collect()
     b = _graph(spark, {"patients": list(reversed(rows))}, ["patients"])["Patient"].collect()
     assert a == b and a[0].SSN == "2"
+
+
+def test_encounter_context_fan_out_and_missing_links(spark):
+    from caregraph.plans.queries import encounter_context
+
+    t = dt.datetime(2020, 1, 1)
+    g = _graph(
+        spark,
+        {
+            "patients": [
+                {"Id": "p1", "CITY": "Springfield", "COUNTY": "North", "STATE": "Ohio", "ADDRESS": "1 A", "ZIP": "1"},
+                {"Id": "p2", "CITY": "Springfield", "COUNTY": "South", "STATE": "Ohio", "ADDRESS": "2 B", "ZIP": "2"},
+                {"Id": "p3", "CITY": "Elsewhere", "COUNTY": "West", "STATE": "Ohio", "ADDRESS": "3 C", "ZIP": "3"},
+            ],
+            "providers": [{"Id": "v1", "CITY": "Elsewhere", "STATE": "OH", "ADDRESS": "4 D", "ZIP": "4"}],
+            "encounters": [
+                {"Id": "e1", "PATIENT": "p1", "PROVIDER": "v1", "START": t, "CODE": 1},
+                {"Id": "e2", "PATIENT": "p2", "PROVIDER": "nobody", "START": t, "CODE": 1},
+            ],
+        },
+        ["patients", "providers", "encounters"],
+    )
+    rows = encounter_context(g).collect()
+    by_encounter = {}
+    for r in rows:
+        by_encounter.setdefault(r.encounter_id, []).append(r)
+    assert set(by_encounter) == {"E1", "E2"}
+    assert sorted(r.patient_county for r in by_encounter["E1"]) == ["NORTH", "SOUTH"]
+    assert {r.provider_id for r in by_encounter["E1"]} == {"V1"}
+    assert {r.provider_primary_city_state for r in by_encounter["E1"]} == {"OHIO"}
+    assert all(r.provider_id is None and r.provider_gender is None for r in by_encounter["E2"])
