@@ -17,6 +17,28 @@ SESSION_SETTINGS = {
 }
 
 
+# Target bytes per task, for scans and after shuffles: large enough to keep task
+# overhead low, small enough that sorts and aggregations rarely spill.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_settings(input_bytes: int, cores: int) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of sources on ``cores`` cores.
+
+    Shuffle partitions start at one per partition-sized slice of the input
+    (never fewer than twice the cores), and adaptive execution coalesces small
+    ones and splits skewed ones at run time.
+    """
+    partitions = max(2 * cores, -(-input_bytes // PARTITION_BYTES))
+    return {
+        **SESSION_SETTINGS,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "caregraph") -> SparkSession:
     """A local session for tests and single-machine runs."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
