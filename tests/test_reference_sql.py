@@ -65,6 +65,8 @@ CASES = {
 
 # "odd" is a small copy of the tables with nulls, repeated rows and repeated keys.
 SCALES = ["sf0.01"] + (["odd"] if os.path.isdir(data_dir("odd")) else [])
+# More scales, e.g. CAREGRAPH_EXTRA_SCALES=sf0.1, for a longer run.
+SCALES += [s for s in os.environ.get("CAREGRAPH_EXTRA_SCALES", "").split(",") if s]
 
 
 def _dir(scale):

@@ -258,3 +258,69 @@ def test_encounter_context_fan_out_and_missing_links(spark):
     assert {r.provider_id for r in by_encounter["E1"]} == {"V1"}
     assert {r.provider_primary_city_state for r in by_encounter["E1"]} == {"OHIO"}
     assert all(r.provider_id is None and r.provider_gender is None for r in by_encounter["E2"])
+
+
+def _apply_one_at_a_time(writes):
+    """Code dictionary state after applying (policy, [(code, description)]) writes in order."""
+    state = {}
+    for policy, rows in writes:
+        by_code = {}
+        for code, desc in rows:
+            by_code.setdefault(code, []).append(desc)
+        for code, descs in by_code.items():
+            known = [d for d in descs if d != "UNKNOWN"]
+            if policy == OVERWRITE:
+                state[code] = max(descs)
+            elif policy == INSERT_IF_ABSENT:
+                state.setdefault(code, max(descs))
+            elif known:
+                state[code] = max(known)
+            else:
+                state.setdefault(code, "UNKNOWN")
+    return state
+
+
+def test_code_resolution_matches_sequential_writes(spark):
+    import random
+
+    rng = random.Random(11)
+    policies = [OVERWRITE, KEEP_KNOWN, INSERT_IF_ABSENT]
+    histories = []
+    for _ in range(300):
+        writes = []
+        for _ in range(rng.randint(1, 5)):
+            rows = [(rng.randint(1, 4), rng.choice(["UNKNOWN", "A", "B", "C"])) for _ in range(rng.randint(1, 6))]
+            writes.append((rng.choice(policies), rows))
+        histories.append(writes)
+    frames = []
+    for position in range(5):
+        for policy in policies:
+            rows = [
+                (h, code, desc)
+                for h, writes in enumerate(histories)
+                if position < len(writes) and writes[position][0] == policy
+                for code, desc in writes[position][1]
+            ]
+            if rows:
+                df = spark.createDataFrame(rows, "h int, CODE bigint, DESCRIPTION string")
+                frames.append((df, position + 1, policy))
+    got = {(r.h, r.CODE): r.DESCRIPTION for r in resolve_codes(frames, key=("h", "CODE")).collect()}
+    want = {(h, code): d for h, writes in enumerate(histories) for code, d in _apply_one_at_a_time(writes).items()}
+    assert got == want
+
+
+def test_node_resolution_with_a_hot_key(spark):
+    from caregraph.operators.upsert import TableSpec, resolve
+
+    rows = [("hot", i % 97, None if i % 13 == 0 else f"v{i % 31}") for i in range(3000)]
+    rows += [(f"k{i % 500}", i % 7, f"w{i % 3}") for i in range(6000)] + [(None, 1, "x")]
+    df = spark.createDataFrame(rows, "k string, a int, b string").repartition(6)
+    got = {r.k: (r.a, r.b) for r in resolve(TableSpec("T", ("k",), ("a", "b")), [(df, 1)]).collect()}
+    want = {}
+    for k, a, b in rows:
+        if k is None:
+            continue
+        rank = (a, (b is not None, b or ""))
+        if k not in want or rank > want[k][0]:
+            want[k] = (rank, (a, b))
+    assert got == {k: v for k, (_, v) in want.items()}
