@@ -204,12 +204,17 @@ def apply_load(store, sources: Sources, load: Load, run: str, as_peer: bool = Fa
             later[name] = writes
         else:
             first[name] = edge_frame(name, writes, before)
-    version.write(first)
+    version.write(_key_sorted(first))
     current = {**before, **version.paths}
-    version.write({name: edge_frame(name, writes, current) for name, writes in later.items()})
+    version.write(_key_sorted({name: edge_frame(name, writes, current) for name, writes in later.items()}))
     return store.commit(version, run, load.name)
 
 
+def _key_sorted(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Orders each file's rows by the table's key, so Parquet statistics let key lookups skip row groups."""
+    return {name: df.sortWithinPartitions(*table_spec(name).key) for name, df in frames.items()}
+
+
 def build_graph(store, sources: Sources, loads: Iterable[str] | None = None, run: str = "full") -> list[str]:
     """Runs the loads in order into the store, skipping those this run already committed.
 
