@@ -15,7 +15,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from caregraph.operators.upsert import Write, match_endpoints, resolve, resolve_codes
-from caregraph.plans.catalog import NODES, table_spec
+from caregraph.plans.catalog import table_spec
 from caregraph.plans.cleaning import CLEANERS
 from caregraph.plans.loads import LOADS, LOADS_BY_NAME, Load, plan_load
 from caregraph.sources.schemas import DECLARED
@@ -46,11 +46,6 @@ class Sources:
             self._clean[name] = CLEANERS[name](self.raw[name], self.loaded_at)
         return self._clean[name]
 
-    def with_table(self, name: str, df: DataFrame) -> "Sources":
-        raw = dict(self.raw)
-        raw[name] = df
-        return Sources(raw, self.loaded_at)
-
 
 def loads_for(sources: Sources, names: Iterable[str] | None = None) -> list[Load]:
     """The loads to run, in load order, among those whose source is present."""
@@ -111,8 +106,9 @@ class LazyGraph:
         return self[label] if label in self.writes else _empty_keys(edges, key, prefix)
 
 
-# Key columns whose type is not text, by label.
-_NUMERIC_CODE_LABELS = {"SNOMEDCT", "RXNORM", "CVX"}
+# Vocabularies whose codes are text; every other CODE key is a number.
+_TEXT_CODE_LABELS = {"LOINC", "DICOMDCM", "DICOMSOP"}
+# Key columns whose type is not text.
 _KEY_TYPES = {
     "PROCEDURE_STARTED_ON": "timestamp", "PROCEDURE_STOPPED_ON": "timestamp", "DEVICE_USAGE_STARTED_ON": "timestamp",
     "DEVICE_USAGE_STOPPED_ON": "timestamp", "MEDICATION_STARTED_ON": "timestamp", "MEDICATION_STOPPED_ON": "timestamp",
@@ -126,7 +122,7 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
     def key_type(label: str, column: str) -> str:
         if column == "CODE":
-            return "bigint" if label in _NUMERIC_CODE_LABELS or label not in NODES else "string"
+            return "string" if label in _TEXT_CODE_LABELS else "bigint"
         return _KEY_TYPES.get(column, "string")
 
     columns = []
@@ -204,17 +200,12 @@ def apply_load(store, sources: Sources, load: Load, run: str, as_peer: bool = Fa
             later[name] = writes
         else:
             first[name] = edge_frame(name, writes, before)
-    version.write(_key_sorted(first))
+    version.write(first)
     current = {**before, **version.paths}
-    version.write(_key_sorted({name: edge_frame(name, writes, current) for name, writes in later.items()}))
+    version.write({name: edge_frame(name, writes, current) for name, writes in later.items()})
     return store.commit(version, run, load.name)
 
 
-def _key_sorted(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Orders each file's rows by the table's key, so Parquet statistics let key lookups skip row groups."""
-    return {name: df.sortWithinPartitions(*table_spec(name).key) for name, df in frames.items()}
-
-
 def build_graph(store, sources: Sources, loads: Iterable[str] | None = None, run: str = "full") -> list[str]:
     """Runs the loads in order into the store, skipping those this run already committed.
 
