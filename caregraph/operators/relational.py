@@ -87,8 +87,16 @@ def number_within_groups(
     partition plus the count of the group's rows in earlier partitions, taken
     from a small per-(group, partition) summary. Ties in ``order`` are broken
     by the remaining columns, so the numbering is repeatable.
+
+    The range-partitioned rows are checkpointed into the session's shared
+    checkpoint folder, so the numbering and the summary read the very same
+    partitions (a second range shuffle could sample different bounds), and a
+    lost executor is recovered from the checkpoint rather than recomputed.
     """
+    from caregraph.session import work_dir
+
     spark = df.sparkSession
+    work_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
     tie_break = [c for c in columns if c not in set(group) | set(order)]
@@ -98,6 +106,7 @@ def number_within_groups(
         .sortWithinPartitions(*sort_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     summary = ranged.groupBy(*group, "_part").agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -324,3 +324,15 @@ def test_node_resolution_with_a_hot_key(spark):
         if k not in want or rank > want[k][0]:
             want[k] = (rank, (a, b))
     assert got == {k: v for k, (_, v) in want.items()}
+
+
+def test_numbering_does_not_depend_on_exchange_reuse(spark):
+    rows = [("hot", i % 40, f"t{i}") for i in range(2000)] + [(f"g{i % 90}", i % 5, f"u{i}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, k int, id string").repartition(5)
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("k", "id")).cast("bigint"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = number_within_groups(df, ["g"], ["k", "id"], "pos")
+        assert got.exceptAll(want.select(*got.columns)).count() == 0
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
