@@ -1,4 +1,7 @@
-"""The stored graph: sound after a full load, and blind to folders no commit names."""
+"""The stored graph: sound after a full load, and blind to folders no commit names.
+
+The extra patient row written without a commit is made up for the test.
+"""
 
 from caregraph import jobs
 from caregraph.plans import quality

@@ -1,4 +1,7 @@
-"""Hand-built cases for the cleaning and upsert rules, each with a few rows the test makes."""
+"""Hand-built cases for the cleaning and upsert rules, each with a few rows the test makes.
+
+All ids, names, places and codes in these rows are made up for the tests.
+"""
 
 import datetime as dt
 

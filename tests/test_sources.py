@@ -1,4 +1,7 @@
-"""Sources are read by column name with their declared types; unreadable ones fail by name."""
+"""Sources are read by column name with their declared types; unreadable ones fail by name.
+
+The payer, chat and transaction rows here are made up for the tests.
+"""
 
 import datetime as dt
 
