@@ -41,9 +41,13 @@ PREREQUISITES = {
 }
 
 
-def new_store(spark: SparkSession, name: str = "graph") -> GraphStore:
+def new_store(spark: SparkSession, name: str = "graph", buckets: int = 1) -> GraphStore:
     """A fresh graph store in the session's shared working folder."""
-    return GraphStore(spark, f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}")
+    return GraphStore(spark, f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}", buckets)
+
+
+# Stores fed by streams are split into buckets, so a micro-batch rewrites only the buckets it touches.
+STREAM_BUCKETS = 8
 
 
 def stored_load(spark: SparkSession, source_dir: str, load: str, loaded_at: str = REPLAY_LOAD_TIME) -> GraphStore:
@@ -358,8 +362,9 @@ def session_welcome(spark, source_dir):
 # Streams --------------------------------------------------------------------------
 
 
-def stream_store(spark, source_dir, loads):
-    store = new_store(spark, "stream-graph")
+def stream_store(spark, source_dir, loads, buckets: int = STREAM_BUCKETS):
+    """A bucketed store holding the loads a stream's edges need, and a folder for its checkpoints."""
+    store = new_store(spark, "stream-graph", buckets)
     build_graph(store, Sources.read(spark, source_dir, loads), loads, run="base")
     return store, f"{store.root}/_checkpoints"
 

@@ -14,12 +14,12 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caregraph.operators.upsert import Write, match_endpoints, resolve, resolve_codes
+from caregraph.operators.upsert import Write, match_endpoints, resolve, resolve_codes, union_all
 from caregraph.plans.catalog import table_spec
 from caregraph.plans.cleaning import CLEANERS
 from caregraph.plans.loads import LOADS, LOADS_BY_NAME, Load, plan_load
 from caregraph.sources.schemas import DECLARED
-from caregraph.sources.store import group_by_table
+from caregraph.sources.store import group_by_table, merged
 from caregraph.sources.tables import read_source
 
 # A fixed logical load time, so that repeated runs of a job write identical tables.
@@ -161,25 +161,33 @@ def declared_sources() -> list[str]:
     return list(DECLARED)
 
 
-def apply_load(store, sources: Sources, load: Load, run: str, as_peer: bool = False) -> dict[str, str]:
+def apply_load(store, sources: Sources, load: Load, run: str, as_peer: bool = False) -> dict:
     """Upserts one load into the store and commits it.
 
-    Node and code tables are resolved against their stored rows. Edges are
-    kept only where both ends exist: an end implied by this load's own node
-    writes needs no check, an end of a label this load does not write is
-    checked against the stored table, and an end of a label this load writes
-    is checked against the new version. Tables are written concurrently in
-    two rounds (everything not waiting on this load's nodes, then the rest);
-    the load becomes visible when it is committed.
+    Node and code tables are resolved against their stored rows (in a
+    bucketed store, only the buckets the new rows fall in). Edges are kept
+    only where both ends exist: an end implied by this load's own node writes
+    needs no check, an end of a label this load does not write is checked
+    against the stored table, and an end of a label this load writes is
+    checked against the new version. Tables are written concurrently in two
+    rounds (everything not waiting on this load's nodes, then the rest); the
+    load becomes visible when it is committed.
     """
     grouped = group_by_table(plan_load(load, sources))
     before = store.table_paths()
     written_here = {name for name in grouped if table_spec(name).kind != "edge"}
+    keys = {name: table_spec(name).key for name in grouped}
     version = store.begin()
 
+    def stored_rows(name, writes):
+        if name not in before:
+            return None
+        new_keys = union_all([w.rows.select(*keys[name]) for w in writes])
+        return store.read(name, before, store.touched_buckets(new_keys, keys[name]))
+
     def edge_frame(name, writes, nodes_at):
         spec = table_spec(name)
-        resolved = resolve_table(name, writes, store.read(name, before), as_peer)
+        resolved = resolve_table(name, writes, stored_rows(name, writes), as_peer)
         ends = []
         for (label, key), prefix, implied in zip((spec.src, spec.dst), ("src_", "dst_"), implied_ends(writes)):
             stored_nodes = None if implied else store.read(label, nodes_at)
@@ -191,7 +199,11 @@ def apply_load(store, sources: Sources, load: Load, run: str, as_peer: bool = Fa
         checked = [label for (label, _), implied in zip((spec.src, spec.dst), implied_ends(writes)) if not implied]
         return any(label in written_here for label in checked)
 
-    first = {name: resolve_table(name, writes, store.read(name, before), as_peer) for name, writes in grouped.items() if name in written_here}
+    first = {
+        name: resolve_table(name, writes, stored_rows(name, writes), as_peer)
+        for name, writes in grouped.items()
+        if name in written_here
+    }
     later = {}
     for name, writes in grouped.items():
         if name in written_here:
@@ -200,9 +212,9 @@ def apply_load(store, sources: Sources, load: Load, run: str, as_peer: bool = Fa
             later[name] = writes
         else:
             first[name] = edge_frame(name, writes, before)
-    version.write(first)
-    current = {**before, **version.paths}
-    version.write({name: edge_frame(name, writes, current) for name, writes in later.items()})
+    version.write(first, keys)
+    current = merged(before, version)
+    version.write({name: edge_frame(name, writes, current) for name, writes in later.items()}, keys)
     return store.commit(version, run, load.name)
 
 

@@ -6,16 +6,25 @@ stops part way leaves folders nobody reads, and a restarted load simply writes
 new ones: nothing is overwritten or deleted, and no reader ever sees a
 half-written table. Loads belong to a *run*; re-running a run skips the loads
 it has already committed, while a new run upserts everything again.
+
+A store made with ``buckets`` > 1 splits every table by a hash of its key into
+that many bucket folders. An upsert then rereads and rewrites only the buckets
+its new rows fall in; the other buckets stay where earlier versions wrote them.
+That keeps small, frequent upserts (stream micro-batches) from rewriting a
+large table whole.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections import defaultdict
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOG_SCHEMA = T.StructType(
@@ -25,16 +34,26 @@ LOG_SCHEMA = T.StructType(
         T.StructField("load", T.StringType()),
         T.StructField("table", T.StringType()),
         T.StructField("path", T.StringType()),
+        T.StructField("bucket", T.IntegerType()),
     ]
 )
 
+# The bucket a table with no rows records, pointing at an empty file that carries its columns.
+EMPTY_BUCKET = -1
+
+
+def bucket_of(key: Sequence[str], buckets: int):
+    """The bucket of each row: a hash of its typed key columns, modulo the bucket count."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+
 
 class GraphStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
         self._log: list | None = None
-        self._frames: dict[str, DataFrame] = {}
+        self._frames: dict[tuple, DataFrame] = {}
 
     def log(self) -> list:
         """Committed entries: one per (load, table written). A few rows per load.
@@ -57,20 +76,36 @@ class GraphStore:
             return []
         return sorted(rows, key=lambda r: (r.seq, r.table))
 
-    def table_paths(self) -> dict[str, str]:
-        """The latest committed folder of every table."""
-        return {r.table: r.path for r in self.log() if r.table}
+    def table_paths(self) -> dict[str, dict[int, str]]:
+        """The latest committed folder of every bucket of every table."""
+        paths: dict[str, dict[int, str]] = defaultdict(dict)
+        for r in self.log():
+            if r.table:
+                paths[r.table][r.bucket if r.bucket is not None else 0] = r.path
+        return dict(paths)
 
     def tables(self) -> list[str]:
         return sorted(self.table_paths())
 
-    def read(self, table: str, paths: dict[str, str] | None = None) -> DataFrame | None:
-        path = (paths if paths is not None else self.table_paths()).get(table)
-        if not path:
+    def read(self, table: str, paths: dict | None = None, buckets=None) -> DataFrame | None:
+        """A committed table (or only the given buckets of it); None when nothing is stored."""
+        by_bucket = (paths if paths is not None else self.table_paths()).get(table)
+        if not by_bucket:
             return None
-        if path not in self._frames:
-            self._frames[path] = self.spark.read.parquet(path)
-        return self._frames[path]
+        chosen = tuple(
+            sorted(p for b, p in by_bucket.items() if buckets is None or b in buckets or b == EMPTY_BUCKET)
+        )
+        if not chosen:
+            return None
+        if chosen not in self._frames:
+            self._frames[chosen] = self.spark.read.parquet(*chosen)
+        return self._frames[chosen]
+
+    def touched_buckets(self, rows: DataFrame, key: Sequence[str]) -> set[int]:
+        """The buckets rows with these keys fall in: at most ``buckets`` small integers."""
+        if self.buckets == 1:
+            return {0}
+        return {r[0] for r in rows.select(bucket_of(key, self.buckets)).distinct().collect()}
 
     def graph(self) -> "StoredGraph":
         """The committed tables as a graph the queries can read, fixed at this moment."""
@@ -84,24 +119,36 @@ class GraphStore:
         seq = max((r.seq for r in self.log()), default=0) + 1
         return Version(self, seq, uuid.uuid4().hex[:12])
 
-    def commit(self, version: "Version", run: str, load: str) -> dict[str, str]:
+    def commit(self, version: "Version", run: str, load: str) -> dict[str, dict[int, str]]:
         """Records the version's folders in one log entry, making them visible to readers."""
-        rows = [(version.seq, run, load, t, p) for t, p in sorted(version.paths.items())]
+        rows = [
+            (version.seq, run, load, t, p, b)
+            for t, by_bucket in sorted(version.paths.items())
+            for b, p in sorted(by_bucket.items())
+        ]
         if not rows:
-            rows = [(version.seq, run, load, "", "")]
+            rows = [(version.seq, run, load, "", "", 0)]
         (
             self.spark.createDataFrame(rows, LOG_SCHEMA)
             .coalesce(1)
             .write.json(f"{self.root}/log/{version.seq:06d}-{version.token}")
         )
-        self._log = self.log() + [Row(seq=r[0], run=r[1], load=r[2], table=r[3], path=r[4]) for r in rows]
+        self._log = self.log() + [Row(seq=r[0], run=r[1], load=r[2], table=r[3], path=r[4], bucket=r[5]) for r in rows]
         return dict(version.paths)
 
 
+def merged(before: dict, version: "Version") -> dict:
+    """Table folders as they stand once ``version`` is applied over ``before``."""
+    out = {t: dict(b) for t, b in before.items()}
+    for table, by_bucket in version.paths.items():
+        out.setdefault(table, {}).update(by_bucket)
+    return out
+
+
 class StoredGraph:
     """Read access to one committed state of a store, table by name."""
 
-    def __init__(self, store: GraphStore, paths: dict[str, str]):
+    def __init__(self, store: GraphStore, paths: dict[str, dict[int, str]]):
         self.store, self.paths = store, paths
 
     def __contains__(self, name: str) -> bool:
@@ -121,21 +168,45 @@ class Version:
 
     def __init__(self, store: GraphStore, seq: int, token: str):
         self.store, self.seq, self.token = store, seq, token
-        self.paths: dict[str, str] = {}
+        self.paths: dict[str, dict[int, str]] = {}
+
+    def write(self, frames: dict[str, DataFrame], keys: dict[str, Sequence[str]] | None = None, workers: int = 8) -> None:
+        """Writes independent tables concurrently; each is one Spark job.
+
+        In a bucketed store each table is split by ``bucket_of`` its key
+        (``keys`` names the key columns) into one folder per bucket present.
+        """
+        buckets = self.store.buckets
 
-    def write(self, frames: dict[str, DataFrame], workers: int = 8) -> None:
-        """Writes independent tables concurrently; each is one Spark job."""
         def one(item):
             table, df = item
             path = f"{self.store.root}/tables/{table}/{self.seq:06d}-{self.token}"
-            df.write.parquet(path)
-            return table, path
+            if buckets == 1:
+                df.write.parquet(path)
+                return table, {0: path}
+            split = df.withColumn("_bucket", bucket_of(keys[table], buckets)).repartition("_bucket")
+            split.write.partitionBy("_bucket").parquet(path)
+            found = self.store.spark.read.parquet(path).inputFiles() if _has_rows(self.store.spark, path) else []
+            written = {int(b) for f in found for b in re.findall(r"/_bucket=(\d+)/", f)}
+            if not written:
+                df.limit(0).write.parquet(f"{path}/_empty")
+                return table, {EMPTY_BUCKET: f"{path}/_empty"}
+            return table, {b: f"{path}/_bucket={b}" for b in written}
 
         if not frames:
             return
         with ThreadPoolExecutor(max_workers=min(workers, len(frames))) as pool:
-            for table, path in pool.map(one, frames.items()):
-                self.paths[table] = path
+            for table, by_bucket in pool.map(one, frames.items()):
+                self.paths[table] = by_bucket
+
+
+def _has_rows(spark: SparkSession, path: str) -> bool:
+    """Whether a partitioned write produced any data folder (an empty one leaves none)."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
 
 
 def group_by_table(writes) -> dict[str, list]:

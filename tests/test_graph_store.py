@@ -42,3 +42,31 @@ def test_queries_read_a_stored_graph_like_a_lazy_one(spark, tmp_path):
     lazy = Q.encounter_context(lazy_graph(spark, data_dir("sf0.01"), loads))
     assert stored.count() == lazy.count() > 0
     assert stored.exceptAll(lazy).count() == 0 and lazy.exceptAll(stored).count() == 0
+
+
+def _rows(store, table):
+    return sorted(map(tuple, store.read(table).drop("currenttimestamp").collect()), key=repr)
+
+
+def test_bucketed_store_equals_plain_store_and_rewrites_only_touched_buckets(spark, tmp_path):
+    source = data_dir("sf0.001")
+    loads = ["patients", "organizations", "providers", "payers", "encounters"]
+    sources = Sources.read(spark, source, loads)
+    plain = GraphStore(spark, str(tmp_path / "plain"))
+    split = GraphStore(spark, str(tmp_path / "split"), buckets=4)
+    build_graph(plain, sources, loads, run="full")
+    build_graph(split, sources, loads, run="full")
+    assert plain.tables() == split.tables()
+    for table in plain.tables():
+        assert _rows(plain, table) == _rows(split, table), table
+    # Re-sending two encounters touches at most two buckets of the stored tables.
+    from caregraph.plans.graph import apply_load
+    from caregraph.plans.loads import LOADS_BY_NAME
+    from caregraph.sources.tables import read_source
+
+    two = read_source(spark, source, "encounters").orderBy("Id").limit(2)
+    apply_load(split, Sources({"encounters": two}), LOADS_BY_NAME["encounters"], run="again")
+    last = max(r.seq for r in split.log())
+    rewritten = [r for r in split.log() if r.seq == last and r.table == "Encounter"]
+    assert 1 <= len(rewritten) <= 2
+    assert _rows(split, "Encounter") == _rows(plain, "Encounter")
