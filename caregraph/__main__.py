@@ -1,6 +1,6 @@
 """Runs one job from the command line and writes its result as Parquet.
 
-    spark-submit --py-files caregraph.zip -m caregraph encounter_context /data/export /data/out/context
+    spark-submit --py-files caregraph.zip caregraph/__main__.py encounter_context /data/export /data/out/context
 
 or, on one machine, ``python -m caregraph <job> <source_dir> <output_dir> [--local N]``.
 Jobs that persist a graph need ``spark.checkpoint.dir`` set to a shared folder on a cluster.
