@@ -795,3 +795,27 @@ SELECT w.session_id, w.patient_id, d.digest AS greeting FROM who w LEFT JOIN dig
 WHERE w.status = 'valid' AND w.patient_id IS NOT NULL
 """
 )
+
+
+def _terms_sql(text: str) -> str:
+    return rf"list_filter(string_split_regex(lower({text}), '[^\p{{L}}\p{{N}}]+'), lambda x: length(x) >= 4)"
+
+
+_RECORD_TEXT = [
+    ("encounters", "DESCRIPTION"), ("encounters", "REASONDESCRIPTION"), ("observations", "DESCRIPTION"),
+    ("medications", "DESCRIPTION"), ("medications", "REASONDESCRIPTION"), ("allergies", "DESCRIPTION"),
+]
+
+ROUTE_PATIENT_QUESTIONS = "WITH " + _SESSIONS + f""",
+users AS (SELECT DISTINCT session_id, turn, content FROM chat_turns WHERE role = 'user'),
+q AS (SELECT u.session_id, u.turn, u.content, w.patient_id FROM users u LEFT JOIN who w USING (session_id)
+      WHERE NOT regexp_matches(u.content, '{_SUMMARY}')),
+words AS (SELECT DISTINCT session_id, turn, patient_id, unnest({_terms_sql("content")}) AS term FROM q),
+rt AS ({" UNION ".join(f"SELECT DISTINCT upper(PATIENT) AS patient_id, unnest({_terms_sql(c)}) AS term FROM {t}" for t, c in _RECORD_TEXT)}),
+hits AS (SELECT w.session_id, w.turn, list_sort(list_distinct(list(w.term))) AS terms FROM words w
+          JOIN rt ON rt.patient_id = w.patient_id AND rt.term = w.term GROUP BY w.session_id, w.turn)
+SELECT q.session_id, q.turn, q.patient_id,
+  CASE WHEN f.terms IS NOT NULL THEN 'history' ELSE 'general' END AS route,
+  coalesce(f.terms, []::VARCHAR[]) AS matched_terms
+FROM q LEFT JOIN hits f ON f.session_id = q.session_id AND f.turn = q.turn
+"""

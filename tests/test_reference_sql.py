@@ -61,6 +61,7 @@ CASES = {
     "extract_followups": R.EXTRACT_FOLLOWUPS,
     "summary_request_access": R.SUMMARY_REQUEST_ACCESS,
     "session_welcome": R.SESSION_WELCOME,
+    "route_patient_questions": R.ROUTE_PATIENT_QUESTIONS,
 }
 
 # "odd" is a small copy of the tables with nulls, repeated rows and repeated keys.
