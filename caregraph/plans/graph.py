@@ -182,6 +182,8 @@ def apply_load(store, sources: Sources, load: Load, run: str, as_peer: bool = Fa
     def stored_rows(name, writes):
         if name not in before:
             return None
+        if store.buckets == 1:
+            return store.read(name, before)
         new_keys = union_all([w.rows.select(*keys[name]) for w in writes])
         return store.read(name, before, store.touched_buckets(new_keys, keys[name]))
 
