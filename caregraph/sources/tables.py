@@ -59,6 +59,15 @@ def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     return df.select(*columns)
 
 
+def _csv(spark: SparkSession):
+    """A CSV reader with a header row that keeps leading and trailing blanks, which are data here."""
+    return (
+        spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
 def source_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{table}.{fmt}"
 
@@ -67,7 +76,7 @@ def read_source(spark: SparkSession, source_dir: str, table: str, fmt: str = "pa
     """Reads one source table from ``source_dir`` into its declared schema."""
     path = source_path(source_dir, table, fmt)
     if fmt == "csv":
-        raw = spark.read.option("header", True).csv(path)
+        raw = _csv(spark).csv(path)
     else:
         raw = spark.read.format(fmt).load(path)
     return conform(raw, DECLARED[table], table)
@@ -80,10 +89,10 @@ def read_sources(spark: SparkSession, source_dir: str, tables, fmt: str = "parqu
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | None = None, table: str = "csv") -> DataFrame:
     """Reads a CSV with a header; with a schema, columns are matched by name and cast."""
     if schema is None:
-        return spark.read.option("header", True).option("inferSchema", True).csv(path)
-    return conform(spark.read.option("header", True).csv(path), schema, table)
+        return _csv(spark).option("inferSchema", True).csv(path)
+    return conform(_csv(spark).csv(path), schema, table)
 
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """Reads a CSV with a header, keeping every column as a string."""
-    return spark.read.option("header", True).csv(path)
+    return _csv(spark).csv(path)

@@ -43,3 +43,26 @@ def test_transactions_keep_nulls(spark):
     tx = frame(spark, "claims_transactions", [{"ID": "t1", "CLAIMID": "c1", "TYPE": "charge", "FROMDATE": dt.datetime(2020, 1, 1)}])
     row = clean_claims_transactions(tx).first()
     assert row.Id == "T1" and row.TYPE == "CHARGE" and row.METHOD is None and row.AMOUNT is None
+
+
+def test_csv_export_gives_the_same_graph_as_parquet(spark, tmp_path):
+    from caregraph.plans.graph import LazyGraph, Sources
+    from caregraph.sources.tables import read_source
+
+    from .conftest import data_dir
+
+    tables = ["patients", "encounters"]
+    for t in tables:
+        (
+            read_source(spark, data_dir("sf0.001"), t)
+            .write.option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(str(tmp_path / f"{t}.csv"))
+        )
+    from_parquet = LazyGraph(Sources.read(spark, data_dir("sf0.001"), tables), tables)
+    from_csv = LazyGraph(Sources.read(spark, str(tmp_path), tables, fmt="csv"), tables)
+    for name in ("Patient", "Encounter", "Patient-HAD_ENCOUNTER-Encounter", "Address", "SNOMEDCT"):
+        a, b = from_parquet[name], from_csv[name]
+        assert a.count() == b.count() > 0, name
+        assert a.exceptAll(b).count() == 0, name
