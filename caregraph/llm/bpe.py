@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,8 +17,10 @@ from caregraph.llm.tables import id_and_text
 # Splits a text into the words that are merged separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Words whose tokens a task remembers (about 200 bytes each); beyond that it starts afresh.
-REMEMBERED = 400_000
+# Words whose tokens a Python worker remembers (about 200 bytes each); beyond that it starts afresh.
+REMEMBERED = 700_000
+# Characters whose words are replayed together.
+SLICE = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -96,28 +99,50 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
     return out
 
 
+class Encoder:
+    """Ranks with the words that were encoded by them; a worker keeps it from task to task."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
+        self.ranks, self.pattern, self.known = ranks, pattern, {}
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids, packed as unsigned 32-bit integers."""
+        split = regex.compile(self.pattern).findall
+        words = [split(text) for text in texts]
+        distinct = set().union(*words)
+        new = list(distinct - self.known.keys())
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, new = {}, list(distinct)
+        for word, ids in zip(new, replay_merges([w.encode() for w in new], self.ranks)):
+            self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        return [b"".join(map(self.known.__getitem__, text)) for text in words]
+
+
+def _slices(texts: list[str]) -> Iterator[list[str]]:
+    some, size = [], 0
+    for text in texts:
+        some.append(text)
+        size += len(text)
+        if size >= SLICE:
+            yield some
+            some, size = [], 0
+    yield some
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT) -> DataFrame:
     """Every document's whole text as token ids, without special tokens.
 
     Returns ``doc_id`` and ``ids``: the ids as little-endian unsigned 32-bit
     integers, as training shards store them. A null or empty text has none.
     Each task replays the merges over the distinct words of its share of the
-    corpus, a batch at a time, and no text is shuffled; ``ranks`` has a fixed
+    corpus, a slice at a time, and no text is shuffled; ``ranks`` has a fixed
     size and is sent to every executor.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks, pattern))
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, split, known = shared.value, regex.compile(pattern).findall, {}
         for part in parts:
-            words = [split(text) for text in part.column(1).to_pylist()]
-            new = list({w for text in words for w in text} - known.keys())
-            if len(known) + len(new) > REMEMBERED:
-                known = {}
-                new = list({w for text in words for w in text})
-            for word, ids in zip(new, replay_merges([w.encode() for w in new], table)):
-                known[word] = np.array(ids, "<u4").tobytes()
-            packed = [b"".join(map(known.__getitem__, text)) for text in words]
+            packed = [ids for some in _slices(part.column(1).to_pylist()) for ids in shared.value(some)]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())], ["doc_id", "ids"])
 
     rows = id_and_text(docs)
