@@ -16,11 +16,16 @@ from caregraph.operators.traverse import expand, optional_expand
 HAD = "Patient-HAD_ENCOUNTER-Encounter"
 
 
+def given_patients(patients: DataFrame) -> DataFrame:
+    """The given ids as the graph has them: exports deliver lower-case ones."""
+    return patients.select(F.upper(F.col(patients.columns[0])).alias("patient_id"))
+
+
 def patient_encounter_edges(g, patients: DataFrame | None = None) -> DataFrame:
     """(patient_id, encounter_id) of every HAD_ENCOUNTER edge, optionally for some patients."""
     had = g[HAD].select(F.col("src_Id").alias("patient_id"), F.col("dst_Id").alias("encounter_id"))
     if patients is not None:
-        had = restrict_to_keys(had, patients.select(F.col(patients.columns[0]).alias("patient_id")), ["patient_id"])
+        had = restrict_to_keys(had, given_patients(patients), ["patient_id"])
     return had
 
 
@@ -285,7 +290,7 @@ def scope_to_patient(g, patients: DataFrame | None = None) -> DataFrame:
     had = patient_encounter_edges(g, patients)
     nodes = g["Patient"].select(F.col("Id").alias("patient_id"))
     if patients is not None:
-        nodes = restrict_to_keys(nodes, patients.select(F.col(patients.columns[0]).alias("patient_id")), ["patient_id"])
+        nodes = restrict_to_keys(nodes, given_patients(patients), ["patient_id"])
     parts = [
         nodes.select("patient_id", F.lit("PATIENT").alias("record_kind"), F.col("patient_id").alias("record_id")),
         had.select("patient_id", F.lit("ENCOUNTER").alias("record_kind"), F.col("encounter_id").alias("record_id")),

@@ -48,13 +48,28 @@ def bucket_of(key: Sequence[str], buckets: int):
 
 
 class GraphStore:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 1):
+    """A store at ``root``. Its bucket count is fixed when it is first written; give none to reopen it.
+
+    A store has one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
+        stored = self._stored_buckets()
+        if stored and buckets and stored != buckets:
+            raise ValueError(f"{root} has {stored} buckets, not {buckets}")
+        self.buckets = stored or buckets or 1
+        self._layout_stored = bool(stored)
         self._log: list | None = None
         self._frames: dict[tuple, DataFrame] = {}
 
+    def _stored_buckets(self) -> int | None:
+        try:
+            return self.spark.read.schema("buckets int").json(f"{self.root}/layout").first().buckets
+        except AnalysisException:
+            return None
+
     def log(self) -> list:
         """Committed entries: one per (load, table written). A few rows per load.
 
@@ -116,6 +131,9 @@ class GraphStore:
 
     def begin(self) -> "Version":
         """Starts writing a new version: folders named by the next sequence number and a fresh token."""
+        if not self._layout_stored:
+            self.spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.json(f"{self.root}/layout")
+            self._layout_stored = True
         seq = max((r.seq for r in self.log()), default=0) + 1
         return Version(self, seq, uuid.uuid4().hex[:12])
 

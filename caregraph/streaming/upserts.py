@@ -1,7 +1,7 @@
 """Continuous loads: sources read as streams, each micro-batch upserted into the graph store.
 
 A stream keeps its progress in a checkpoint folder, and every micro-batch is
-committed to the store under a run named by the stream and batch id. A batch
+committed to the store under a run named by the checkpoint and batch id. A batch
 replayed after a failure finds its run already committed and is skipped, so a
 restart neither repeats nor loses rows. Stored rows compete with new ones on
 their values alone, so the result does not depend on batch boundaries or on
@@ -45,10 +45,15 @@ def upsert_stream(
     name: str,
     loaded_at: str | None = REPLAY_LOAD_TIME,
 ) -> None:
-    """Drains ``stream`` into ``store`` with the named load, one committed run per micro-batch."""
+    """Drains ``stream`` into ``store`` with the named load, one committed run per micro-batch.
+
+    Runs are named by the id that Spark keeps in the checkpoint, so batches of
+    another feed, or of a new checkpoint, are never taken for ones already stored.
+    """
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        run = f"{name}-{batch_id}"
+        feed = store.spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first().id
+        run = f"{name}-{feed}-{batch_id}"
         if load in store.committed_loads(run):
             return
         apply_load(store, Sources({LOADS_BY_NAME[load].source: batch}, loaded_at), LOADS_BY_NAME[load], run, as_peer=True)

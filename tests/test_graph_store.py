@@ -3,6 +3,8 @@
 The extra patient row written without a commit is made up for the test.
 """
 
+import pytest
+
 from caregraph import jobs
 from caregraph.plans import quality
 from caregraph.plans.graph import Sources, build_graph
@@ -70,3 +72,15 @@ def test_bucketed_store_equals_plain_store_and_rewrites_only_touched_buckets(spa
     rewritten = [r for r in split.log() if r.seq == last and r.table == "Encounter"]
     assert 1 <= len(rewritten) <= 2
     assert _rows(split, "Encounter") == _rows(plain, "Encounter")
+
+
+def test_reopened_store_keeps_its_buckets(spark, tmp_path):
+    sources = Sources.read(spark, data_dir("sf0.001"), ["patients"])
+    store = GraphStore(spark, str(tmp_path / "graph"), buckets=4)
+    build_graph(store, sources, ["patients"], run="a")
+    again = GraphStore(spark, store.root)
+    build_graph(again, sources, ["patients"], run="b")
+    patients = again.read("Patient")
+    assert again.buckets == 4 and patients.count() == patients.select("Id").distinct().count() > 0
+    with pytest.raises(ValueError):
+        GraphStore(spark, store.root, buckets=2)

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from caregraph import jobs
+from caregraph.sources.store import GraphStore
 from caregraph.streaming import upserts as S
 
 from .conftest import data_dir
@@ -64,3 +65,12 @@ def test_observation_stream_keeps_latest_reading(spark, tmp_path):
         F.col("src_Id").alias("encounter_id"), F.col("dst_CODE").alias("CODE"), "OBSERVED_AT", "CATEGORY", "VALUE", "UNITS"
     )
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_two_feeds_into_one_store_both_stay(spark, tmp_path):
+    encounters = spark.read.parquet(f"{data_dir('sf0.001')}/encounters.parquet").dropDuplicates(["Id"]).orderBy("Id")
+    store = GraphStore(spark, str(tmp_path / "graph"), buckets=2)
+    for n, rows in enumerate((encounters.limit(5), encounters.offset(5).limit(5))):
+        rows.coalesce(1).write.parquet(str(tmp_path / f"feed{n}"))
+        found = S.stream_encounters(spark, str(tmp_path / f"feed{n}"), store, str(tmp_path / f"checkpoint{n}"))
+    assert found.count() == 10
