@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import heapq
 import struct
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,24 +44,25 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
     after: list[int] = []
     before: list[int] = []
     starts = []
+    letters = [bytes([byte]) for byte in range(256)]
     for n, word in enumerate(words):
         start = len(tokens)
         starts.append(start)
         if word in ranks:
             tokens.append(word)
         else:
-            tokens.extend([word[i : i + 1] for i in range(len(word))])
+            tokens.extend(map(letters.__getitem__, word))
         end = len(tokens)
         word_of.extend([n] * (end - start))
         after.extend(range(start + 1, end))
         after.append(-1)
         before.append(-1)
         before.extend(range(start, end - 1))
-    index: dict[int, list[int]] = {}
+    index: defaultdict[int, list[int]] = defaultdict(list)
     rank_of = ranks.get
     for i, j in enumerate(after):
         if j >= 0 and (rank := rank_of(tokens[i] + tokens[j])) is not None:
-            index.setdefault(rank, []).append(i)
+            index[rank].append(i)
     queue = list(index)
     heapq.heapify(queue)
     while queue:
@@ -79,15 +81,13 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
                 before[k] = i
             for left, right in ((before[i], i), (i, k)):
                 if left >= 0 and right >= 0 and (new := rank_of(tokens[left] + tokens[right])) is not None:
-                    if new in index:
-                        index[new].append(left)
-                    else:
-                        index[new] = [left]
+                    if new not in index:
                         heapq.heappush(queue, new)
+                    index[new].append(left)
                     if new < rank:
                         held = word_of[i]
         if waiting:
-            index.setdefault(rank, []).extend(waiting)
+            index[rank].extend(waiting)
             heapq.heappush(queue, rank)
     out = []
     for start in starts:
