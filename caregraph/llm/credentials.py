@@ -180,9 +180,13 @@ def find_secrets(docs: DataFrame, formats: dict[str, FormatAutomaton]) -> DataFr
     def spans(text: str) -> list[dict]:
         found = [(start, rank[kind], end, kind) for start, end, kind, _ in known_spans(text)]
         covered = sorted((start, end) for start, _, end, _ in found)
+        passed, reach = 0, 0  # spans that start before the candidate's end, and the furthest of their ends
         for m in CANDIDATE.finditer(text):
             value = m[0]
-            if not (LETTER.search(value) and DIGIT.search(value)) or any(a < m.end() and m.start() < b for a, b in covered):
+            while passed < len(covered) and covered[passed][0] < m.end():
+                reach = max(reach, covered[passed][1])
+                passed += 1
+            if m.start() < reach or not (LETTER.search(value) and DIGIT.search(value)):
                 continue
             if any(automaton.typical(value) for automaton in shared.value):
                 found.append((m.start(), rank["format"], m.end(), "format"))
