@@ -23,7 +23,7 @@ US_STATES = {
 
 UNKNOWN = "UNKNOWN"
 MISSING_NUMBER = -999
-MISSING_TIME = "1900-01-01 00:00:00"
+MISSING_TIME = "1900-01-01 00:00:00+00:00"
 
 
 def recode_gender(column: Column, other: str) -> Column:
@@ -49,5 +49,16 @@ TIMESTAMP_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss'Z'", "yyyy-MM
 
 
 def parse_timestamp(column: Column, formats: tuple[str, ...] = TIMESTAMP_FORMATS) -> Column:
-    """Parses text with the first matching layout; a date alone becomes midnight, anything else null."""
-    return F.coalesce(*[F.try_to_timestamp(column, F.lit(fmt)) for fmt in formats])
+    """Parses text as UTC with the first matching layout; a date alone becomes midnight, anything else null."""
+    in_utc = F.concat(column, F.lit("+00:00"))
+    return F.coalesce(*[F.try_to_timestamp(in_utc, F.lit(fmt + "xxx")) for fmt in formats])
+
+
+def utc_midnight(date: Column) -> Column:
+    """The start of a date in UTC, whatever the session's time zone."""
+    return F.concat(date.cast("string"), F.lit(" 00:00:00+00:00")).try_cast("timestamp")
+
+
+def utc_text(time: Column, layout: str) -> Column:
+    """A timestamp as text in UTC, whatever the session's time zone."""
+    return F.date_format(F.to_utc_timestamp(time, F.current_timezone()), layout)

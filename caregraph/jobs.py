@@ -17,12 +17,13 @@ from caregraph.plans import chat as C
 from caregraph.plans import history as H
 from caregraph.plans import quality as QA
 from caregraph.plans import queries as Q
-from caregraph.plans.graph import REPLAY_LOAD_TIME, Sources, build_graph, lazy_graph
+from caregraph.plans.graph import Sources, build_graph, lazy_graph
+from caregraph.plans.loads import LOADS
 from caregraph.plans.loads import allergy_reactions as _allergy_reactions
 from caregraph.session import work_dir
 from caregraph.sources.schemas import CLINICAL_TABLES, HEALTH_TABLES, SOURCE_TABLES
 from caregraph.sources.store import GraphStore
-from caregraph.sources.tables import read_source, read_sources
+from caregraph.sources.tables import read_present_sources, read_source, read_sources
 from caregraph.streaming import upserts as S
 
 # Loads each load depends on: its edges need these node tables to exist.
@@ -50,7 +51,7 @@ def new_store(spark: SparkSession, name: str = "graph", buckets: int = 1) -> Gra
 STREAM_BUCKETS = 8
 
 
-def stored_load(spark: SparkSession, source_dir: str, load: str, loaded_at: str = REPLAY_LOAD_TIME) -> GraphStore:
+def stored_load(spark: SparkSession, source_dir: str, load: str, loaded_at: str | None = None) -> GraphStore:
     """Runs ``load`` after the loads it depends on into a fresh store."""
     loads = PREREQUISITES[load] + [load]
     sources = Sources.read(spark, source_dir, loads, loaded_at)
@@ -140,8 +141,7 @@ def medication_coverage_edges(spark, source_dir):
 
 def build_health_graph(spark, source_dir):
     """Runs every load present in ``source_dir`` into a fresh store; returns each stored table's size."""
-    tables = [t for t in PREREQUISITES]
-    sources = Sources.read(spark, source_dir, tables)
+    sources = Sources(read_present_sources(spark, source_dir, [load.source for load in LOADS]))
     store = new_store(spark)
     build_graph(store, sources, run="full")
     return graph_table_counts(store)
@@ -454,7 +454,7 @@ def resume_graph_load(spark, store: GraphStore, source_dir: str, run: str) -> Da
 def graph_integrity(spark, source_dir):
     """Builds the graph from ``source_dir`` into a fresh store and checks every stored table."""
     store = new_store(spark)
-    build_graph(store, Sources.read(spark, source_dir, list(PREREQUISITES)), run="full")
+    build_graph(store, Sources(read_present_sources(spark, source_dir, [load.source for load in LOADS])), run="full")
     return QA.graph_integrity(store)
 
 

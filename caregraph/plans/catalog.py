@@ -82,10 +82,12 @@ for _label in CODE_LABELS:
 
 NODES: dict[str, TableSpec] = {n.name: n for n in _NODES}
 
+# Codes of every vocabulary that has no dictionary of its own; SYSTEM names the vocabulary.
+OTHER_CODES = TableSpec("OtherCode", ("SYSTEM", "CODE"), ("DESCRIPTION",), kind="code")
+
 
 def node_spec(label: str) -> TableSpec:
-    """The spec of a label; an unlisted label is a code vocabulary named by the data."""
-    return NODES.get(label) or TableSpec(label, ("CODE",), ("DESCRIPTION",), kind="code")
+    return OTHER_CODES if label == OTHER_CODES.name else NODES[label]
 
 
 def edge_name(src: str, type_: str, dst: str) -> str:
@@ -191,7 +193,7 @@ EDGE_TYPES = sorted({name.split("-")[1] for name in EDGES})
 
 
 def table_spec(name: str) -> TableSpec:
-    """The spec of a node or edge table by name; edges to data-named vocabularies are derived."""
+    """The spec of a node or edge table by name; edges outside the catalogue have no properties."""
     if name in EDGES:
         return EDGES[name]
     if name.count("-") >= 2:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,20 +23,21 @@ from caregraph.sources.schemas import DECLARED
 from caregraph.sources.store import group_by_table, merged
 from caregraph.sources.tables import read_source
 
-# A fixed logical load time, so that repeated runs of a job write identical tables.
-REPLAY_LOAD_TIME = "2027-01-01 00:00:00"
-
 
 class Sources:
-    """Cleaned source tables, cleaned once on first use."""
+    """Cleaned source tables, cleaned once on first use.
+
+    All of them carry one load time: ``loaded_at``, or else the moment at which
+    this object was made.
+    """
 
-    def __init__(self, raw: Mapping[str, DataFrame], loaded_at: str | None = REPLAY_LOAD_TIME):
+    def __init__(self, raw: Mapping[str, DataFrame], loaded_at: str | None = None):
         self.raw = dict(raw)
-        self.loaded_at = loaded_at
+        self.loaded_at = loaded_at or datetime.now(timezone.utc).isoformat(" ")
         self._clean: dict[str, DataFrame] = {}
 
     @classmethod
-    def read(cls, spark: SparkSession, source_dir: str, tables: Iterable[str], loaded_at=REPLAY_LOAD_TIME, fmt="parquet"):
+    def read(cls, spark: SparkSession, source_dir: str, tables: Iterable[str], loaded_at=None, fmt=None):
         return cls({t: read_source(spark, source_dir, t, fmt) for t in tables}, loaded_at)
 
     def __contains__(self, name: str) -> bool:
@@ -61,7 +63,7 @@ def resolve_table(name: str, writes: list[Write], stored: DataFrame | None = Non
     """
     spec = table_spec(name)
     if spec.kind == "code":
-        return resolve_codes([(w.rows, w.ord, w.policy) for w in writes], stored=stored)
+        return resolve_codes([(w.rows, w.ord, w.policy) for w in writes], spec.key, stored)
     stored_ord = writes[0].ord if as_peer and len(writes) == 1 else 0
     return resolve(spec, [(w.rows, w.ord) for w in writes], stored, stored_ord)
 
@@ -148,7 +150,7 @@ def _empty_keys(edges: DataFrame, key, prefix) -> DataFrame:
     return edges.select(*[edges[prefix + k].alias(k) for k in key]).limit(0)
 
 
-def lazy_graph(spark: SparkSession, source_dir: str, loads: Iterable[str], loaded_at=REPLAY_LOAD_TIME) -> LazyGraph:
+def lazy_graph(spark: SparkSession, source_dir: str, loads: Iterable[str], loaded_at=None) -> LazyGraph:
     """A lazily resolved graph over the sources the named loads read."""
     names = list(loads)
     tables = [LOADS_BY_NAME[n].source for n in names]

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregraph.functions.scalar import utc_midnight
 from caregraph.operators.relational import join_all, number_within_groups, top_k, union_tagged
 from caregraph.sources.schemas import CLINICAL_TABLES
 
@@ -212,7 +213,7 @@ def patient_timeline(sources: Mapping[str, DataFrame]) -> DataFrame:
         facts(sources["observations"], "OBSERVATION", "PATIENT", F.col("DATE"), F.col("CODE"), F.col("DESCRIPTION")),
         facts(sources["medications"], "MEDICATION", "PATIENT", F.col("START"), F.col("CODE"), F.col("DESCRIPTION")),
         facts(
-            sources["allergies"], "ALLERGY", "PATIENT", F.col("START").cast("timestamp"), F.col("CODE"), F.col("DESCRIPTION")
+            sources["allergies"], "ALLERGY", "PATIENT", utc_midnight(F.col("START")), F.col("CODE"), F.col("DESCRIPTION")
         ),
     ]
     all_facts = parts[0]

@@ -47,10 +47,13 @@ class Writer:
         self.writes: list[Write] = []
         # (label, source frame, key mapping) of every node write, to spot implied edge endpoints.
         self._written: set[tuple] = set()
+        # Those frames themselves: an id is only unique while its object lives.
+        self._frames: list[DataFrame] = []
 
     def _remember(self, label: str, df: DataFrame, mapping: dict[str, str]) -> None:
         key = node_spec(label).key
         if all(k in mapping for k in key):
+            self._frames.append(df)
             self._written.add((label, id(df), tuple((k, mapping[k]) for k in key)))
 
     def _implied(self, label: str, df: DataFrame, cols: Cols) -> bool:
@@ -72,10 +75,11 @@ class Writer:
         self._remember(label, df, mapping)
         self.writes.append(Write(label, rows, self._next()))
 
-    def codes(self, label: str, df: DataFrame, code: str, desc: str | None, policy: str) -> None:
+    def codes(self, label: str, df: DataFrame, code: str, desc: str | None, policy: str, system: str | None = None) -> None:
         description = _q(desc) if desc else f"'{UNKNOWN}'"
-        rows = df.selectExpr(f"{_q(code)} AS CODE", f"{description} AS DESCRIPTION")
-        self._remember(label, df, {"CODE": code})
+        key = {"CODE": code} if system is None else {"SYSTEM": system, "CODE": code}
+        rows = df.selectExpr(*_pick(key.items()), f"{description} AS DESCRIPTION")
+        self._remember(label, df, key)
         self.writes.append(Write(label, rows, self._next(), policy))
 
     def edge(
@@ -347,23 +351,25 @@ def allergy_reactions(allergies: DataFrame, keep: Sequence[str]) -> DataFrame:
     return drop_missing(unpivot_groups(allergies, keep, slots), "REACTION")
 
 
-def allergy_vocabularies(allergies: DataFrame) -> list[str]:
-    """The vocabularies the cleaned SYSTEM column names (a handful of distinct values)."""
-    return sorted(r[0] for r in allergies.select("SYSTEM").distinct().collect() if r[0] is not None)
+# Vocabularies of allergy codes with a dictionary of their own.
+ALLERGY_VOCABULARIES = ("SNOMEDCT", "RXNORM")
 
 
 def load_allergies(s, w: Writer) -> None:
     a = s["allergies"]
     key = _key("Allergy")
     w.node("Allergy", a, _props("Allergy"))
-    by_label = {label: a.filter(F.col("SYSTEM") == label) for label in allergy_vocabularies(a)}
+    by_label = {label: a.filter(F.col("SYSTEM") == label) for label in ALLERGY_VOCABULARIES}
     for label, rows in by_label.items():
         w.codes(label, rows, "CODE", "DESCRIPTION", KEEP_KNOWN)
+    others = a.filter(~F.col("SYSTEM").isin(*ALLERGY_VOCABULARIES))
+    w.codes("OtherCode", others, "CODE", "DESCRIPTION", KEEP_KNOWN, system="SYSTEM")
     reactions = allergy_reactions(a, list(key))
     w.codes("SNOMEDCT", reactions, "REACTION", "DESCRIPTION", KEEP_KNOWN)
     w.edge("Encounter", "RECORDED_ALLERGY", "Allergy", a, {"Id": "ENCOUNTER"}, key)
     for label, rows in by_label.items():
         w.edge("Allergy", "HAS_ALLERGY_CODE", label, rows, key, {"CODE": "CODE"})
+    w.edge("Allergy", "HAS_ALLERGY_CODE", "OtherCode", others, key, ["SYSTEM", "CODE"])
     w.edge(
         "Allergy", "HAS_REACTION_CODE", "SNOMEDCT", reactions, key, {"CODE": "REACTION"}, {"REACTION_SEVERITY": "SEVERITY"}
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregraph.functions.scalar import utc_text
 from caregraph.operators.relational import latest_per_key, restrict_to_keys
 from caregraph.operators.traverse import expand, optional_expand
 
@@ -166,7 +167,7 @@ def encounter_digest(latest: DataFrame) -> DataFrame:
     """One plain-text message per patient listing its latest encounters in rank order."""
     line = F.concat(
         F.lit("Encounter Id: "), F.col("encounter_id"),
-        F.lit("\n\n Date: "), F.coalesce(F.date_format("start_date", "yyyy-MM-dd HH:mm:ss"), F.lit("None")),
+        F.lit("\n\n Date: "), F.coalesce(utc_text(F.col("start_date"), "yyyy-MM-dd HH:mm:ss"), F.lit("None")),
         F.lit("\n\n Occured At: "), F.coalesce(F.col("organization"), F.lit("None")),
         F.lit("\n\n Treated By: "), F.coalesce(F.col("provider"), F.lit("None")),
         F.lit("\n\n\n"),

@@ -9,9 +9,10 @@ the Spark code, so a slip in either shows up as a mismatch.
 from __future__ import annotations
 
 from caregraph.functions.scalar import US_STATES
+from caregraph.plans.chat import GENERAL_WORDS
 from caregraph.sources.schemas import DECLARED
 
-LOAD_TIME = "TIMESTAMP '2027-01-01 00:00:00'"
+LOAD_TIME = "CAST(now() AS TIMESTAMP)"
 
 _AMOUNTS = {
     "claims": {"OUTSTANDING1", "OUTSTANDING2", "OUTSTANDINGP"},
@@ -797,13 +798,17 @@ WHERE w.status = 'valid' AND w.patient_id IS NOT NULL
 )
 
 
+_GENERAL = ", ".join(f"'{word}'" for word in GENERAL_WORDS)
+
+
 def _terms_sql(text: str) -> str:
-    return rf"list_filter(string_split_regex(lower({text}), '[^\p{{L}}\p{{N}}]+'), lambda x: length(x) >= 4)"
+    return rf"list_filter(string_split_regex(lower({text}), '[^\p{{L}}\p{{N}}]+'), lambda x: regexp_matches(x, '\p{{L}}') AND x NOT IN ({_GENERAL}))"
 
 
 _RECORD_TEXT = [
     ("encounters", "DESCRIPTION"), ("encounters", "REASONDESCRIPTION"), ("observations", "DESCRIPTION"),
     ("medications", "DESCRIPTION"), ("medications", "REASONDESCRIPTION"), ("allergies", "DESCRIPTION"),
+    ("allergies", "DESCRIPTION1"), ("allergies", "DESCRIPTION2"),
 ]
 
 ROUTE_PATIENT_QUESTIONS = "WITH " + _SESSIONS + f""",

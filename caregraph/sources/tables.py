@@ -9,6 +9,7 @@ parse becomes null, which ``validate_sources`` reports.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,8 +73,22 @@ def source_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{table}.{fmt}"
 
 
-def read_source(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Reads one source table from ``source_dir`` into its declared schema."""
+def _missing(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def read_source(spark: SparkSession, source_dir: str, table: str, fmt: str | None = None) -> DataFrame:
+    """Reads one source table from ``source_dir`` into its declared schema.
+
+    Without ``fmt``, the table's Parquet is read where the folder has it, and its CSV otherwise.
+    """
+    if fmt is None:
+        try:
+            return read_source(spark, source_dir, table, "parquet")
+        except AnalysisException as error:
+            if not _missing(error):
+                raise
+            fmt = "csv"
     path = source_path(source_dir, table, fmt)
     if fmt == "csv":
         raw = _csv(spark).csv(path)
@@ -82,10 +97,22 @@ def read_source(spark: SparkSession, source_dir: str, table: str, fmt: str = "pa
     return conform(raw, DECLARED[table], table)
 
 
-def read_sources(spark: SparkSession, source_dir: str, tables, fmt: str = "parquet") -> dict[str, DataFrame]:
+def read_sources(spark: SparkSession, source_dir: str, tables, fmt: str | None = None) -> dict[str, DataFrame]:
     return {t: read_source(spark, source_dir, t, fmt) for t in tables}
 
 
+def read_present_sources(spark: SparkSession, source_dir: str, tables) -> dict[str, DataFrame]:
+    """Those of the tables that ``source_dir`` holds."""
+    found = {}
+    for table in tables:
+        try:
+            found[table] = read_source(spark, source_dir, table)
+        except AnalysisException as error:
+            if not _missing(error):
+                raise
+    return found
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | None = None, table: str = "csv") -> DataFrame:
     """Reads a CSV with a header; with a schema, columns are matched by name and cast."""
     if schema is None:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caregraph.plans.chat import classify_messages
-from caregraph.plans.graph import REPLAY_LOAD_TIME, Sources, apply_load
+from caregraph.plans.graph import Sources, apply_load
 from caregraph.plans.loads import LOADS_BY_NAME
 from caregraph.sources.schemas import DECLARED
 from caregraph.sources.store import GraphStore
@@ -43,7 +43,7 @@ def upsert_stream(
     load: str,
     checkpoint: str,
     name: str,
-    loaded_at: str | None = REPLAY_LOAD_TIME,
+    loaded_at: str | None = None,
 ) -> None:
     """Drains ``stream`` into ``store`` with the named load, one committed run per micro-batch.
 

@@ -83,5 +83,8 @@ def test_job_matches_reference_sql(spark, name, scale):
     cols, expected = duck_rows(CASES[name], source_dir, tables)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     actual = spark_rows(df)
+    if "currenttimestamp" in cols:  # the time of either run
+        at = cols.index("currenttimestamp")
+        expected, actual = [[row[:at] + row[at + 1 :] for row in rows] for rows in (expected, actual)]
     missing, extra = diff(expected, actual)
     assert not missing and not extra, f"missing {missing}\nextra {extra}"

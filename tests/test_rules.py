@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from caregraph.functions.scalar import expand_state, parse_timestamp, recode_gender
+from caregraph.functions.scalar import expand_state, parse_timestamp, recode_gender, utc_midnight, utc_text
 from caregraph.operators.relational import latest_per_key, number_within_groups
 from caregraph.operators.upsert import INSERT_IF_ABSENT, KEEP_KNOWN, OVERWRITE, resolve_codes
 from caregraph.plans.catalog import CODE_LABELS, EDGE_TYPES, EDGES, NODES
@@ -17,6 +17,9 @@ from caregraph.plans.graph import LazyGraph, Sources, build_graph
 from caregraph.sources.schemas import DECLARED
 from caregraph.sources.store import GraphStore
 
+# A fixed load time, for results that are compared as a whole.
+LOADED = "2027-01-01 00:00:00"
+
 
 def frame(spark, table, rows):
     """A source table of ``table``'s declared schema from dicts; absent columns are null."""
@@ -79,7 +82,7 @@ def test_code_policies(spark):
 
 def _graph(spark, tables, loads):
     raw = {name: frame(spark, name, rows) for name, rows in tables.items()}
-    return LazyGraph(Sources(raw), loads)
+    return LazyGraph(Sources(raw, LOADED), loads)
 
 
 def test_claim_roles_and_diagnoses(spark):
@@ -161,13 +164,18 @@ def test_allergy_vocabularies_and_reactions(spark):
                 {"START": day, "ENCOUNTER": "e1", "CODE": 2, "SYSTEM": "RxNorm", "REACTION1": 7, "REACTION2": 8},
                 {"START": day, "ENCOUNTER": "e1", "CODE": 3, "SYSTEM": None},
                 {"START": None, "ENCOUNTER": "e1", "CODE": 4, "SYSTEM": "RxNorm"},
+                {"START": day, "ENCOUNTER": "e1", "CODE": 5, "SYSTEM": "ICD-10-CM"},
+                {"START": day, "ENCOUNTER": "e1", "CODE": 5, "SYSTEM": " "},
             ],
         },
         ["encounters", "allergies"],
     )
-    routed = {(t.split("-")[-1], r.dst_CODE) for t in g.tables() if "HAS_ALLERGY_CODE" in t for r in g[t].collect()}
-    assert routed == {("SNOMEDCT", 1), ("RXNORM", 2), ("UNKNOWN", 3)}
-    assert g["Allergy"].count() == 3
+    own = {(label, r.dst_CODE) for label in ("SNOMEDCT", "RXNORM") for r in g[f"Allergy-HAS_ALLERGY_CODE-{label}"].collect()}
+    assert own == {("SNOMEDCT", 1), ("RXNORM", 2)}
+    other = {("UNKNOWN", 3), ("ICD-10-CM", 5), (" ", 5)}
+    assert {(r.dst_SYSTEM, r.dst_CODE) for r in g["Allergy-HAS_ALLERGY_CODE-OtherCode"].collect()} == other
+    assert {(r.SYSTEM, r.CODE) for r in g["OtherCode"].collect()} == other
+    assert g["Allergy"].count() == 5
     reactions = sorted((r.dst_CODE, r.REACTION_SEVERITY) for r in g["Allergy-HAS_REACTION_CODE-SNOMEDCT"].collect())
     assert reactions == [(7, "MILD"), (7, "UNKNOWN"), (8, "UNKNOWN")]
 
@@ -217,12 +225,12 @@ def test_loading_twice_equals_loading_once(spark, tmp_path):
     }
     raw = {name: frame(spark, name, rows) for name, rows in tables.items()}
     store = GraphStore(spark, str(tmp_path / "graph"))
-    build_graph(store, Sources(raw), run="first")
+    build_graph(store, Sources(raw, LOADED), run="first")
     once = {t: sorted(map(tuple, store.read(t).collect())) for t in store.tables()}
-    build_graph(store, Sources(raw), run="second")
+    build_graph(store, Sources(raw, LOADED), run="second")
     twice = {t: sorted(map(tuple, store.read(t).collect())) for t in store.tables()}
     assert once == twice
-    assert build_graph(store, Sources(raw), run="second") == []
+    assert build_graph(store, Sources(raw, LOADED), run="second") == []
 
 
 def test_result_ignores_row_order(spark):
@@ -339,3 +347,25 @@ def test_numbering_does_not_depend_on_exchange_reuse(spark):
         assert got.exceptAll(want.select(*got.columns)).count() == 0
     finally:
         spark.conf.set("spark.sql.exchange.reuse", "true")
+
+
+def test_times_are_utc_in_any_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        med = clean_medications(frame(spark, "medications", [{"PATIENT": "p", "CODE": 5}]))
+        rows = med.select("MEDICATION_STOPPED_ON", parse_timestamp(F.lit("2020-01-01")), utc_midnight(F.lit("2020-01-01").cast("date")))
+        seconds = rows.select(*[F.unix_seconds(F.col(f"`{c}`")) for c in rows.columns]).first()
+        text = rows.select(utc_text(F.col("MEDICATION_STOPPED_ON"), "yyyy-MM-dd HH:mm")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(seconds) == (-2208988800, 1577836800, 1577836800)
+    assert text == "1900-01-01 00:00"
+
+
+def test_one_load_time_for_all_tables_of_a_run(spark):
+    before = dt.datetime.now(dt.timezone.utc)
+    s = Sources({"payers": frame(spark, "payers", [{"Id": "y1"}]), "encounters": frame(spark, "encounters", [{"Id": "e1"}])})
+    stamps = {s[t].select(F.unix_micros("currenttimestamp")).first()[0] for t in ("payers", "encounters", "payers")}
+    assert len(stamps) == 1
+    assert before.timestamp() <= stamps.pop() / 1e6 <= dt.datetime.now(dt.timezone.utc).timestamp()

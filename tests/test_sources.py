@@ -50,6 +50,7 @@ def test_csv_export_gives_the_same_graph_as_parquet(spark, tmp_path):
     from caregraph.sources.tables import read_source
 
     from .conftest import data_dir
+    from .test_rules import LOADED
 
     tables = ["patients", "encounters"]
     for t in tables:
@@ -60,8 +61,8 @@ def test_csv_export_gives_the_same_graph_as_parquet(spark, tmp_path):
             .option("ignoreTrailingWhiteSpace", False)
             .csv(str(tmp_path / f"{t}.csv"))
         )
-    from_parquet = LazyGraph(Sources.read(spark, data_dir("sf0.001"), tables), tables)
-    from_csv = LazyGraph(Sources.read(spark, str(tmp_path), tables, fmt="csv"), tables)
+    from_parquet = LazyGraph(Sources.read(spark, data_dir("sf0.001"), tables, LOADED), tables)
+    from_csv = LazyGraph(Sources.read(spark, str(tmp_path), tables, LOADED), tables)
     for name in ("Patient", "Encounter", "Patient-HAD_ENCOUNTER-Encounter", "Address", "SNOMEDCT"):
         a, b = from_parquet[name], from_csv[name]
         assert a.count() == b.count() > 0, name
