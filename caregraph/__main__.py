@@ -33,7 +33,7 @@ def main(argv=None) -> None:
     available = runnable_jobs()
     parser = argparse.ArgumentParser(prog="caregraph", description="Run one caregraph job and write its result.")
     parser.add_argument("job", choices=sorted(available))
-    parser.add_argument("source_dir", help="folder holding one <table>.parquet per source")
+    parser.add_argument("source_dir", help="folder holding one <table>.parquet or <table>.csv per source")
     parser.add_argument("output_dir", help="where the result is written as Parquet")
     parser.add_argument("--local", type=int, metavar="CORES", help="run in a local session with this many cores")
     args = parser.parse_args(argv)
