@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from caregraph.plans import chat as C
 from caregraph.plans import history as H
+from caregraph.plans import insights as I
 from caregraph.plans import quality as QA
 from caregraph.plans import queries as Q
-from caregraph.plans.graph import Sources, build_graph, lazy_graph
+from caregraph.plans.graph import Sources, add_facts, build_graph, lazy_graph
 from caregraph.plans.loads import LOADS
 from caregraph.plans.loads import allergy_reactions as _allergy_reactions
 from caregraph.session import work_dir
@@ -26,7 +27,7 @@ from caregraph.sources.store import GraphStore
 from caregraph.sources.tables import read_present_sources, read_source, read_sources
 from caregraph.streaming import upserts as S
 
-# Loads each load depends on: its edges need these node tables to exist.
+# Loads each load depends on: its edges need these node tables to exist. Others need the encounters only.
 PREREQUISITES = {
     "patients": [],
     "organizations": ["patients"],
@@ -53,7 +54,7 @@ STREAM_BUCKETS = 8
 
 def stored_load(spark: SparkSession, source_dir: str, load: str, loaded_at: str | None = None) -> GraphStore:
     """Runs ``load`` after the loads it depends on into a fresh store."""
-    loads = PREREQUISITES[load] + [load]
+    loads = PREREQUISITES.get(load, ["encounters"]) + [load]
     sources = Sources.read(spark, source_dir, loads, loaded_at)
     store = new_store(spark)
     build_graph(store, sources, loads, run="load")
@@ -112,6 +113,34 @@ def load_observations(spark, source_dir):
     )
 
 
+def load_conditions(spark, source_dir):
+    return stored_load(spark, source_dir, "conditions").read("Encounter-RECORDED_CONDITION-SNOMEDCT")
+
+
+def load_supplies(spark, source_dir):
+    return stored_load(spark, source_dir, "supplies").read("Encounter-USED_SUPPLY-SNOMEDCT")
+
+
+def load_procedures(spark, source_dir):
+    return stored_load(spark, source_dir, "procedures").read("Procedure")
+
+
+def load_devices(spark, source_dir):
+    return stored_load(spark, source_dir, "devices").read("Device")
+
+
+def load_immunizations(spark, source_dir):
+    return stored_load(spark, source_dir, "immunizations").read("Encounter-ADMINISTERED_IMMUNIZATION-CVX")
+
+
+def load_imaging_studies(spark, source_dir):
+    return stored_load(spark, source_dir, "imaging_studies").read("ImagingStudy")
+
+
+def load_careplans(spark, source_dir):
+    return stored_load(spark, source_dir, "careplans").read("Careplan")
+
+
 _MEMBERSHIP = ["MEMBERSHIP_START_DATE", "MEMBERSHIP_END_DATE", "MEMBERID", "PLAN_OWNERSHIP", "OWNER_NAME"]
 
 
@@ -309,6 +338,31 @@ def patient_timeline(spark, source_dir):
     return H.patient_timeline(read_sources(spark, source_dir, tables))
 
 
+# Populations ----------------------------------------------------------------------
+
+
+def billed_membership_audit(spark, source_dir):
+    """Stores every coverage period as an edge, then checks each encounter's billed payer against them."""
+    s = read_sources(spark, source_dir, ["encounters", "payer_transitions"])
+    periods = add_facts(new_store(spark, "coverage"), I.COVERAGE_PERIODS, I.coverage_periods(s["payer_transitions"]), run="coverage")
+    return I.billed_membership(s["encounters"], periods)
+
+
+def measurement_trends(spark, source_dir):
+    """Stores every distinct reading as an edge, then follows the numeric ones over time."""
+    observations = Sources.read(spark, source_dir, ["observations"])["observations"]
+    return I.measurement_trends(add_facts(new_store(spark, "readings"), I.READINGS, I.readings(observations), run="readings"))
+
+
+def condition_pairs(spark, source_dir):
+    return I.condition_pairs(read_source(spark, source_dir, "conditions"))
+
+
+def provider_referral_rank(spark, source_dir):
+    s = read_sources(spark, source_dir, ["claims", "providers"])
+    return I.referral_rank(s["claims"], s["providers"], f"{work_dir(spark)}/referrals-{uuid.uuid4().hex[:12]}")
+
+
 # Data quality ---------------------------------------------------------------------
 
 
@@ -392,33 +446,7 @@ def stream_message_routing(spark, source_dir):
     return S.stream_message_routes(spark, S.table_path(source_dir, "chat_turns"), f"{root}/routes", f"{root}/_checkpoint")
 
 
-# Loads from given rows ---------------------------------------------------------------
-
-# What each clinical load returns: its node table, or its one edge table.
-CLINICAL_OUTPUTS = {
-    "conditions": "Encounter-RECORDED_CONDITION-SNOMEDCT",
-    "supplies": "Encounter-USED_SUPPLY-SNOMEDCT",
-    "procedures": "Procedure",
-    "devices": "Device",
-    "immunizations": "Encounter-ADMINISTERED_IMMUNIZATION-CVX",
-    "imaging_studies": "ImagingStudy",
-    "careplans": "Careplan",
-}
-
-
-def load_clinical_rows(spark, source_dir: str, table: str, rows: DataFrame) -> DataFrame:
-    """Loads a clinical source given as rows, after the encounters in ``source_dir``, into a fresh store.
-
-    ``rows`` may have any column order; it is read by column name with the
-    declared types. Returns the load's node table or edge table.
-    """
-    from caregraph.sources.schemas import DECLARED
-    from caregraph.sources.tables import conform
-
-    raw = {"encounters": read_source(spark, source_dir, "encounters"), table: conform(rows, DECLARED[table], table)}
-    store = new_store(spark)
-    build_graph(store, Sources(raw), ["encounters", table], run="load")
-    return store.read(CLINICAL_OUTPUTS[table])
+# Successive loads into one store -------------------------------------------------------
 
 
 def load_encounter_batches(spark, source_dir: str, batches: list[DataFrame]) -> DataFrame:

@@ -236,3 +236,13 @@ def build_graph(store, sources: Sources, loads: Iterable[str] | None = None, run
         apply_load(store, sources, load, run)
         applied.append(load.name)
     return applied
+
+
+def add_facts(store, table: str, rows: DataFrame, run: str) -> DataFrame:
+    """Upserts distinct rows into an edge table in which every row is an edge of its own; returns the stored table."""
+    if table not in store.committed_loads(run):
+        stored = store.read(table)
+        version = store.begin()
+        version.write({table: rows if stored is None else stored.unionByName(rows).distinct()}, {table: rows.columns})
+        store.commit(version, run, table)
+    return store.read(table)

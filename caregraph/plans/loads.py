@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from caregraph.functions.scalar import UNKNOWN
 from caregraph.operators.clean import drop_missing
-from caregraph.operators.reshape import reverse_edges, unpivot_columns, unpivot_groups
+from caregraph.operators.reshape import reverse_edges, role_edges, unpivot_columns, unpivot_groups
 from caregraph.operators.upsert import INSERT_IF_ABSENT, KEEP_KNOWN, OVERWRITE, Write
 from caregraph.plans.catalog import TS, edge_name, node_spec
 
@@ -212,7 +212,8 @@ def load_encounters(s, w: Writer) -> None:
 
 DIAGNOSIS_COLUMNS = [f"DIAGNOSIS{i}" for i in range(1, 9)]
 
-# Claim columns that name a payer or provider, in the order their roles are written.
+# Claim columns that name a payer or provider. Of several roles of one, the later one here wins;
+# that is also the greatest by name, as which it wins within one write.
 CLAIM_PAYER_ROLES = (("PRIMARYPATIENTINSURANCEID", "PRIMARY"), ("SECONDARYPATIENTINSURANCEID", "SECONDARY"))
 CLAIM_PROVIDER_ROLES = (
     ("PROVIDERID", "PRIMARY"),
@@ -232,21 +233,14 @@ def load_claims(s, w: Writer) -> None:
     diagnoses = claim_diagnoses(c)
     w.codes("SNOMEDCT", diagnoses, "CODE", None, INSERT_IF_ABSENT)
     w.edge("Encounter", "HAS_CLAIM", "Claim", c, {"Id": "APPOINTMENTID"}, ID)
-    for column, role in CLAIM_PAYER_ROLES:
-        w.edge_rows(
-            "Payer",
-            "IS_PAYER_FOR",
-            "Claim",
-            c.select(F.col(column).alias("src_Id"), F.col("Id").alias("dst_Id"), F.lit(role).alias("TYPE")),
-        )
-    for column, role in CLAIM_PROVIDER_ROLES:
-        w.edge_rows(
-            "Provider",
-            "WAS_PROVIDER_FOR",
-            "Claim",
-            c.select(F.col(column).alias("src_Id"), F.col("Id").alias("dst_Id"), F.lit(role).alias("TYPE")),
-        )
-    w.edge("Claim", "HAS_DIAGNOSIS_CODE", "SNOMEDCT", drop_missing(diagnoses, "CODE"), ID, {"CODE": "CODE"})
+    # Every row names a claim written above, so only the payer or provider needs to be looked up.
+    for label, type_, roles in (
+        ("Payer", "IS_PAYER_FOR", CLAIM_PAYER_ROLES),
+        ("Provider", "WAS_PROVIDER_FOR", CLAIM_PROVIDER_ROLES),
+    ):
+        w.edge_rows(label, type_, "Claim", role_edges(c, {"dst_Id": "Id"}, roles).drop("position"), {"src": False, "dst": True})
+    coded = drop_missing(diagnoses, "CODE").select(F.col("Id").alias("src_Id"), F.col("CODE").alias("dst_CODE"))
+    w.edge_rows("Claim", "HAS_DIAGNOSIS_CODE", "SNOMEDCT", coded, {"src": True, "dst": True})
 
 
 def load_conditions(s, w: Writer) -> None:

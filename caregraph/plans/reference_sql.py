@@ -824,3 +824,40 @@ SELECT q.session_id, q.turn, q.patient_id,
   coalesce(f.terms, []::VARCHAR[]) AS matched_terms
 FROM q LEFT JOIN hits f ON f.session_id = q.session_id AND f.turn = q.turn
 """
+
+
+BILLED_MEMBERSHIP_AUDIT = """
+WITH e AS (SELECT DISTINCT upper(Id) encounter_id, upper(PATIENT) patient_id, upper(PAYER) payer_id, START FROM encounters WHERE Id IS NOT NULL),
+p AS (
+  SELECT upper(PATIENT) patient, upper(PAYER) payer, START_DATE, END_DATE FROM payer_transitions
+  UNION SELECT upper(PATIENT), upper(SECONDARY_PAYER), START_DATE, END_DATE FROM payer_transitions
+),
+m AS (
+  SELECT encounter_id, list_sort(list(DISTINCT payer)) member_of
+  FROM e JOIN p ON patient = patient_id AND START >= START_DATE AND (END_DATE IS NULL OR START < END_DATE)
+  WHERE payer IS NOT NULL GROUP BY ALL
+)
+SELECT encounter_id, patient_id, payer_id, coalesce(member_of, []) member_of,
+  CASE WHEN payer_id IS NULL THEN 'NOT_BILLED' WHEN list_contains(member_of, payer_id) THEN 'MEMBER'
+       WHEN member_of IS NOT NULL THEN 'OTHER_PAYER' ELSE 'NO_MEMBERSHIP' END status
+FROM e LEFT JOIN m USING (encounter_id)
+"""
+
+MEASUREMENT_TRENDS = r"""
+WITH r AS (
+  SELECT DISTINCT upper(coalesce(PATIENT, 'UNKNOWN')) patient_id, upper(coalesce(CODE, 'UNKNOWN')) CODE,
+    upper(coalesce(UNITS, 'UNKNOWN')) UNITS, DATE OBSERVED_AT, TRY_CAST(trim(VALUE) AS DOUBLE) "value"
+  FROM observations WHERE regexp_full_match(trim(VALUE), '-?[0-9]+(\.[0-9]+)?')
+)
+SELECT patient_id, CODE, UNITS, row_number() OVER w seq, OBSERVED_AT, "value", "value" - lag("value") OVER w change
+FROM r WINDOW w AS (PARTITION BY patient_id, CODE, UNITS ORDER BY OBSERVED_AT NULLS FIRST, "value")
+"""
+
+CONDITION_PAIRS = """
+WITH h AS (SELECT DISTINCT upper(PATIENT) p, CODE c FROM conditions WHERE PATIENT IS NOT NULL),
+n AS (SELECT c, count(*) k FROM h WHERE c IS NOT NULL GROUP BY c)
+SELECT a.c code_a, b.c code_b, any_value(na.k) patients_a, any_value(nb.k) patients_b, count(*) patients_both,
+  count(*) * (SELECT count(DISTINCT p) FROM h)::DOUBLE / (any_value(na.k)::DOUBLE * any_value(nb.k)) lift
+FROM h a JOIN h b ON a.p = b.p AND a.c < b.c JOIN n na ON na.c = a.c JOIN n nb ON nb.c = b.c
+GROUP BY a.c, b.c
+"""

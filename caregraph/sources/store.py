@@ -202,7 +202,8 @@ class Version:
             if buckets == 1:
                 df.write.parquet(path)
                 return table, {0: path}
-            split = df.withColumn("_bucket", bucket_of(keys[table], buckets)).repartition("_bucket")
+            # Rows are gathered by bucket, and a large bucket is split over several tasks.
+            split = df.withColumn("_bucket", bucket_of(keys[table], buckets)).hint("rebalance", F.col("_bucket"))
             split.write.partitionBy("_bucket").parquet(path)
             found = self.store.spark.read.parquet(path).inputFiles() if _has_rows(self.store.spark, path) else []
             written = {int(b) for f in found for b in re.findall(r"/_bucket=(\d+)/", f)}

@@ -77,24 +77,33 @@ def _missing(error: AnalysisException) -> bool:
     return error.getCondition() == "PATH_NOT_FOUND"
 
 
+# Sources that an export may deliver together in one table, told apart by its SOURCE column.
+SHARED_TABLES = {
+    "procedures": "treatments",
+    "devices": "treatments",
+    "immunizations": "treatments",
+    "careplans": "care_items",
+    "supplies": "care_items",
+}
+
+
 def read_source(spark: SparkSession, source_dir: str, table: str, fmt: str | None = None) -> DataFrame:
     """Reads one source table from ``source_dir`` into its declared schema.
 
     Without ``fmt``, the table's Parquet is read where the folder has it, and its CSV otherwise.
+    A source without a file of its own is taken from the table it shares with others.
     """
-    if fmt is None:
+    names = [table] + ([SHARED_TABLES[table]] if table in SHARED_TABLES else [])
+    places = [(name, kind) for name in names for kind in ([fmt] if fmt else ["parquet", "csv"])]
+    for name, kind in places:
+        path = source_path(source_dir, name, kind)
         try:
-            return read_source(spark, source_dir, table, "parquet")
+            raw = _csv(spark).csv(path) if kind == "csv" else spark.read.format(kind).load(path)
         except AnalysisException as error:
-            if not _missing(error):
+            if not _missing(error) or (name, kind) == places[-1]:
                 raise
-            fmt = "csv"
-    path = source_path(source_dir, table, fmt)
-    if fmt == "csv":
-        raw = _csv(spark).csv(path)
-    else:
-        raw = spark.read.format(fmt).load(path)
-    return conform(raw, DECLARED[table], table)
+            continue
+        return conform(raw if name == table else raw.filter(F.col("SOURCE") == table), DECLARED[table], table)
 
 
 def read_sources(spark: SparkSession, source_dir: str, tables, fmt: str | None = None) -> dict[str, DataFrame]:

@@ -62,6 +62,9 @@ CASES = {
     "summary_request_access": R.SUMMARY_REQUEST_ACCESS,
     "session_welcome": R.SESSION_WELCOME,
     "route_patient_questions": R.ROUTE_PATIENT_QUESTIONS,
+    "billed_membership_audit": R.BILLED_MEMBERSHIP_AUDIT,
+    "measurement_trends": R.MEASUREMENT_TRENDS,
+    "condition_pairs": R.CONDITION_PAIRS,
 }
 
 # "odd" is a small copy of the tables with nulls, repeated rows and repeated keys.
