@@ -3,6 +3,7 @@
     spark-submit --py-files caregraph.zip caregraph/__main__.py encounter_context /data/export /data/out/context
 
 or, on one machine, ``python -m caregraph <job> <source_dir> <output_dir> [--local N]``.
+``update_graph`` loads into a lasting graph: ``--store`` names its folder, ``--loads`` the sources to load (default: all present).
 Jobs that persist a graph need ``spark.checkpoint.dir`` set to a shared folder on a cluster.
 """
 
@@ -32,11 +33,15 @@ def runnable_jobs() -> dict:
 def main(argv=None) -> None:
     available = runnable_jobs()
     parser = argparse.ArgumentParser(prog="caregraph", description="Run one caregraph job and write its result.")
-    parser.add_argument("job", choices=sorted(available))
+    parser.add_argument("job", choices=sorted([*available, "update_graph"]))
     parser.add_argument("source_dir", help="folder holding one <table>.parquet or <table>.csv per source")
     parser.add_argument("output_dir", help="where the result is written as Parquet")
     parser.add_argument("--local", type=int, metavar="CORES", help="run in a local session with this many cores")
+    parser.add_argument("--store", help="folder of the lasting graph that update_graph loads into")
+    parser.add_argument("--loads", nargs="+", metavar="SOURCE", help="sources that update_graph loads")
     args = parser.parse_args(argv)
+    if (args.job == "update_graph") != bool(args.store):
+        parser.error("update_graph needs --store, and no other job takes it")
     if args.local:
         spark = local_session(cores=args.local, shuffle_partitions=args.local)
     else:
@@ -44,7 +49,11 @@ def main(argv=None) -> None:
         for key, value in SESSION_SETTINGS.items():
             builder = builder.config(key, value)
         spark = builder.getOrCreate()
-    available[args.job](spark, args.source_dir).write.parquet(args.output_dir)
+    if args.job == "update_graph":
+        result = jobs.update_graph(spark, args.source_dir, args.store, args.loads)
+    else:
+        result = available[args.job](spark, args.source_dir)
+    result.write.parquet(args.output_dir)
     spark.stop()
 
 

@@ -176,6 +176,19 @@ def build_health_graph(spark, source_dir):
     return graph_table_counts(store)
 
 
+def update_graph(spark, source_dir: str, store_path: str, loads: list[str] | None = None) -> DataFrame:
+    """Upserts sources of ``source_dir`` into the lasting graph at ``store_path``; returns each stored table's size.
+
+    ``loads`` names the sources to load, by default all present. Loads may come
+    in separate runs, each after those its edges need. Loading one again changes nothing but load times.
+    """
+    names = loads or [load.source for load in LOADS]
+    raw = read_sources(spark, source_dir, names) if loads else read_present_sources(spark, source_dir, names)
+    store = GraphStore(spark, store_path)
+    build_graph(store, Sources(raw), run=f"update-{uuid.uuid4().hex}")
+    return graph_table_counts(store)
+
+
 def graph_table_counts(store: GraphStore) -> DataFrame:
     """One row per stored table with its row count."""
     parts = [store.read(t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows") for t in store.tables()]

@@ -175,8 +175,8 @@ def apply_load(store, sources: Sources, load: Load, run: str, as_peer: bool = Fa
     rounds (everything not waiting on this load's nodes, then the rest); the
     load becomes visible when it is committed.
     """
-    grouped = group_by_table(plan_load(load, sources))
     before = store.table_paths()
+    grouped = group_by_table(plan_load(load, sources, lambda table: store.read(table, before)))
     written_here = {name for name in grouped if table_spec(name).kind != "edge"}
     keys = {name: table_spec(name).key for name in grouped}
     version = store.begin()

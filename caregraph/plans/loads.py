@@ -40,10 +40,14 @@ def _pick(pairs) -> list[str]:
 
 
 class Writer:
-    """Collects the writes of one load, numbering them in order."""
+    """Collects the writes of one load, numbering them in order.
 
-    def __init__(self, step: int):
+    ``stored`` gives a table of the graph that the load goes into, or None.
+    """
+
+    def __init__(self, step: int, stored: Callable[[str], DataFrame | None] = lambda table: None):
         self.step = step
+        self.stored = stored
         self.writes: list[Write] = []
         # (label, source frame, key mapping) of every node write, to spot implied edge endpoints.
         self._written: set[tuple] = set()
@@ -141,8 +145,8 @@ def load_patients(s, w: Writer) -> None:
 def organization_address_links(patients: DataFrame, organizations: DataFrame) -> DataFrame:
     """Organization-to-Address edges matched on street text alone, whatever the postal code.
 
-    The candidate addresses are those the patient and organization sources
-    write, so the result does not depend on what else a stored graph holds.
+    The candidates are the addresses of patients and organizations only, so
+    loading organizations again after providers and payers changes nothing.
     """
     addresses = (
         patients.select(F.col("ADDRESS").alias("dst_NAME"), F.col("ZIPCODE").alias("dst_ZIPCODE"))
@@ -163,7 +167,11 @@ def load_organizations(s, w: Writer) -> None:
     w.edge("Organization", "IS_LOCATED_IN_CITY", "City", o, ID, {"NAME": "CITY"})
     w.edge("City", "IS_PART_OF", "State", o, {"NAME": "CITY"}, {"NAME": "STATE"})
     w.edge("Address", "IS_LOCATED_IN_CITY", "City", o, ADDRESS, {"NAME": "CITY"})
-    patients = s["patients"] if "patients" in s else o.limit(0)
+    homes = None if "patients" in s else w.stored("Patient-HAS_ADDRESS-Address")
+    if homes is not None:
+        patients = homes.select(F.col("dst_NAME").alias("ADDRESS"), F.col("dst_ZIPCODE").alias("ZIPCODE"))
+    else:
+        patients = s["patients"] if "patients" in s else o.limit(0)
     w.edge_rows("Organization", "HAS_ADDRESS", "Address", organization_address_links(patients, o))
 
 
@@ -461,7 +469,7 @@ LOADS = (
 LOADS_BY_NAME = {ld.name: ld for ld in LOADS}
 
 
-def plan_load(load: Load, sources) -> list[Write]:
-    w = Writer(load.step)
+def plan_load(load: Load, sources, stored: Callable[[str], DataFrame | None] = lambda table: None) -> list[Write]:
+    w = Writer(load.step, stored)
     load.plan(sources, w)
     return w.writes

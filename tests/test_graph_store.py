@@ -4,6 +4,7 @@ The extra patient row written without a commit is made up for the test.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
 from caregraph import jobs
 from caregraph.plans import quality
@@ -84,3 +85,27 @@ def test_reopened_store_keeps_its_buckets(spark, tmp_path):
     assert again.buckets == 4 and patients.count() == patients.select("Id").distinct().count() > 0
     with pytest.raises(ValueError):
         GraphStore(spark, store.root, buckets=2)
+
+
+def test_separate_runs_into_a_lasting_graph_equal_one_and_repeat_safely(spark, tmp_path):
+    source = data_dir("sf0.001")
+    table = "Organization-HAS_ADDRESS-Address"
+    apart, together = str(tmp_path / "apart"), str(tmp_path / "together")
+    jobs.update_graph(spark, source, together, ["patients", "organizations"])
+    expected = sorted(GraphStore(spark, together).read(table).collect())
+    for load in ("patients", "organizations", "payers", "organizations"):
+        jobs.update_graph(spark, source, apart, [load])
+    assert expected and sorted(GraphStore(spark, apart).read(table).collect()) == expected
+
+
+def test_organizations_alone_link_to_stored_patient_addresses(spark, tmp_path):
+    """One street under two postal codes; names and places are made up for the test."""
+    store = GraphStore(spark, str(tmp_path / "graph"))
+    patients = spark.read.parquet(f"{data_dir('sf0.001')}/patients.parquet").limit(1)
+    organizations = spark.read.parquet(f"{data_dir('sf0.001')}/organizations.parquet").limit(1)
+    patients = patients.withColumns({"ADDRESS": F.lit("1 Long Street"), "ZIP": F.lit("00001")})
+    organizations = organizations.withColumns({"ADDRESS": F.lit("1 Long Street"), "ZIP": F.lit("00002")})
+    build_graph(store, Sources({"patients": patients}), run="first")
+    build_graph(store, Sources({"organizations": organizations}), run="second")
+    links = store.read("Organization-HAS_ADDRESS-Address").collect()
+    assert sorted(r.dst_ZIPCODE for r in links) == ["00001", "00002"]
