@@ -14,7 +14,7 @@ from caregraph.llm.components import components
 from caregraph.llm.exact_dedup import distinct_documents, duplicate_groups
 from caregraph.llm.repeats import repeated_passages
 from caregraph.llm.simhash import near_groups, one_of_each_group, plan_probes
-from caregraph.llm.sketch import fingerprint_documents, likeness
+from caregraph.llm.sketch import as_text, fingerprint_documents, likeness
 from caregraph.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
 
 # Nulls, empty and odd texts, repeated texts, a long text, and columns named like those the operators use inside.
@@ -145,6 +145,17 @@ def test_sketches_estimate_containment(spark):
     assert near[1, 2] > 0.99 and near[2, 3] < 0.01 and near[1, 3] > 0.9
 
 
+def test_short_texts_are_alike_only_if_their_shingles_agree(spark):
+    texts = [f"note {n} of the day" for n in range(40)]
+    longer = [f"{text} and then some more" for text in texts]
+    docs = fingerprint_documents(spark.createDataFrame(list(enumerate(texts + longer)), "doc_id long, text string"))
+    assert docs.select(as_text(F.col("sketch"))).distinct().count() == 80
+    pairs = docs.alias("a").join(docs.alias("b"), F.col("a.doc_id") <= F.col("b.doc_id"))
+    near = {(r[0], r[1]): r[2] for r in pairs.select("a.doc_id", "b.doc_id", likeness(F.col("a.sketch"), F.col("b.sketch"))).collect()}
+    assert all(near[i, i] == near[i, i + 40] == 1.0 for i in range(40))
+    assert all(near[i, j] == 0.0 for i in range(40) for j in range(i + 1, 40))
+
+
 def _without_repeats(rows, length):
     first = {}
     for id_, text in sorted(rows):
