@@ -65,8 +65,10 @@ def duplicate_groups(docs: DataFrame, digest_bits: int = 256) -> DataFrame:
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct text, that of the largest id, all columns as they were."""
-    row = F.struct(F.col("doc_id").alias("id"), F.struct(*[docs[c] for c in docs.columns if c != "text"], F.col("text").isNull().alias("_null")).alias("row"))
+    # max_by passes over rows whose order is null; this one never is, and a missing id comes last.
+    order = F.struct(F.col("doc_id").isNotNull().alias("there"), F.col("doc_id").alias("id"))
+    row = F.struct(order.alias("order"), F.struct(*[docs[c] for c in docs.columns if c != "text"], F.col("text").isNull().alias("_null")).alias("row"))
     rows = docs.select(_text().alias("_text"), row.alias("_row")).withColumn("_digest", F.unhex(F.sha2("_text", 256)))
-    kept = _combined(rows, F.max_by("_row", "_row.id"), lambda c: F.max_by(c, f"{c}.id"))
+    kept = _combined(rows, F.max_by("_row", "_row.order"), lambda c: F.max_by(c, f"{c}.order"))
     text = F.when(~F.col("_keep.row._null"), F.col("_text"))
     return kept.select(*[(text if c == "text" else F.col("_keep.row")[c]).alias(c) for c in docs.columns])

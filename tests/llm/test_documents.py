@@ -61,6 +61,7 @@ def test_exact_duplicates_keep_the_largest_id(odd):
     kept = distinct_documents(odd)
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 2, 4, 5, 6]
     assert kept.columns == odd.columns
+    assert [(r.text, r.value) for r in kept.filter("doc_id is null").collect()] == [("no id", 7)]
 
 
 def test_texts_that_share_a_digest_stay_apart(spark):
