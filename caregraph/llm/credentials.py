@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log, sqrt
+from math import inf, log, sqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 
 from caregraph.llm.tables import id_and_text
 
+# A credential's characters and its least length.
+VALUE, SHORTEST = "[A-Za-z0-9+/_.=-]", 6
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex")
-# Strings that are scored: long enough to be a credential.
 LETTER, DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# Runs of such characters are scored whole, then without the dots that end them, then between dots, then between dots and equals signs.
+RUN = re.compile(f"{VALUE}{{{SHORTEST},}}")
+PARTS = [re.compile(part) for part in (".+", r".*[^.]", r"[^.]+", "[^.=]+")]
 # Distinct credentials of each kind that an automaton learns from, those of least hash.
 SAMPLE = 2000
 # Chance of keeping two states apart although they are alike.
@@ -40,7 +43,7 @@ def known_spans(text: str) -> list[tuple[int, int, str, str]]:
     found = []
     lower = text.lower()
     if "passw" in lower or "secret" in lower or "token" in lower or "api" in lower:
-        found += [(*m.span(), "assign", m[2]) for m in ASSIGNED.finditer(text) if len(m[2]) >= 6]
+        found += [(*m.span(), "assign", m[2]) for m in ASSIGNED.finditer(text) if len(m[2]) >= SHORTEST]
     if "AKIA" in text:
         found += [(*m.span(), "access", m[0]) for m in ACCESS.finditer(text)]
     found += [(*m.span(), "hex", m[0]) for m in HEX.finditer(text)]
@@ -69,6 +72,23 @@ class FormatAutomaton:
     def typical(self, value: str) -> bool:
         return self.least <= self.likelihood(value) <= self.most
 
+    def typical_starts(self, value: str) -> list[int]:
+        """Where typical strings that reach the end of ``value`` begin: at its start or after any "=".
+
+        One pass from the end gives the likelihoods from every state, and so those of all these strings.
+        """
+        if "=" not in value:
+            return [0] if self.typical(value) else []
+        kinds, totals, starts = value.translate(_CLASSES), [0.0] * len(self.steps), []
+        for at in range(len(value) - 1, -1, -1):
+            found = [steps.get(kinds[at]) for steps in self.steps]
+            totals = [step[0] + totals[step[1]] if step else -inf for step in found]
+            if max(totals) == -inf:
+                break
+            if (at == 0 or value[at - 1] == "=") and self.least <= totals[0] / (len(value) - at) <= self.most:
+                starts.append(at)
+        return starts
+
 
 def infer_automaton(values: list[str], confidence: float = CONFIDENCE) -> FormatAutomaton:
     """Merges the states of the values' prefix tree whose futures do not differ by more than chance allows.
@@ -145,7 +165,8 @@ def infer_automaton(values: list[str], confidence: float = CONFIDENCE) -> Format
     automaton = FormatAutomaton(steps)
     scores = sorted(map(automaton.likelihood, values))
     if scores:
-        automaton.least, automaton.most = scores[len(scores) // 100], scores[-1 - len(scores) // 100]
+        # Sums in another order differ in their last digits.
+        automaton.least, automaton.most = scores[len(scores) // 100] - 1e-9, scores[-1 - len(scores) // 100] + 1e-9
     return automaton
 
 
@@ -177,19 +198,30 @@ def find_secrets(docs: DataFrame, formats: dict[str, FormatAutomaton]) -> DataFr
     shared = docs.sparkSession.sparkContext.broadcast(list(formats.values()))
     rank = {kind: n for n, kind in enumerate((*KINDS, "format"))}
 
+    def format_start(value: str, free: int) -> int | None:
+        """Where the longest typical string begins that reaches the end of ``value`` and starts at ``free`` or later."""
+        # The last letter and the last digit: a string that begins later lacks one of them.
+        ends = [kind.search(value[::-1]) for kind in (LETTER, DIGIT)]
+        if len(value) < SHORTEST or free >= len(value) or not all(ends):
+            return None
+        latest = min(len(value) - SHORTEST, *(len(value) - 1 - m.start() for m in ends))
+        return min((at for automaton in shared.value for at in automaton.typical_starts(value) if free <= at <= latest), default=None)
+
     def spans(text: str) -> list[dict]:
         found = [(start, rank[kind], end, kind) for start, end, kind, _ in known_spans(text)]
-        covered = sorted((start, end) for start, _, end, _ in found)
-        passed, reach = 0, 0  # spans that start before the candidate's end, and the furthest of their ends
-        for m in CANDIDATE.finditer(text):
-            value = m[0]
-            while passed < len(covered) and covered[passed][0] < m.end():
-                reach = max(reach, covered[passed][1])
-                passed += 1
-            if m.start() < reach or not (LETTER.search(value) and DIGIT.search(value)):
+        taken = bytearray(len(text))
+        for start, _, end, _ in found:
+            taken[start:end] = b"\1" * (end - start)
+        for run in RUN.finditer(text):
+            if not (DIGIT.search(run[0]) and LETTER.search(run[0])):
                 continue
-            if any(automaton.typical(value) for automaton in shared.value):
-                found.append((m.start(), rank["format"], m.end(), "format"))
+            for part in PARTS if "." in run[0] or "=" in run[0] else PARTS[:1]:
+                for m in part.finditer(text, *run.span()):
+                    start = format_start(m[0], taken.rfind(1, *m.span()) + 1 - m.start())
+                    if start is not None:
+                        start += m.start()
+                        found.append((start, rank["format"], m.end(), "format"))
+                        taken[start : m.end()] = b"\1" * (m.end() - start)
         return [{"kind": kind, "start": start, "stop": end} for start, _, end, kind in sorted(found)]
 
     kind_of = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32())]))

@@ -45,6 +45,16 @@ def test_known_and_learned_secrets(spark):
     assert found[902] == found[903] == [] and found[904] == [("access", 0, 20)]
 
 
+def test_secrets_are_scored_with_their_dots_and_without_their_names(spark):
+    random.seed(4)
+    part = lambda: "".join(random.choice("0123456789abcdef") for _ in range(5)) + "7a"
+    secret = lambda: f"{part()}.{part()}"
+    rows = [(i, f"token={secret()}") for i in range(300)] + [(900, f"see {secret()} here"), (901, f"see pwd={secret()} here"), (902, f"see {secret()}."), (903, "see zz=yy=xx1.. here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.stop) for s in r.spans] for r in find_secrets(docs, fit_formats(docs)).filter("doc_id >= 900").collect()}
+    assert found == {900: [("format", 4, 19)], 901: [("format", 8, 23)], 902: [("format", 4, 19)], 903: []}
+
+
 def _mix(spark, weights, share, epochs):
     rows = [(i, "w " * 9 + "w", lang, source) for i, (lang, source) in enumerate([("en", "a")] * 1000 + [("en", "b")] * 100 + [("de", "a")] * 200 + [(None, "c")] * 20)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(4)
