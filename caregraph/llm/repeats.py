@@ -50,13 +50,14 @@ def _mixed(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
 
 
 def _seed_hashes(data: np.ndarray) -> np.ndarray:
-    """A 32-bit hash of the SEED bytes from each position on, computed in blocks that fit the processor's cache."""
+    """A 32-bit hash, at least 1, of the SEED bytes from each position on, computed in blocks that fit the processor's cache."""
     out = np.empty(len(data), np.uint32)
     for start in range(0, len(data), BLOCK):
         n = min(BLOCK, len(data) - start)
         words = _words(np.concatenate([data[start : start + n + SEED], np.zeros(SEED, np.uint8)]))
         out[start : start + n] = _mixed(words[:n], words[8 : n + 8], words[SEED - 8 : n + SEED - 8]) >> np.uint64(32)
-    return out
+    # 0 marks positions outside any string.
+    return np.maximum(out, 1, out=out)
 
 
 def _sliding(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:

@@ -190,3 +190,9 @@ def test_repeated_passages_equal_brute_force(spark, group_bytes):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     found = {r.doc_id: bytes(r.kept) for r in repeated_passages(docs, 50, group_bytes).collect()}
     assert found == _without_repeats(rows, 50)
+
+
+def test_repeats_of_one_byte_are_found_whatever_it_is(spark):
+    # Made-up texts of a single control character.
+    docs = spark.createDataFrame([(1, "\0" * 60), (2, "\0" * 60)], "doc_id long, text string")
+    assert {r.doc_id: len(r.kept) for r in repeated_passages(docs, 50).collect()} == {1: 60, 2: 0}
