@@ -22,7 +22,7 @@ def _towards_least(edges: DataFrame) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """The least node that each node of ``edges`` reaches.
 
-    ``edges`` has two long columns, in either direction, repeats and loops
+    ``edges`` has two columns of one sortable type, in either direction, repeats and loops
     allowed. Returns ``node`` and ``component`` for every node that has an edge
     to another one. Stars grow round by round until nothing moves, which takes
     about as many rounds as the logarithm of the longest path. Only two sums

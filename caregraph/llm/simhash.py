@@ -9,7 +9,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregraph.llm.components import components
@@ -35,8 +35,14 @@ def _fingerprint(text: str, shingle: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big", signed=True)
 
 
+def _digest() -> Column:
+    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``bits``, the 64-bit SimHash of every whole text.
+    """``doc_id``, ``digest`` and ``bits``, the 64-bit SimHash of every whole text.
+
+    The digest, a plain hash of the text, tells rows with one id apart.
 
     A-Z are lower-cased, words end at ASCII white space, and all shingles count
     with their repeats. A text of fewer words is one shingle; one without words
@@ -46,10 +52,10 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             bits = [_fingerprint(text, shingle) for text in part.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(bits, pa.int64())], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(bits, pa.int64())], ["doc_id", "digest", "bits"])
 
-    rows = id_and_text(docs)
-    return rows.mapInArrow(batches, f"doc_id {dict(rows.dtypes)['doc_id']}, bits long")
+    rows = id_and_text(docs, _digest().alias("digest"))
+    return rows.mapInArrow(batches, f"doc_id {dict(rows.dtypes)['doc_id']}, digest long, bits long")
 
 
 def _bit_counts(prints: DataFrame) -> np.ndarray:
@@ -125,8 +131,8 @@ def _signed(mask: int) -> int:
 def near_pairs(prints: DataFrame, distance: int = 3) -> DataFrame:
     """All pairs of distinct fingerprints that differ in at most ``distance`` bits.
 
-    ``prints`` has distinct ``bits`` and a ``first`` id each; returns pairs of
-    ids. Each part of the plan is one equi-join on the part's bits; the whole
+    ``prints`` has distinct ``bits`` and a ``first`` row each, which no other
+    has; returns pairs of these. Each part of the plan is one equi-join on the part's bits; the whole
     fingerprints are compared inside the join.
     """
     rows = prints.count()
@@ -147,6 +153,18 @@ def near_pairs(prints: DataFrame, distance: int = 3) -> DataFrame:
     return found
 
 
+def _with_first(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """The fingerprints of ``docs`` with ``first``: id and digest of the least row in each one's group.
+
+    Links join fingerprints, not ids, so different texts with one id stay apart.
+    """
+    prints = checkpointed(fingerprints(docs, shingle))
+    distinct = checkpointed(prints.filter("doc_id is not null").groupBy("bits").agg(F.min(F.struct("doc_id", "digest")).alias("first")))
+    groups = components(near_pairs(distinct, distance))
+    of = distinct.join(groups, F.col("first") == F.col("node"), "left").select("bits", F.coalesce("component", "first").alias("first"))
+    return prints.join(of, "bits", "left")
+
+
 def near_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """Every document with its fingerprint and its group of near duplicates.
 
@@ -155,14 +173,11 @@ def near_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFra
     (the document's own id if none). Equal fingerprints are joined first, so
     copies make no pairs. A repeated id belongs to every group its rows fall in.
     """
-    prints = checkpointed(fingerprints(docs, shingle))
-    distinct = checkpointed(prints.groupBy("bits").agg(F.min("doc_id").alias("first")).filter("first is not null"))
-    groups = components(near_pairs(distinct, distance))
-    of = distinct.join(groups, F.col("first") == F.col("node"), "left").select("bits", F.coalesce("component", "first").alias("component_id"))
-    return prints.join(of, "bits", "left").select("doc_id", "bits", "component_id")
+    return _with_first(docs, shingle, distance).select("doc_id", "bits", F.col("first.doc_id").alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """``docs`` with one document, that of the smallest id, of each group of near duplicates; rows without an id stay."""
-    others = near_groups(docs, shingle, distance).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(broadcast_if_small(others), "doc_id", "left_anti").select(docs.columns)
+    rows = _with_first(docs, shingle, distance).filter("doc_id <> first.doc_id or digest <> first.digest")
+    others = broadcast_if_small(rows.select(F.col("doc_id").alias("_other"), F.col("digest").alias("_other_digest")))
+    return docs.join(others, (docs["doc_id"] == others["_other"]) & (_digest() == others["_other_digest"]), "left_anti")

@@ -122,6 +122,13 @@ def test_simhash_groups_equal_those_of_all_pairs(spark):
     assert [r.component_id for r in rows] == group.tolist()
 
 
+def test_texts_that_share_an_id_are_judged_one_by_one(spark):
+    text = " ".join(str(n) for n in range(400))
+    rows = [(2, text), (5, text.upper() + " "), (5, "something else altogether"), (7, "alone here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, one_of_each_group(docs).collect())) == [rows[0], rows[2], rows[3]]
+
+
 def test_probe_plans_satisfy_the_pigeonhole_principle():
     both = np.full((64, 64), 250.0) + np.eye(64) * 250
     for distance in range(5):
