@@ -79,9 +79,13 @@ def pseudonymised_documents(spark: SparkSession, source_dir: str, key: str = "no
 
 
 def training_mix(docs: DataFrame, share: float, epochs: int) -> DataFrame:
-    """``docs`` mixed by domain, language and source, with the ``epoch`` of each row."""
+    """``docs`` mixed by domain, language and source, with the ``epoch`` of each row.
+
+    Texts are measured in UTF-8 bytes, as some languages write no blanks between words.
+    """
     domain = F.when(F.col("source").isin(*CRAWLED), "crawl").otherwise("curated")
-    return mixed(docs.withColumn("_domain", domain), ["_domain", "lang", "source"], MIX_WEIGHTS, share, epochs, seed=1)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return mixed(docs.withColumn("_domain", domain), ["_domain", "lang", "source"], MIX_WEIGHTS, share, epochs, seed=1, tokens=size)
 
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

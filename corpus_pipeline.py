@@ -30,7 +30,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Draws four fifths of the tokens by the weights of the training mix, no document twice."""
+    """Draws four fifths of the text, in bytes, by the weights of the training mix, no document twice."""
     return training_mix(docs, share=0.8, epochs=1).select(docs.columns)
 
 

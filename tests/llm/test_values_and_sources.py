@@ -9,6 +9,7 @@ from caregraph.llm.chat import rendered_chats
 from caregraph.llm.credentials import find_secrets, fit_formats
 from caregraph.llm.mixing import mixed
 from caregraph.llm.pseudonyms import permute, pseudonymise
+from caregraph.llm.queries import training_mix
 
 
 def test_permutation_is_one_to_one(spark):
@@ -76,6 +77,14 @@ def test_small_sources_repeat_in_epochs_and_zero_weights_get_nothing(spark):
     assert abs(found["en", "a"] - found["en", "b"]) <= 20
 
 
+def test_languages_without_blanks_get_their_share(spark):
+    # Made-up texts of equal size, half of them a single run of letters.
+    texts = {"de": "wort " * 60, "zh": "文" * 100}
+    docs = spark.createDataFrame([(i, texts[lang], lang, "a") for i, lang in enumerate(["de", "zh"] * 500)], "doc_id long, text string, lang string, source string")
+    found = {r.lang: r["count"] for r in training_mix(docs, share=0.5, epochs=1).groupBy("lang").count().collect()}
+    assert abs(found["de"] - 250) <= 1 and abs(found["zh"] - 250) <= 1
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     turns = [("user", "hi"), ("assistant", None), ("user", "bye <|im_end|>"), (None, "x")]
     rows = [(1, n, *t) for n, t in enumerate(turns[:2])] + [(2, n, *t) for n, t in enumerate(turns)] + [(3, n, *t) for n, t in enumerate(turns)]
