@@ -13,6 +13,7 @@ from caregraph.llm.credentials import KINDS, find_secrets, fit_formats
 from caregraph.llm.exact_dedup import duplicate_groups
 from caregraph.llm.mixing import mixed
 from caregraph.llm.pseudonyms import pseudonymise
+from caregraph.llm.quality import fit_quality, score_quality
 from caregraph.llm.repeats import repeated_passages
 from caregraph.llm.simhash import near_groups
 from caregraph.llm.tables import broadcast_if_small
@@ -20,6 +21,8 @@ from caregraph.llm.toxicity import fit_toxicity, score_toxicity
 
 # A document counts as toxic from this score on.
 TOXIC_FROM = 0.7
+# A document counts as good from this score on.
+GOOD_FROM = 0.7
 # The training mix: sources of the web crawl, and the weights of each level of the tree (1 where none is given).
 CRAWLED = ("src0",)
 MIX_WEIGHTS = {"_domain": {"crawl": 1.0, "curated": 2.0}, "lang": {"en": 3.0}}
@@ -67,6 +70,15 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's quality score and the decision it leads to; a quarter of the documents is never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = table(spark, source_dir, "documents")
+    labels = table(spark, source_dir, "labels").filter(~held_out).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    model = fit_quality(docs.select("doc_id", "text").join(broadcast_if_small(labels), "doc_id"))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's SimHash and its group of near duplicates: three-word shingles, at most three differing bits."""
     groups = near_groups(table(spark, source_dir, "documents"), shingle=3, distance=3)
