@@ -18,7 +18,7 @@ from caregraph.llm.tables import each_text, id_and_text
 # Words and runs of signs, as written: capitals and signs tell much about quality.
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 # N-grams fall into so many buckets by their checksum.
-BUCKETS = 1 << 20
+BUCKETS = 1 << 18
 # Stands for a token that repeats one of the last two, so that repetition of any word looks alike.
 REPEAT = zlib.crc32(b"\0repeat")
 # Tokens whose checksums a worker remembers at a time (about 150 bytes each).
@@ -45,7 +45,7 @@ class Ngrams:
         mixed = lambda a, b: (a * np.uint64(0x9E3779B1) + b) & np.uint64(0xFFFFFFFF)
         two = mixed(one[:-1], one[1:])
         three = mixed(two[:-1], one[2:])
-        return np.flatnonzero(np.bincount((np.concatenate([one, two, three]) % np.uint64(BUCKETS)).astype(np.int64), minlength=1)).astype(np.int32)
+        return np.unique((np.concatenate([one, two, three]) % np.uint64(BUCKETS)).astype(np.int32))
 
 
 @dataclass
@@ -127,7 +127,7 @@ def fit_quality(labelled: DataFrame, entries: int = 8_000_000) -> QualityModel:
     hashed = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
     rows = labelled.filter("quality in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), (F.col("quality") == 1).alias("good"))
     learned, apart = rows.filter(hashed % 4 > 0), rows.filter(hashed % 4 == 0)
-    counts = _counts(learned).toPandas().set_index("bucket")
+    counts = _counts(learned).toArrow().to_pandas().set_index("bucket")
     if counts.empty or not counts.loc[-1].all():
         return QualityModel(np.zeros(BUCKETS, np.float32))
     seen = np.ones((2, BUCKETS))
