@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -13,39 +11,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregraph.llm.scores import fit_logistic
-from caregraph.llm.tables import each_text, id_and_text
+from caregraph.llm.tables import id_and_text
+from caregraph.llm.tokens import joined, tokens_of
 
-# Words and runs of signs, as written: capitals and signs tell much about quality.
-TOKEN = re.compile(r"\w+|[^\w\s]+")
 # N-grams fall into so many buckets by their checksum.
 BUCKETS = 1 << 18
 # Stands for a token that repeats one of the last two, so that repetition of any word looks alike.
-REPEAT = zlib.crc32(b"\0repeat")
-# Tokens whose checksums a worker remembers at a time (about 150 bytes each).
-REMEMBERED = 50_000
+REPEAT = np.uint64(1)
 
 
-class Ngrams:
-    """The buckets of a text's distinct tokens and pairs and triples of tokens."""
+def ngrams(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The distinct tokens and pairs and triples of tokens of each text, as written: capitals and signs tell much about quality.
 
-    def __init__(self) -> None:
-        self.known: dict[str, int] = {}
-
-    def __call__(self, text: str) -> np.ndarray:
-        tokens = TOKEN.findall(text)
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        for token in set(tokens) - self.known.keys():
-            self.known[token] = zlib.crc32(token.encode("utf-8", "surrogatepass"))
-        one = np.fromiter(map(self.known.__getitem__, tokens), np.uint64, len(tokens))
+    A slice of the texts at a time: their number, and for each n-gram its text (rising) and bucket.
+    """
+    for tokens in tokens_of(column):
+        one, inside, within = tokens.hashes.copy(), tokens.after(1), tokens.after(2)
         again = np.zeros(len(one), bool)
-        for back in (1, 2):
-            again[back:] |= one[back:] == one[:-back]
+        again[1:] |= (tokens.hashes[1:] == tokens.hashes[:-1]) & inside[1:]
+        again[2:] |= (tokens.hashes[2:] == tokens.hashes[:-2]) & within[2:]
         one[again] = REPEAT
-        mixed = lambda a, b: (a * np.uint64(0x9E3779B1) + b) & np.uint64(0xFFFFFFFF)
-        two = mixed(one[:-1], one[1:])
-        three = mixed(two[:-1], one[2:])
-        return np.unique((np.concatenate([one, two, three]) % np.uint64(BUCKETS)).astype(np.int32))
+        two = joined(one[:-1], one[1:])
+        three = joined(two[:-1], one[2:])
+        found = np.concatenate([one, two[inside[1:]], three[within[2:]]]) % np.uint64(BUCKETS)
+        text = np.concatenate([tokens.text, tokens.text[1:][inside[1:]], tokens.text[2:][within[2:]]])
+        keys = np.unique(text * BUCKETS + found.astype(np.int64))
+        yield tokens.n, keys // BUCKETS, keys % BUCKETS
 
 
 @dataclass
@@ -55,23 +46,27 @@ class QualityModel:
     weight: np.ndarray
     scale: np.ndarray = field(default_factory=lambda: np.zeros(2))
 
-    def margin(self, buckets: np.ndarray) -> float:
-        """The sum of a text's weights over the length of its indicator vector."""
-        return float(self.weight[buckets].sum() / np.sqrt(max(len(buckets), 1)))
+    def margins(self, column: pa.Array) -> np.ndarray:
+        """For each text the sum of its weights over the length of its indicator vector."""
+        slices = [(np.bincount(text, self.weight[buckets], n), np.bincount(text, minlength=n)) for n, text, buckets in ngrams(column)]
+        return np.concatenate([np.zeros(0), *(total / np.sqrt(np.maximum(size, 1)) for total, size in slices)])
 
 
 def _counts(rows: DataFrame) -> DataFrame:
     """Per bucket the good and the bad texts that have it; bucket -1 counts texts, bucket -2 all entries."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ngrams, seen = Ngrams(), np.zeros((2, BUCKETS), np.int32)
-        texts, entries = np.zeros(2, np.int64), np.zeros(2, np.int64)
+        seen, texts, entries = np.zeros((2, BUCKETS), np.int64), np.zeros(2, np.int64), np.zeros(2, np.int64)
         for part in parts:
-            for text, good in zip(each_text(part.column(0)), part.column(1).to_pylist()):
-                buckets = ngrams(text)
-                seen[int(good), buckets] += 1
-                texts[int(good)] += 1
-                entries[int(good)] += len(buckets)
+            good, first = part.column(1).to_numpy(zero_copy_only=False), 0
+            for n, text, buckets in ngrams(part.column(0)):
+                kind = good[first : first + n]
+                for k in (0, 1):
+                    some = buckets[kind[text] == k]
+                    seen[k] += np.bincount(some, minlength=BUCKETS)
+                    entries[k] += len(some)
+                first += n
+            texts += np.bincount(good.astype(int), minlength=2)
         there = np.flatnonzero(seen.any(0))
         columns = [np.concatenate([[-1, -2], there]), *(np.concatenate([[texts[k], entries[k]], seen[k, there]]) for k in (1, 0))]
         yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["bucket", "good", "bad"])
@@ -81,9 +76,8 @@ def _counts(rows: DataFrame) -> DataFrame:
 
 def _indicators(rows: DataFrame) -> DataFrame:
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ngrams = Ngrams()
         for part in parts:
-            found = [ngrams(text) for text in each_text(part.column(0))]
+            found = [some for n, text, buckets in ngrams(part.column(0)) for some in np.split(buckets.astype(np.int32), np.searchsorted(text, np.arange(1, n)))]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), part.column(1)], ["buckets", "good"])
 
     return rows.mapInArrow(batches, "buckets array<int>, good boolean")
@@ -151,10 +145,8 @@ def text_margins(texts: DataFrame, model: QualityModel) -> DataFrame:
     keep = [c for c in texts.columns if c != "text"]
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ngrams, model = Ngrams(), shared.value
         for part in parts:
-            margins = [model.margin(ngrams(text)) for text in each_text(part.column("text"))]
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), pa.array(margins, pa.float64())], [*keep, "_margin"])
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), pa.array(shared.value.margins(part.column("text")))], [*keep, "_margin"])
 
     kinds = dict(texts.dtypes)
     return texts.mapInArrow(batches, ", ".join(f"`{c}` {kinds[c]}" for c in keep) + ", _margin double")
