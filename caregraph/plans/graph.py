@@ -14,6 +14,7 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caregraph.operators.upsert import Write, match_endpoints, resolve, resolve_codes, union_all
 from caregraph.plans.catalog import table_spec
@@ -90,7 +91,42 @@ class LazyGraph:
             self._tables[name] = self._build(name)
         return self._tables[name]
 
-    def _build(self, name: str) -> DataFrame:
+    def from_known(self, name: str) -> DataFrame:
+        """An edge table whose sources are not looked up, for a join with nodes that are known to exist."""
+        if name not in self.writes or name in self._tables:
+            return self[name]
+        return self._build(name, known_source=True)
+
+    def linked(self, label: str, edges: Mapping[str, str]) -> DataFrame:
+        """``Id`` of each node of ``label`` with the set of other ends of each edge table, from one pass over the source rows.
+
+        ``edges`` names the column for each edge table. All of them must come
+        from rows of the load that writes ``label``. Other ends that do not
+        exist are left out.
+        """
+        ends = {out: self.writes[name][0].meta["ends"] for out, name in edges.items()}
+        rows = next(iter(ends.values()))["frame"]
+        found = {}
+        for out, name in edges.items():
+            spec = table_spec(name)
+            here, there = ("src", "dst") if spec.src[0] == label else ("dst", "src")
+            if len(self.writes[name]) > 1 or ends[out]["frame"] is not rows or list(ends[out][here].values()) != ["Id"]:
+                raise ValueError(f"{name} is not written from the rows of {label}")
+            (other, (key, *more)), (column,) = getattr(spec, there), ends[out][there].values()
+            if more:
+                raise ValueError(f"{other} has more than one key column")
+            if self.writes[name][0].meta["implied"][there]:
+                found[out] = F.col(column)
+            elif other in self.writes:
+                nodes = self[other].select(F.col(key).alias(f"_{out}"))
+                rows_ = rows.join(nodes, rows[column] == nodes[f"_{out}"], "left")
+                ends = {o: {**e, "frame": rows_} for o, e in ends.items()}
+                rows, found[out] = rows_, F.col(f"_{out}")
+            else:
+                found[out] = F.lit(None).cast(dict(rows.dtypes)[column])
+        return rows.filter("Id is not null").groupBy("Id").agg(*[F.collect_set(c).alias(out) for out, c in found.items()])
+
+    def _build(self, name: str, known_source: bool = False) -> DataFrame:
         spec = table_spec(name)
         if name not in self.writes:
             return empty_table(next(iter(self.sources.raw.values())).sparkSession, name)
@@ -100,6 +136,7 @@ class LazyGraph:
         src_label, src_key = spec.src
         dst_label, dst_key = spec.dst
         src_ok, dst_ok = implied_ends(self.writes[name])
+        src_ok = src_ok or known_source
         src_nodes = None if src_ok else self._nodes(src_label, resolved, src_key, "src_")
         dst_nodes = None if dst_ok else self._nodes(dst_label, resolved, dst_key, "dst_")
         return match_endpoints(resolved, src_nodes, src_key, dst_nodes, dst_key)

@@ -100,10 +100,12 @@ class Writer:
         pairs += [("dst_" + k, s) for k, s in _mapping(dst_cols).items()]
         pairs += list(_mapping(props).items())
         implied = {"src": self._implied(src, df, src_cols), "dst": self._implied(dst, df, dst_cols)}
-        self.edge_rows(src, type_, dst, df.selectExpr(*_pick(pairs)), implied)
+        ends = {"frame": df, "src": _mapping(src_cols), "dst": _mapping(dst_cols)}
+        self.edge_rows(src, type_, dst, df.selectExpr(*_pick(pairs)), implied, ends)
 
-    def edge_rows(self, src: str, type_: str, dst: str, rows: DataFrame, implied: dict | None = None) -> None:
-        meta = {"implied": implied or {"src": False, "dst": False}}
+    def edge_rows(self, src: str, type_: str, dst: str, rows: DataFrame, implied: dict | None = None, ends: dict | None = None) -> None:
+        """``ends``: the source rows of the edges, with the columns that name either end."""
+        meta = {"implied": implied or {"src": False, "dst": False}, "ends": ends}
         self.writes.append(Write(edge_name(src, type_, dst), rows, self._next(), meta=meta))
 
 

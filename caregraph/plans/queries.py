@@ -30,6 +30,31 @@ def patient_encounter_edges(g, patients: DataFrame | None = None) -> DataFrame:
     return had
 
 
+ENCOUNTER_LINKS = {
+    "patient_id": HAD,
+    "encounter_class": "Encounter-HAS_ENCOUNTER_CLASS-EncounterClass",
+    "encounter_code": "Encounter-HAS_ENCOUNTER_CODE-SNOMEDCT",
+    "diagnosis_code": "Encounter-HAS_DIAGNOSIS_CODE-SNOMEDCT",
+    "provider_id": "Provider-WAS_PROVIDER_FOR_ENCOUNTER-Encounter",
+    "organization_id": "Organization-WAS_ORGANIZATION_FOR_ENCOUNTER-Encounter",
+    "payer_id": "Encounter-BILLED_TO-Payer",
+}
+
+
+def linked_encounters(g, links: dict[str, str], patients: DataFrame | None = None) -> DataFrame:
+    """``encounter_id`` of every patient's encounters with the other end of each of ``links``, all resolved together.
+
+    Several ends of one kind give several rows, none gives null; only the
+    patient is required.
+    """
+    found = g.linked("Encounter", links).withColumnRenamed("Id", "encounter_id")
+    for out in links:
+        found = found.withColumn(out, F.explode(out) if out == "patient_id" else F.explode_outer(out))
+        if out == "patient_id" and patients is not None:
+            found = restrict_to_keys(found, given_patients(patients), ["patient_id"])
+    return found
+
+
 def _place_branch(ids: DataFrame, id_col: str, g, hops) -> DataFrame:
     out = ids
     for edge, on, take in hops:
@@ -46,12 +71,10 @@ def encounter_context(g, patients: DataFrame | None = None) -> DataFrame:
     built once per patient, provider and payer, then joined to encounters, so
     each place hop runs over the small side.
     """
-    had = patient_encounter_edges(g, patients)
-    enc = optional_expand(had, g["Encounter-HAS_ENCOUNTER_CLASS-EncounterClass"], {"encounter_id": "src_Id"}, {"dst_NAME": "encounter_class"})
-    enc = optional_expand(enc, g["Encounter-HAS_ENCOUNTER_CODE-SNOMEDCT"], {"encounter_id": "src_Id"}, {"dst_CODE": "encounter_code"})
-    enc = optional_expand(enc, g["Encounter-HAS_DIAGNOSIS_CODE-SNOMEDCT"], {"encounter_id": "src_Id"}, {"dst_CODE": "diagnosis_code"})
-
-    patient_ids = had.select(F.col("patient_id").alias("pid")).distinct()
+    enc = linked_encounters(g, ENCOUNTER_LINKS, patients)
+    patient_ids = g["Patient"].select(F.col("Id").alias("pid"))
+    if patients is not None:
+        patient_ids = restrict_to_keys(patient_ids, given_patients(patients).withColumnRenamed("patient_id", "pid"), ["pid"])
     patient = _place_branch(
         patient_ids,
         "pid",
@@ -72,10 +95,7 @@ def encounter_context(g, patients: DataFrame | None = None) -> DataFrame:
         ],
     )
 
-    provider_edges = g["Provider-WAS_PROVIDER_FOR_ENCOUNTER-Encounter"].select(
-        F.col("src_Id").alias("provider_id"), F.col("dst_Id").alias("pe_encounter")
-    )
-    provider_ids = provider_edges.select(F.col("provider_id").alias("vid")).distinct()
+    provider_ids = g["Provider"].select(F.col("Id").alias("vid"))
     provider = _place_branch(
         provider_ids,
         "vid",
@@ -94,16 +114,7 @@ def encounter_context(g, patients: DataFrame | None = None) -> DataFrame:
             ("Provider-BELONGS_TO-Organization", {"vid": "src_Id"}, {"dst_Id": "provider_organization"}),
         ],
     )
-    provider = provider_edges.join(provider, provider_edges["provider_id"] == provider["vid"]).drop("vid")
-
-    organization = g["Organization-WAS_ORGANIZATION_FOR_ENCOUNTER-Encounter"].select(
-        F.col("src_Id").alias("organization_id"), F.col("dst_Id").alias("oe_encounter")
-    )
-
-    payer_edges = g["Encounter-BILLED_TO-Payer"].select(
-        F.col("src_Id").alias("be_encounter"), F.col("dst_Id").alias("payer_id")
-    )
-    payer_ids = payer_edges.select(F.col("payer_id").alias("yid")).distinct()
+    payer_ids = g["Payer"].select(F.col("Id").alias("yid"))
     payer = _place_branch(
         payer_ids,
         "yid",
@@ -121,12 +132,9 @@ def encounter_context(g, patients: DataFrame | None = None) -> DataFrame:
             ("Payer-IS_HEADQUARTERED_IN_STATE-State", {"yid": "src_Id"}, {"dst_NAME": "headquarters_state"}),
         ],
     )
-    payer = payer_edges.join(payer, payer_edges["payer_id"] == payer["yid"]).drop("yid")
-
     out = enc.join(patient, enc["patient_id"] == patient["pid"], "inner").drop("pid")
-    out = out.join(provider, out["encounter_id"] == provider["pe_encounter"], "left").drop("pe_encounter")
-    out = out.join(organization, out["encounter_id"] == organization["oe_encounter"], "left").drop("oe_encounter")
-    out = out.join(payer, out["encounter_id"] == payer["be_encounter"], "left").drop("be_encounter")
+    out = out.join(provider, out["provider_id"] == provider["vid"], "left").drop("vid")
+    out = out.join(payer, out["payer_id"] == payer["yid"], "left").drop("yid")
     return out.select(*ENCOUNTER_CONTEXT_COLUMNS)
 
 
@@ -204,7 +212,7 @@ def patient_encounter_lists(patients: DataFrame, encounters: DataFrame) -> DataF
 def _codes_per_encounter(g, edge: str, code_col: str, out: str) -> DataFrame:
     if edge not in g:
         return None
-    return g[edge].groupBy(F.col("src_Id").alias("encounter_id")).agg(F.sort_array(F.collect_set(code_col)).alias(out))
+    return g.from_known(edge).groupBy(F.col("src_Id").alias("encounter_id")).agg(F.sort_array(F.collect_set(code_col)).alias(out))
 
 
 def encounter_summary(g, patients: DataFrame | None = None) -> DataFrame:
@@ -212,16 +220,12 @@ def encounter_summary(g, patients: DataFrame | None = None) -> DataFrame:
 
     Every list is gathered per encounter before joining, so nothing multiplies.
     """
-    had = patient_encounter_edges(g, patients)
+    links = {out: ENCOUNTER_LINKS[out] for out in ("patient_id", "encounter_class", "provider_id", "organization_id")}
     enc = g["Encounter"].select(F.col("Id").alias("encounter_id"), F.col("START").alias("start"))
-    out = had.join(enc, "encounter_id")
-    out = optional_expand(out, g["Encounter-HAS_ENCOUNTER_CLASS-EncounterClass"], {"encounter_id": "src_Id"}, {"dst_NAME": "encounter_class"})
-    out = out.join(_named(g, "Provider-WAS_PROVIDER_FOR_ENCOUNTER-Encounter", "Provider", "encounter_id", "provider"), "encounter_id", "left")
-    out = out.join(
-        _named(g, "Organization-WAS_ORGANIZATION_FOR_ENCOUNTER-Encounter", "Organization", "encounter_id", "organization"),
-        "encounter_id",
-        "left",
-    )
+    out = linked_encounters(g, links, patients).join(enc, "encounter_id")
+    for label, name in (("Provider", "provider"), ("Organization", "organization")):
+        names = g[label].select(F.col("Id").alias(f"{name}_id"), F.col("NAME").alias(name))
+        out = out.join(names, f"{name}_id", "left")
     lists = [
         ("Encounter-RECORDED_OBSERVATION-LOINC", "dst_CODE", "observation_codes", "array<string>"),
         ("Encounter-PRESCRIBED_MEDICINE-Medication", "dst_CODE", "medication_codes", "array<bigint>"),
@@ -241,7 +245,7 @@ def encounter_summary(g, patients: DataFrame | None = None) -> DataFrame:
 
 
 def claim_diagnosis_edges(g) -> DataFrame:
-    return g["Claim-HAS_DIAGNOSIS_CODE-SNOMEDCT"].select(F.col("src_Id").alias("claim_id"), F.col("dst_CODE").alias("CODE"))
+    return g.from_known("Claim-HAS_DIAGNOSIS_CODE-SNOMEDCT").select(F.col("src_Id").alias("claim_id"), F.col("dst_CODE").alias("CODE"))
 
 
 def claim_provider_roles(g) -> DataFrame:
@@ -258,7 +262,7 @@ def patient_claims(g, patients: DataFrame | None = None) -> DataFrame:
     """Each patient's claims, reached through its encounters, with status, balances and
     per-claim lists of diagnoses, payers and providers, and a transaction count."""
     had = patient_encounter_edges(g, patients)
-    paths = expand(had, g["Encounter-HAS_CLAIM-Claim"], {"encounter_id": "src_Id"}, {"dst_Id": "claim_id"})
+    paths = expand(had, g.from_known("Encounter-HAS_CLAIM-Claim"), {"encounter_id": "src_Id"}, {"dst_Id": "claim_id"})
     claim_cols = ["SERVICEDATE", "STATUS1", "STATUS2", "STATUSP", "OUTSTANDING1", "OUTSTANDING2", "OUTSTANDINGP"]
     claims = g["Claim"].select(F.col("Id").alias("claim_id"), *claim_cols)
     out = paths.join(claims, "claim_id")
@@ -272,7 +276,7 @@ def patient_claims(g, patients: DataFrame | None = None) -> DataFrame:
     out = out.join(diag, "claim_id", "left").join(payers, "claim_id", "left").join(providers, "claim_id", "left")
     tx_edge = "Claim-HAS_TRANSACTION-ClaimTransaction"
     if tx_edge in g:
-        tx = g[tx_edge].groupBy(F.col("src_Id").alias("claim_id")).agg(F.count(F.lit(1)).alias("transactions"))
+        tx = g.from_known(tx_edge).groupBy(F.col("src_Id").alias("claim_id")).agg(F.count(F.lit(1)).alias("transactions"))
         out = out.join(tx, "claim_id", "left")
     else:
         out = out.withColumn("transactions", F.lit(None).cast("bigint"))
@@ -296,11 +300,11 @@ def scope_to_patient(g, patients: DataFrame | None = None) -> DataFrame:
         nodes.select("patient_id", F.lit("PATIENT").alias("record_kind"), F.col("patient_id").alias("record_id")),
         had.select("patient_id", F.lit("ENCOUNTER").alias("record_kind"), F.col("encounter_id").alias("record_id")),
     ]
-    claims = expand(had, g["Encounter-HAS_CLAIM-Claim"], {"encounter_id": "src_Id"}, {"dst_Id": "claim_id"})
+    claims = expand(had, g.from_known("Encounter-HAS_CLAIM-Claim"), {"encounter_id": "src_Id"}, {"dst_Id": "claim_id"})
     parts.append(claims.select("patient_id", F.lit("CLAIM").alias("record_kind"), F.col("claim_id").alias("record_id")))
     tx_edge = "Claim-HAS_TRANSACTION-ClaimTransaction"
     if tx_edge in g:
-        tx = expand(claims, g[tx_edge], {"claim_id": "src_Id"}, {"dst_Id": "tx_id"})
+        tx = expand(claims, g.from_known(tx_edge), {"claim_id": "src_Id"}, {"dst_Id": "tx_id"})
         parts.append(tx.select("patient_id", F.lit("CLAIM_TRANSACTION").alias("record_kind"), F.col("tx_id").alias("record_id")))
     out = parts[0]
     for p in parts[1:]:

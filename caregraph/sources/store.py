@@ -19,8 +19,9 @@ from __future__ import annotations
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -180,6 +181,20 @@ class StoredGraph:
     def tables(self) -> list[str]:
         return sorted(self.paths)
 
+    def from_known(self, name: str) -> DataFrame:
+        """An edge table, as stored: all its ends exist."""
+        return self[name]
+
+    def linked(self, label: str, edges: Mapping[str, str]) -> DataFrame:
+        """``Id`` of each node of ``label`` with the set of other ends of each edge table, gathered in one aggregation."""
+        parts = []
+        for out, name in edges.items():
+            here, there = ("src_", "dst_") if name.startswith(f"{label}-") else ("dst_", "src_")
+            (other,) = [c for c in self[name].columns if c.startswith(there)]
+            parts.append(self[name].select(F.col(f"{here}Id").alias("Id"), F.col(other).alias(out)))
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        return rows.groupBy("Id").agg(*[F.collect_set(out).alias(out) for out in edges])
+
 
 class Version:
     """Tables being written for one load; invisible until committed."""

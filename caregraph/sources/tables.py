@@ -60,13 +60,37 @@ def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     return df.select(*columns)
 
 
-def _csv(spark: SparkSession):
-    """A CSV reader with a header row that keeps leading and trailing blanks, which are data here."""
-    return (
-        spark.read.option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
+# What an empty text is read as before it becomes empty again: the reader would take it for null, like a missing value.
+_EMPTY = "\ue000empty\ue000"
+# Blanks, quotes and line breaks inside values are data.
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
+    """Reads a CSV with a header, every column as text and just as it was written.
+
+    An empty field is null, a quoted empty one is an empty text. Values may
+    hold line breaks, so a file is read by one task: deliver large exports as
+    several files in one folder.
+    """
+    rows = spark.read.options(**_CSV, multiLine=True, emptyValue=_EMPTY).csv(path)
+    return rows.select(*[F.when(rows[c] == _EMPTY, "").otherwise(rows[c]).alias(c) for c in rows.columns])
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, table: str = "csv") -> DataFrame:
+    """Reads a CSV with a header; columns are matched by name and cast to the types of ``schema``."""
+    return conform(read_csv_strings(spark, path), schema, table)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Writes ``df`` as CSV files that ``read_csv_typed`` reads back without loss.
+
+    Null stays apart from empty text, and instants carry their microseconds and offset.
+    """
+    instant = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    kinds = dict(df.dtypes)
+    texts = [(F.date_format(c, instant) if kinds[c] == "timestamp" else F.col(c).cast("string")).alias(c) for c in df.columns]
+    df.select(*texts).write.options(**_CSV, emptyValue='""').csv(path)
 
 
 def source_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
@@ -98,7 +122,7 @@ def read_source(spark: SparkSession, source_dir: str, table: str, fmt: str | Non
     for name, kind in places:
         path = source_path(source_dir, name, kind)
         try:
-            raw = _csv(spark).csv(path) if kind == "csv" else spark.read.format(kind).load(path)
+            raw = read_csv_strings(spark, path) if kind == "csv" else spark.read.format(kind).load(path)
         except AnalysisException as error:
             if not _missing(error) or (name, kind) == places[-1]:
                 raise
@@ -120,15 +144,3 @@ def read_present_sources(spark: SparkSession, source_dir: str, tables) -> dict[s
             if not _missing(error):
                 raise
     return found
-
-
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | None = None, table: str = "csv") -> DataFrame:
-    """Reads a CSV with a header; with a schema, columns are matched by name and cast."""
-    if schema is None:
-        return _csv(spark).option("inferSchema", True).csv(path)
-    return conform(_csv(spark).csv(path), schema, table)
-
-
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Reads a CSV with a header, keeping every column as a string."""
-    return _csv(spark).csv(path)
