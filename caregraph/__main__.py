@@ -4,6 +4,8 @@
 
 or, on one machine, ``python -m caregraph <job> <source_dir> <output_dir> [--local N]``.
 ``update_graph`` loads into a lasting graph: ``--store`` names its folder, ``--loads`` the sources to load (default: all present).
+Questions to the graph take that folder in place of ``source_dir`` and answer from what is stored.
+Stream jobs take ``--store`` too, and go on where the last call with it stopped.
 Jobs that persist a graph need ``spark.checkpoint.dir`` set to a shared folder on a cluster.
 """
 
@@ -19,13 +21,13 @@ from caregraph.session import SESSION_SETTINGS, local_session
 
 
 def runnable_jobs() -> dict:
-    """Every job taking (spark, source_dir)."""
+    """Every job taking (spark, source_dir), and perhaps a store."""
     found = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if fn.__module__ != jobs.__name__ or name.startswith("_"):
             continue
         params = list(inspect.signature(fn).parameters)
-        if params == ["spark", "source_dir"]:
+        if params in (["spark", "source_dir"], ["spark", "source_dir", "store_path"]):
             found[name] = fn
     return found
 
@@ -34,14 +36,15 @@ def main(argv=None) -> None:
     available = runnable_jobs()
     parser = argparse.ArgumentParser(prog="caregraph", description="Run one caregraph job and write its result.")
     parser.add_argument("job", choices=sorted([*available, "update_graph"]))
-    parser.add_argument("source_dir", help="folder holding one <table>.parquet or <table>.csv per source")
+    parser.add_argument("source_dir", help="folder holding one <table>.parquet or <table>.csv per source, or a stored graph")
     parser.add_argument("output_dir", help="where the result is written as Parquet")
     parser.add_argument("--local", type=int, metavar="CORES", help="run in a local session with this many cores")
-    parser.add_argument("--store", help="folder of the lasting graph that update_graph loads into")
+    parser.add_argument("--store", help="folder of the lasting graph that update_graph or a stream job loads into")
     parser.add_argument("--loads", nargs="+", metavar="SOURCE", help="sources that update_graph loads")
     args = parser.parse_args(argv)
-    if (args.job == "update_graph") != bool(args.store):
-        parser.error("update_graph needs --store, and no other job takes it")
+    takes_store = args.job == "update_graph" or "store_path" in inspect.signature(available[args.job]).parameters
+    if args.store and not takes_store or args.job == "update_graph" and not args.store:
+        parser.error("update_graph needs --store; besides it, only stream jobs take one")
     if args.local:
         spark = local_session(cores=args.local, shuffle_partitions=args.local)
     else:
@@ -52,7 +55,7 @@ def main(argv=None) -> None:
     if args.job == "update_graph":
         result = jobs.update_graph(spark, args.source_dir, args.store, args.loads)
     else:
-        result = available[args.job](spark, args.source_dir)
+        result = available[args.job](spark, args.source_dir, *([args.store] if args.store else []))
     result.write.parquet(args.output_dir)
     spark.stop()
 

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregraph.plans import chat as C
+from caregraph.plans import facts as X
 from caregraph.plans import history as H
 from caregraph.plans import insights as I
+from caregraph.plans import neighbours as N
 from caregraph.plans import quality as QA
 from caregraph.plans import queries as Q
 from caregraph.plans.graph import Sources, add_facts, build_graph, lazy_graph
@@ -48,6 +50,12 @@ def new_store(spark: SparkSession, name: str = "graph", buckets: int = 1) -> Gra
     return GraphStore(spark, f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}", buckets)
 
 
+def graph_at(spark: SparkSession, place: str, loads: list[str]):
+    """The graph to ask: the stored one if ``place`` is its folder, else the one that ``loads`` make of the sources there."""
+    stored = GraphStore(spark, place)
+    return stored.graph() if stored.exists else lazy_graph(spark, place, loads)
+
+
 # Stores fed by streams are split into buckets, so a micro-batch rewrites only the buckets it touches.
 STREAM_BUCKETS = 8
 
@@ -154,14 +162,14 @@ def load_payer_transitions(spark, source_dir):
 
 
 def payer_customer_edges(spark, source_dir):
-    g = lazy_graph(spark, source_dir, ["patients", "payers", "payer_transitions"])
+    g = graph_at(spark, source_dir, ["patients", "payers", "payer_transitions"])
     return g["Payer-HAS_CUSTOMER-Patient"].select(
         F.col("src_Id").alias("payer_id"), F.col("dst_Id").alias("patient_id"), *_MEMBERSHIP
     )
 
 
 def medication_coverage_edges(spark, source_dir):
-    g = lazy_graph(spark, source_dir, ["payers", "medications"])
+    g = graph_at(spark, source_dir, ["payers", "medications"])
     key = ["MEDICATION_STARTED_ON", "MEDICATION_STOPPED_ON", "PAYER", "ENCOUNTER", "CODE"]
     return g["Medication-COVERED_BY_PAYER-Payer"].select(
         *[F.col("src_" + k).alias(k) for k in key], "MEDICATION_PAYER_COVERAGE_AMOUNT"
@@ -204,11 +212,32 @@ CONTEXT_LOADS = ["patients", "organizations", "providers", "payers", "encounters
 
 
 def encounter_context(spark, source_dir):
-    return Q.encounter_context(lazy_graph(spark, source_dir, CONTEXT_LOADS))
+    return Q.encounter_context(graph_at(spark, source_dir, CONTEXT_LOADS))
+
+
+def stored_graph(spark, place: str, leave_out=()):
+    """The stored graph at ``place``, or one built of all its sources but ``leave_out`` into a fresh store."""
+    store = GraphStore(spark, place)
+    if not store.exists:
+        raw = read_present_sources(spark, place, [load.source for load in LOADS if load.source not in leave_out])
+        store = new_store(spark)
+        build_graph(store, Sources(raw), run="full")
+    return store.graph()
+
+
+def encounter_paths(spark, source_dir):
+    """Every encounter with all its edges as paths, ready to be drawn."""
+    g = stored_graph(spark, source_dir, leave_out=("payer_transitions", "claims_transactions"))
+    return N.paths_around(g, "Encounter").withColumnRenamed("Id", "encounter_id")
+
+
+def linked_records(spark, source_dir):
+    """Every patient with the number of records of each kind that its encounters lead to."""
+    return N.linked_records(stored_graph(spark, source_dir))
 
 
 def latest_encounters(spark, source_dir):
-    return Q.latest_encounters(lazy_graph(spark, source_dir, ["patients", "organizations", "providers", "encounters"]))
+    return Q.latest_encounters(graph_at(spark, source_dir, ["patients", "organizations", "providers", "encounters"]))
 
 
 def encounter_digest(spark, source_dir):
@@ -216,7 +245,7 @@ def encounter_digest(spark, source_dir):
 
 
 def patient_encounters(spark, source_dir):
-    return Q.patient_encounters(lazy_graph(spark, source_dir, ["patients", "encounters"]))
+    return Q.patient_encounters(graph_at(spark, source_dir, ["patients", "encounters"]))
 
 
 def patient_encounter_lists(spark, source_dir):
@@ -226,46 +255,46 @@ def patient_encounter_lists(spark, source_dir):
 
 def encounter_summary(spark, source_dir):
     loads = ["patients", "organizations", "providers", "encounters", "claims", "observations", "medications", "allergies"]
-    return Q.encounter_summary(lazy_graph(spark, source_dir, loads))
+    return Q.encounter_summary(graph_at(spark, source_dir, loads))
 
 
 def patient_claims(spark, source_dir):
     loads = ["patients", "providers", "payers", "encounters", "claims", "claims_transactions"]
-    return Q.patient_claims(lazy_graph(spark, source_dir, loads))
+    return Q.patient_claims(graph_at(spark, source_dir, loads))
 
 
 def scope_to_patient(spark, source_dir):
     loads = ["patients", "encounters", "claims", "claims_transactions"]
-    return Q.scope_to_patient(lazy_graph(spark, source_dir, loads))
+    return Q.scope_to_patient(graph_at(spark, source_dir, loads))
 
 
 def claim_diagnosis_edges(spark, source_dir):
-    return Q.claim_diagnosis_edges(lazy_graph(spark, source_dir, ["claims"]))
+    return Q.claim_diagnosis_edges(graph_at(spark, source_dir, ["claims"]))
 
 
 def claim_provider_roles(spark, source_dir):
-    return Q.claim_provider_roles(lazy_graph(spark, source_dir, ["providers", "claims"]))
+    return Q.claim_provider_roles(graph_at(spark, source_dir, ["providers", "claims"]))
 
 
 def claim_payer_roles(spark, source_dir):
-    return Q.claim_payer_roles(lazy_graph(spark, source_dir, ["payers", "claims"]))
+    return Q.claim_payer_roles(graph_at(spark, source_dir, ["payers", "claims"]))
 
 
 def dimension_nodes(spark, source_dir):
-    return Q.dimension_nodes(lazy_graph(spark, source_dir, ["patients", "providers", "encounters"]))
+    return Q.dimension_nodes(graph_at(spark, source_dir, ["patients", "providers", "encounters"]))
 
 
 def geography_hierarchy(spark, source_dir):
-    return Q.geography_hierarchy(lazy_graph(spark, source_dir, ["patients", "organizations", "providers", "payers"]))
+    return Q.geography_hierarchy(graph_at(spark, source_dir, ["patients", "organizations", "providers", "payers"]))
 
 
 def address_nodes(spark, source_dir):
-    g = lazy_graph(spark, source_dir, ["patients", "organizations", "providers", "payers"])
+    g = graph_at(spark, source_dir, ["patients", "organizations", "providers", "payers"])
     return g["Address"].select("NAME", "ZIPCODE", "LATITUDE", "LONGITUDE")
 
 
 def organization_address_links(spark, source_dir):
-    g = lazy_graph(spark, source_dir, ["patients", "organizations"])
+    g = graph_at(spark, source_dir, ["patients", "organizations"])
     return g["Organization-HAS_ADDRESS-Address"].select(
         F.col("src_Id").alias("organization_id"),
         F.col("dst_NAME").alias("address_name"),
@@ -274,15 +303,15 @@ def organization_address_links(spark, source_dir):
 
 
 def snomed_code_dictionary(spark, source_dir):
-    return lazy_graph(spark, source_dir, ["encounters", "claims", "medications", "allergies"])["SNOMEDCT"]
+    return graph_at(spark, source_dir, ["encounters", "claims", "medications", "allergies"])["SNOMEDCT"]
 
 
 def rxnorm_code_dictionary(spark, source_dir):
-    return lazy_graph(spark, source_dir, ["medications", "allergies"])["RXNORM"]
+    return graph_at(spark, source_dir, ["medications", "allergies"])["RXNORM"]
 
 
 def loinc_code_dictionary(spark, source_dir):
-    return lazy_graph(spark, source_dir, ["observations"])["LOINC"]
+    return graph_at(spark, source_dir, ["observations"])["LOINC"]
 
 
 def allergy_reactions(spark, source_dir):
@@ -367,6 +396,20 @@ def measurement_trends(spark, source_dir):
     return I.measurement_trends(add_facts(new_store(spark, "readings"), I.READINGS, I.readings(observations), run="readings"))
 
 
+def load_repeated_facts(spark, source_dir):
+    """Stores every distinct condition, reading, supply and immunization of an encounter as an edge of its own."""
+    s = Sources.read(spark, source_dir, ["encounters", *X.FACTS])
+    store = new_store(spark, "facts")
+    build_graph(store, s, ["encounters"], run="facts")
+    known = store.read("Encounter")
+    return X.all_facts({source: add_facts(store, X.fact_table(source), X.facts(source, s[source], known), run=f"facts-{source}") for source in X.FACTS})
+
+
+def insured_periods(spark, source_dir):
+    s = read_sources(spark, source_dir, ["payer_transitions", "payers"])
+    return I.insured_periods(s["payer_transitions"], s["payers"])
+
+
 def condition_pairs(spark, source_dir):
     return I.condition_pairs(read_source(spark, source_dir, "conditions"))
 
@@ -429,33 +472,37 @@ def session_welcome(spark, source_dir):
 # Streams --------------------------------------------------------------------------
 
 
-def stream_store(spark, source_dir, loads, buckets: int = STREAM_BUCKETS):
-    """A bucketed store holding the loads a stream's edges need, and a folder for its checkpoints."""
-    store = new_store(spark, "stream-graph", buckets)
+def stream_store(spark, source_dir, loads, buckets: int = STREAM_BUCKETS, store_path: str | None = None):
+    """A bucketed store holding the loads a stream's edges need, and a folder for its checkpoints.
+
+    Both last under ``store_path``, if one is given: a stream that is called
+    again with it goes on where it stopped.
+    """
+    store = GraphStore(spark, store_path, buckets) if store_path else new_store(spark, "stream-graph", buckets)
     build_graph(store, Sources.read(spark, source_dir, loads), loads, run="base")
     return store, f"{store.root}/_checkpoints"
 
 
-def stream_encounter_upserts(spark, source_dir):
-    store, ckpt = stream_store(spark, source_dir, ["patients", "organizations", "providers", "payers"])
+def stream_encounter_upserts(spark, source_dir, store_path=None):
+    store, ckpt = stream_store(spark, source_dir, ["patients", "organizations", "providers", "payers"], store_path=store_path)
     return S.stream_encounters(spark, S.table_path(source_dir, "encounters"), store, f"{ckpt}/encounters")
 
 
-def stream_observation_edges(spark, source_dir):
-    store, ckpt = stream_store(spark, source_dir, ["encounters"])
+def stream_observation_edges(spark, source_dir, store_path=None):
+    store, ckpt = stream_store(spark, source_dir, ["encounters"], store_path=store_path)
     edges = S.stream_observations(spark, S.table_path(source_dir, "observations"), store, f"{ckpt}/observations")
     return edges.select(
         F.col("src_Id").alias("encounter_id"), F.col("dst_CODE").alias("CODE"), "OBSERVED_AT", "CATEGORY", "VALUE", "UNITS"
     )
 
 
-def stream_transaction_upserts(spark, source_dir):
-    store, ckpt = stream_store(spark, source_dir, ["claims"])
+def stream_transaction_upserts(spark, source_dir, store_path=None):
+    store, ckpt = stream_store(spark, source_dir, ["claims"], store_path=store_path)
     return S.stream_transactions(spark, S.table_path(source_dir, "claims_transactions"), store, f"{ckpt}/transactions")
 
 
-def stream_message_routing(spark, source_dir):
-    root = f"{work_dir(spark)}/message-routes-{uuid.uuid4().hex[:12]}"
+def stream_message_routing(spark, source_dir, store_path=None):
+    root = store_path or f"{work_dir(spark)}/message-routes-{uuid.uuid4().hex[:12]}"
     return S.stream_message_routes(spark, S.table_path(source_dir, "chat_turns"), f"{root}/routes", f"{root}/_checkpoint")
 
 

@@ -11,6 +11,8 @@ from caregraph.operators.reshape import role_edges
 # Edge tables that keep every distinct fact, where the graph's own edges keep one per pair.
 COVERAGE_PERIODS = "Payer-COVERED-Patient"
 READINGS = "Encounter-HAS_READING-LOINC"
+# Stands for an end that never comes.
+FOREVER = "9999-12-31 00:00:00"
 
 
 def coverage_periods(transitions: DataFrame) -> DataFrame:
@@ -170,3 +172,29 @@ def _rest_of_series(seen, tolerance: float) -> float | None:
         return None
     low, high = seen.low / (1 - seen.low), seen.high / (1 - seen.high)
     return (low + high) / 2 if (high - low) / 2 * seen.share <= tolerance else None
+
+
+def insured_periods(transitions: DataFrame, payers: DataFrame) -> DataFrame:
+    """Each patient's uninterrupted insured periods, numbered by time, with the days without insurance before each.
+
+    A membership insures from its start up to, not including, its end, unless
+    its payer stands for having none. Memberships that overlap or touch form
+    one period: a new one begins where a start lies after all earlier ends.
+    """
+    insuring = payers.filter(F.upper("NAME") != "NO_INSURANCE").select(F.upper("Id").alias("payer"))
+    span = [F.upper("PATIENT").alias("patient_id"), F.col("START_DATE").alias("start"), F.coalesce("END_DATE", F.lit(FOREVER).cast("timestamp")).alias("end")]
+    members = transitions.select(*span, F.explode(F.array(F.upper("PAYER"), F.upper("SECONDARY_PAYER"))).alias("payer")).filter("start < end")
+    members = members.distinct().join(insuring.distinct(), "payer")
+    by_time = Window.partitionBy("patient_id").orderBy("start", "end", "payer")
+    ended = F.max("end").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    begun = members.withColumn("new", (ended.isNull() | (F.col("start") > ended)).cast("bigint")).withColumn("seq", F.sum("new").over(by_time))
+    periods = begun.groupBy("patient_id", "seq").agg(F.min("start").alias("starts_at"), F.max("end").alias("end"), F.sort_array(F.collect_set("payer")).alias("payers"))
+    before = F.lag("end").over(Window.partitionBy("patient_id").orderBy("seq"))
+    return periods.select(
+        "patient_id",
+        "seq",
+        "starts_at",
+        F.when(F.col("end") < F.lit(FOREVER).cast("timestamp"), F.col("end")).alias("ends_at"),
+        "payers",
+        F.floor((F.unix_micros("starts_at") - F.unix_micros(before)) / 86_400_000_000).alias("gap_days"),
+    )

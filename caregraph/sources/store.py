@@ -61,7 +61,7 @@ class GraphStore:
         if stored and buckets and stored != buckets:
             raise ValueError(f"{root} has {stored} buckets, not {buckets}")
         self.buckets = stored or buckets or 1
-        self._layout_stored = bool(stored)
+        self.exists = bool(stored)
         self._log: list | None = None
         self._frames: dict[tuple, DataFrame] = {}
 
@@ -132,9 +132,9 @@ class GraphStore:
 
     def begin(self) -> "Version":
         """Starts writing a new version: folders named by the next sequence number and a fresh token."""
-        if not self._layout_stored:
+        if not self.exists:
             self.spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.json(f"{self.root}/layout")
-            self._layout_stored = True
+            self.exists = True
         seq = max((r.seq for r in self.log()), default=0) + 1
         return Version(self, seq, uuid.uuid4().hex[:12])
 
