@@ -184,8 +184,8 @@ def build_health_graph(spark, source_dir):
     return graph_table_counts(store)
 
 
-def update_graph(spark, source_dir: str, store_path: str, loads: list[str] | None = None) -> DataFrame:
-    """Upserts sources of ``source_dir`` into the lasting graph at ``store_path``; returns each stored table's size.
+def load_into(spark, source_dir: str, store_path: str, loads: list[str] | None = None) -> GraphStore:
+    """Upserts sources of ``source_dir`` into the lasting graph at ``store_path``.
 
     ``loads`` names the sources to load, by default all present. Loads may come
     in separate runs, each after those its edges need. Loading one again changes nothing but load times.
@@ -194,7 +194,12 @@ def update_graph(spark, source_dir: str, store_path: str, loads: list[str] | Non
     raw = read_sources(spark, source_dir, names) if loads else read_present_sources(spark, source_dir, names)
     store = GraphStore(spark, store_path)
     build_graph(store, Sources(raw), run=f"update-{uuid.uuid4().hex}")
-    return graph_table_counts(store)
+    return store
+
+
+def update_graph(spark, source_dir: str, store_path: str, loads: list[str] | None = None) -> DataFrame:
+    """As ``load_into``; returns each stored table's size."""
+    return graph_table_counts(load_into(spark, source_dir, store_path, loads))
 
 
 def graph_table_counts(store: GraphStore) -> DataFrame:
