@@ -6,22 +6,22 @@ import base64
 import heapq
 import struct
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from caregraph.llm.tables import id_and_text
+from caregraph.llm.tables import each_text, id_and_text
 
 # Splits a text into the words that are merged separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Words whose tokens a Python worker remembers (about 200 bytes each); beyond that it starts afresh.
-REMEMBERED = 700_000
+# Bytes of words and tokens that a Python worker remembers (each takes about 150 more); beyond that it starts afresh.
+REMEMBERED = 10_000_000
 # Characters whose words are replayed together.
-SLICE = 1_000_000
+SLICE = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -103,7 +103,7 @@ class Encoder:
     """Ranks with the words that were encoded by them; a worker keeps it from task to task."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
-        self.ranks, self.pattern, self.known = ranks, pattern, {}
+        self.ranks, self.pattern, self.known, self.size = ranks, pattern, {}, 0
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Each text's ids, packed as unsigned 32-bit integers."""
@@ -111,14 +111,15 @@ class Encoder:
         words = [split(text) for text in texts]
         distinct = set().union(*words)
         new = list(distinct - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(distinct)
+        if self.size > REMEMBERED:
+            self.known, self.size, new = {}, 0, list(distinct)
         for word, ids in zip(new, replay_merges([w.encode() for w in new], self.ranks)):
             self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+            self.size += len(word) + 4 * len(ids)
         return [b"".join(map(self.known.__getitem__, text)) for text in words]
 
 
-def _slices(texts: list[str]) -> Iterator[list[str]]:
+def _slices(texts: Iterable[str]) -> Iterator[list[str]]:
     some, size = [], 0
     for text in texts:
         some.append(text)
@@ -142,7 +143,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT) -> Da
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            packed = [ids for some in _slices(part.column(1).to_pylist()) for ids in shared.value(some)]
+            packed = [ids for some in _slices(each_text(part.column(1))) for ids in shared.value(some)]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())], ["doc_id", "ids"])
 
     rows = id_and_text(docs)

@@ -57,12 +57,12 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def rendered_chats(turns: DataFrame, start: str = "<|im_start|>", end: str = "<|im_end|>") -> DataFrame:
-    """Every maximal conversation as training text: ``conv_id``, ``part``, ``n_turns`` and ``text``.
+    """Every maximal conversation as one training text: ``conv_id``, ``n_turns`` and ``text``.
 
     A turn becomes its role and text between the two markers; a null role is
     "user", a null text is empty, and markers inside a text are taken out, so
-    no turn can pose as another. A conversation longer than BLOCK turns yields
-    several parts, numbered from 0.
+    no turn can pose as another. Turns are sorted and joined BLOCK at a time,
+    and the blocks then make up the conversation.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     for marker in (start, end):
@@ -73,6 +73,8 @@ def rendered_chats(turns: DataFrame, start: str = "<|im_start|>", end: str = "<|
     kept = turns.join(maximal_conversations(turns), "conv_id", "left_semi")
     rows = kept.select("conv_id", part.alias("part"), number.alias("turn"), shown.alias("shown")).distinct()
     sorted_ = F.array_sort(F.collect_list(F.struct("turn", "shown")))
-    return rows.groupBy("conv_id", "part").agg(sorted_.alias("_turns")).select(
-        "conv_id", "part", F.size("_turns").alias("n_turns"), F.array_join(F.transform("_turns", lambda t: t["shown"]), "").alias("text")
+    blocks = rows.groupBy("conv_id", "part").agg(sorted_.alias("_turns")).select(
+        "conv_id", F.size("_turns").alias("n"), F.struct("part", F.array_join(F.transform("_turns", lambda t: t["shown"]), "").alias("text")).alias("block")
     )
+    whole = blocks.groupBy("conv_id").agg(F.sum("n").cast("int").alias("n_turns"), F.array_sort(F.collect_list("block")).alias("blocks"))
+    return whole.select("conv_id", "n_turns", F.array_join(F.col("blocks.text"), "").alias("text"))

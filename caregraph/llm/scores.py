@@ -19,10 +19,19 @@ def fit_logistic(values: np.ndarray, yes: np.ndarray, no: np.ndarray) -> np.ndar
     weight = np.concatenate([yes / yes.sum(), no / no.sum()])
     x, y = np.vstack([x, x]), np.repeat([1.0, 0.0], len(values))
     ridge = np.diag([1e-3] * (x.shape[1] - 1) + [1e-6])
-    for _ in range(50):
+
+    def loss(beta: np.ndarray) -> float:
+        return float(weight @ np.logaddexp(0, np.where(y > 0, -1, 1) * (x @ beta)) + beta @ ridge @ beta / 2)
+
+    for _ in range(100):
         p = logistic(x @ beta)
         step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + ridge, (weight * (y - p)) @ x - ridge @ beta)
-        beta += np.clip(step, -2, 2)
+        # Newton's step may overshoot where classes lie apart: it is halved until it helps.
+        while loss(beta + step) > loss(beta) and np.abs(step).max() > 1e-9:
+            step /= 2
+        beta = beta + step
+        if np.abs(step).max() < 1e-6:
+            break
     return beta
 
 

@@ -47,11 +47,12 @@ def sketch(text: Column, fraction: float = FRACTION) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """How much of the smaller text's shingles the other one contains, 0 to 1.
 
-    Exact for two short texts, else estimated from the kept hashes. Null if one
-    text is long and nothing is kept of the other: their sketches cannot tell.
+    Exact for two short texts, else estimated from the kept hashes. 0 if one
+    text is long and nothing is kept of the other: no shared shingle is known.
     """
     contained = lambda x, y: F.try_divide(F.size(F.array_intersect(x, y)), F.least(F.size(x), F.size(y)))
-    return F.when(a["whole"].isNotNull() & b["whole"].isNotNull(), contained(a["whole"], b["whole"])).otherwise(contained(a["kept"], b["kept"]))
+    found = F.when(a["whole"].isNotNull() & b["whole"].isNotNull(), contained(a["whole"], b["whole"])).otherwise(contained(a["kept"], b["kept"]))
+    return F.coalesce(found, F.lit(0.0))
 
 
 def as_text(sketch_: Column) -> Column:

@@ -91,8 +91,8 @@ def test_only_maximal_conversations_are_rendered(spark):
     rows += [(4, 0, "user", "hi"), (4, 1, "assistant", "other"), (4, 1, "assistant", "other"), (None, 0, "user", "hi")]
     rows += [(5, n, "user", str(n)) for n in range(1000)] + [(6, n, "user", str(n)) for n in range(700)]
     chats = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(4)
-    found = {(r.conv_id, r.part): r for r in rendered_chats(chats).collect()}
-    assert set(found) == {(2, 0), (4, 0), (5, 0), (5, 1), (5, 2), (5, 3)}
-    assert found[4, 0].text == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nother<|im_end|>\n"
-    assert found[2, 0].text.endswith("user\nbye <|im_end|>\n<|im_start|>user\nx<|im_end|>\n")
+    found = {r.conv_id: r for r in rendered_chats(chats).collect()}
+    assert set(found) == {2, 4, 5}
+    assert found[4].text == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nother<|im_end|>\n"
+    assert found[2].text.endswith("user\nbye <|im_end|>\n<|im_start|>user\nx<|im_end|>\n")
     assert rendered_chats(chats.limit(0)).count() == 0
