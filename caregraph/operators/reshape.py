@@ -48,6 +48,6 @@ def reverse_edges(edges: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
     return out.select(*[F.col(c).alias(renamed.get(c, c)) for c in out.columns])
 
 
-def unwind(df: DataFrame, list_col: str, as_col: str) -> DataFrame:
-    """One row per list element; an empty or null list gives none."""
-    return df.withColumn(as_col, F.explode(list_col)).drop(list_col)
+def unwind(df: DataFrame, column: str, optional: bool = False) -> DataFrame:
+    """One row per element of a list; an empty or null list gives none, or one with a null if ``optional``."""
+    return df.withColumn(column, F.explode_outer(column) if optional else F.explode(column))

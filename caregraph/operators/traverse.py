@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -39,24 +39,17 @@ def optional_expand(bound: DataFrame, edges: DataFrame, on: Mapping[str, str], t
     return _hop(bound, edges, on, take, "left")
 
 
-def optional_expand_in(
-    bound: DataFrame, edges: DataFrame, on: Mapping[str, str], take: Mapping[str, str]
-) -> DataFrame:
-    """Optional hop against the edge's direction: ``on`` names ``dst_`` columns, ``take`` ``src_`` ones."""
-    return _hop(bound, edges, on, take, "left")
-
-
 def optional_chain(bound: DataFrame, hops) -> DataFrame:
     """Successive optional hops; a null carries forward and earlier hops stay bound."""
     return reduce(lambda acc, hop: optional_expand(acc, *hop), hops, bound)
 
 
-def bind_path(bound: DataFrame, edges: DataFrame, on: Mapping[str, str], take: Mapping[str, str], type_: str, name: str):
-    """Optional hop returned as a one-hop path value: struct(src, type, dst), null when unmatched."""
-    hopped = optional_expand(bound, edges, on, take)
-    src = F.struct(*[F.col(b) for b in on])
-    dst = F.struct(*[F.col(out) for out in take.values()])
-    first = list(take.values())[0]
-    return hopped.withColumn(
-        name, F.when(F.col(first).isNotNull(), F.struct(src.alias("src"), F.lit(type_).alias("type"), dst.alias("dst")))
+def path_value(source: str, source_key: Column, type_: str, target: str, target_key: Column) -> Column:
+    """An edge as a value: the labels and keys of both ends, keys as text, and its type."""
+    return F.struct(
+        F.lit(source).alias("source"),
+        source_key.cast("string").alias("source_key"),
+        F.lit(type_).alias("type"),
+        F.lit(target).alias("target"),
+        target_key.cast("string").alias("target_key"),
     )

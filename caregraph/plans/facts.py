@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregraph.operators.clean import add_constant
 from caregraph.operators.relational import restrict_to_keys
 
 # Properties of all kinds of facts; those that a kind lacks are null.
@@ -51,6 +52,7 @@ def all_facts(stored: Mapping[str, DataFrame]) -> DataFrame:
     """The stored facts of all sources in one table, with the type of each."""
     out = None
     for source, edges in stored.items():
-        part = edges.select(F.lit(FACTS[source][0]).alias("type"), F.col("src_Id").alias("encounter_id"), F.col("dst_CODE").alias("code"), *PROPERTIES)
+        typed = add_constant(edges, "type", FACTS[source][0])
+        part = typed.select("type", F.col("src_Id").alias("encounter_id"), F.col("dst_CODE").alias("code"), *PROPERTIES)
         out = part if out is None else out.unionByName(part)
     return out

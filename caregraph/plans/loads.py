@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from caregraph.functions.scalar import UNKNOWN
 from caregraph.operators.clean import drop_missing
 from caregraph.operators.reshape import reverse_edges, role_edges, unpivot_columns, unpivot_groups
-from caregraph.operators.upsert import INSERT_IF_ABSENT, KEEP_KNOWN, OVERWRITE, Write
+from caregraph.operators.upsert import INSERT_IF_ABSENT, KEEP_KNOWN, OVERWRITE, Write, match_partial_key
 from caregraph.plans.catalog import TS, edge_name, node_spec
 
 Cols = Mapping[str, str] | Sequence[str]
@@ -151,13 +151,12 @@ def organization_address_links(patients: DataFrame, organizations: DataFrame) ->
     loading organizations again after providers and payers changes nothing.
     """
     addresses = (
-        patients.select(F.col("ADDRESS").alias("dst_NAME"), F.col("ZIPCODE").alias("dst_ZIPCODE"))
-        .unionByName(organizations.select(F.col("ADDRESS").alias("dst_NAME"), F.col("ZIPCODE").alias("dst_ZIPCODE")))
-        .filter(F.col("dst_NAME").isNotNull() & F.col("dst_ZIPCODE").isNotNull())
-        .distinct()
+        patients.select(F.col("ADDRESS").alias("NAME"), "ZIPCODE")
+        .unionByName(organizations.select(F.col("ADDRESS").alias("NAME"), "ZIPCODE"))
+        .filter("NAME is not null and ZIPCODE is not null")
     )
-    orgs = organizations.select(F.col("Id").alias("src_Id"), F.col("ADDRESS").alias("dst_NAME")).distinct()
-    return orgs.join(addresses, "dst_NAME").select("src_Id", "dst_NAME", "dst_ZIPCODE")
+    orgs = organizations.select(F.col("Id").alias("src_Id"), "ADDRESS").distinct()
+    return match_partial_key(orgs, addresses, {"ADDRESS": "NAME"}, ["NAME", "ZIPCODE"], "dst_").drop("ADDRESS")
 
 
 def load_organizations(s, w: Writer) -> None:

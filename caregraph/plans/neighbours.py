@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregraph.operators.traverse import path_value
 from caregraph.plans.catalog import node_spec
 from caregraph.plans.queries import HAD
 
@@ -31,13 +32,7 @@ def paths_around(g, label: str) -> DataFrame:
             continue
         source, type_, target = name.split("-", 2)
         ends = (F.col(_key_column(source, "src_")), F.col(_key_column(target, "dst_")))
-        path = F.struct(
-            F.lit(source).alias("source"),
-            ends[0].cast("string").alias("source_key"),
-            F.lit(type_).alias("type"),
-            F.lit(target).alias("target"),
-            ends[1].cast("string").alias("target_key"),
-        )
+        path = path_value(source, ends[0], type_, target, ends[1])
         found += [g[name].select(end.alias("Id"), path.alias("path")) for end, at in zip(ends, (source, target)) if at == label]
     nodes = g[label].select("Id", F.lit(None).cast(dict(found[0].dtypes)["path"]).alias("path"))
     rows = reduce(lambda a, b: a.unionByName(b), found, nodes)

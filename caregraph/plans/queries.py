@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregraph.functions.scalar import utc_text
-from caregraph.operators.relational import latest_per_key, restrict_to_keys
-from caregraph.operators.traverse import expand, optional_expand
+from caregraph.operators.relational import collect_by_key, latest_per_key, restrict_to_keys
+from caregraph.operators.reshape import unwind
+from caregraph.operators.traverse import expand, optional_chain
 
 HAD = "Patient-HAD_ENCOUNTER-Encounter"
 
@@ -49,19 +50,12 @@ def linked_encounters(g, links: dict[str, str], patients: DataFrame | None = Non
     """
     found = g.linked("Encounter", links).withColumnRenamed("Id", "encounter_id")
     for out in links:
-        found = found.withColumn(out, F.explode(out) if out == "patient_id" else F.explode_outer(out))
+        found = unwind(found, out, optional=out != "patient_id")
         if out == "patient_id" and patients is not None:
             found = restrict_to_keys(found, given_patients(patients), ["patient_id"])
     return found
 
 
-def _place_branch(ids: DataFrame, id_col: str, g, hops) -> DataFrame:
-    out = ids
-    for edge, on, take in hops:
-        out = optional_expand(out, g[edge], on, take)
-    return out
-
-
 def encounter_context(g, patients: DataFrame | None = None) -> DataFrame:
     """Every patient encounter with its class, codes, and the patient, provider,
     organization and payer context with their places.
@@ -75,20 +69,18 @@ def encounter_context(g, patients: DataFrame | None = None) -> DataFrame:
     patient_ids = g["Patient"].select(F.col("Id").alias("pid"))
     if patients is not None:
         patient_ids = restrict_to_keys(patient_ids, given_patients(patients).withColumnRenamed("patient_id", "pid"), ["pid"])
-    patient = _place_branch(
+    patient = optional_chain(
         patient_ids,
-        "pid",
-        g,
         [
-            ("Patient-LIVES_IN_CITY-City", {"pid": "src_Id"}, {"dst_NAME": "patient_city"}),
-            ("City-IS_PART_OF-County", {"patient_city": "src_NAME"}, {"dst_NAME": "patient_county"}),
-            ("County-IS_PART_OF-State", {"patient_county": "src_NAME"}, {"dst_NAME": "patient_state"}),
-            ("Patient-HAS_GENDER-Gender", {"pid": "src_Id"}, {"dst_NAME": "patient_gender"}),
-            ("Patient-HAS_RACE-Race", {"pid": "src_Id"}, {"dst_NAME": "patient_race"}),
-            ("Patient-HAS_ETHNICITY-Ethnicity", {"pid": "src_Id"}, {"dst_NAME": "patient_ethnicity"}),
-            ("Patient-HAS_ADDRESS-Address", {"pid": "src_Id"}, {"dst_NAME": "patient_address", "dst_ZIPCODE": "patient_address_zip"}),
+            (g["Patient-LIVES_IN_CITY-City"], {"pid": "src_Id"}, {"dst_NAME": "patient_city"}),
+            (g["City-IS_PART_OF-County"], {"patient_city": "src_NAME"}, {"dst_NAME": "patient_county"}),
+            (g["County-IS_PART_OF-State"], {"patient_county": "src_NAME"}, {"dst_NAME": "patient_state"}),
+            (g["Patient-HAS_GENDER-Gender"], {"pid": "src_Id"}, {"dst_NAME": "patient_gender"}),
+            (g["Patient-HAS_RACE-Race"], {"pid": "src_Id"}, {"dst_NAME": "patient_race"}),
+            (g["Patient-HAS_ETHNICITY-Ethnicity"], {"pid": "src_Id"}, {"dst_NAME": "patient_ethnicity"}),
+            (g["Patient-HAS_ADDRESS-Address"], {"pid": "src_Id"}, {"dst_NAME": "patient_address", "dst_ZIPCODE": "patient_address_zip"}),
             (
-                "Address-IS_LOCATED_IN_CITY-City",
+                g["Address-IS_LOCATED_IN_CITY-City"],
                 {"patient_address": "src_NAME", "patient_address_zip": "src_ZIPCODE"},
                 {"dst_NAME": "patient_address_city"},
             ),
@@ -96,40 +88,36 @@ def encounter_context(g, patients: DataFrame | None = None) -> DataFrame:
     )
 
     provider_ids = g["Provider"].select(F.col("Id").alias("vid"))
-    provider = _place_branch(
+    provider = optional_chain(
         provider_ids,
-        "vid",
-        g,
         [
-            ("Provider-HAS_GENDER-Gender", {"vid": "src_Id"}, {"dst_NAME": "provider_gender"}),
-            ("Provider-HAS_ADDRESS-Address", {"vid": "src_Id"}, {"dst_NAME": "provider_address", "dst_ZIPCODE": "provider_address_zip"}),
-            ("Provider-LIVES_IN_CITY-City", {"vid": "src_Id"}, {"dst_NAME": "provider_primary_city"}),
+            (g["Provider-HAS_GENDER-Gender"], {"vid": "src_Id"}, {"dst_NAME": "provider_gender"}),
+            (g["Provider-HAS_ADDRESS-Address"], {"vid": "src_Id"}, {"dst_NAME": "provider_address", "dst_ZIPCODE": "provider_address_zip"}),
+            (g["Provider-LIVES_IN_CITY-City"], {"vid": "src_Id"}, {"dst_NAME": "provider_primary_city"}),
             (
-                "Address-IS_LOCATED_IN_CITY-City",
+                g["Address-IS_LOCATED_IN_CITY-City"],
                 {"provider_address": "src_NAME", "provider_address_zip": "src_ZIPCODE"},
                 {"dst_NAME": "provider_address_city"},
             ),
-            ("City-IS_PART_OF-State", {"provider_primary_city": "src_NAME"}, {"dst_NAME": "provider_primary_city_state"}),
-            ("City-IS_PART_OF-State", {"provider_address_city": "src_NAME"}, {"dst_NAME": "provider_address_city_state"}),
-            ("Provider-BELONGS_TO-Organization", {"vid": "src_Id"}, {"dst_Id": "provider_organization"}),
+            (g["City-IS_PART_OF-State"], {"provider_primary_city": "src_NAME"}, {"dst_NAME": "provider_primary_city_state"}),
+            (g["City-IS_PART_OF-State"], {"provider_address_city": "src_NAME"}, {"dst_NAME": "provider_address_city_state"}),
+            (g["Provider-BELONGS_TO-Organization"], {"vid": "src_Id"}, {"dst_Id": "provider_organization"}),
         ],
     )
     payer_ids = g["Payer"].select(F.col("Id").alias("yid"))
-    payer = _place_branch(
+    payer = optional_chain(
         payer_ids,
-        "yid",
-        g,
         [
-            ("Payer-HAS_ADDRESS-Address", {"yid": "src_Id"}, {"dst_NAME": "payer_address", "dst_ZIPCODE": "payer_address_zip"}),
-            ("Payer-IS_LOCATED_IN_CITY-City", {"yid": "src_Id"}, {"dst_NAME": "payer_city"}),
+            (g["Payer-HAS_ADDRESS-Address"], {"yid": "src_Id"}, {"dst_NAME": "payer_address", "dst_ZIPCODE": "payer_address_zip"}),
+            (g["Payer-IS_LOCATED_IN_CITY-City"], {"yid": "src_Id"}, {"dst_NAME": "payer_city"}),
             (
-                "Address-IS_LOCATED_IN_CITY-City",
+                g["Address-IS_LOCATED_IN_CITY-City"],
                 {"payer_address": "src_NAME", "payer_address_zip": "src_ZIPCODE"},
                 {"dst_NAME": "address_city"},
             ),
-            ("City-IS_PART_OF-State", {"payer_city": "src_NAME"}, {"dst_NAME": "payer_city_state"}),
-            ("City-IS_PART_OF-State", {"address_city": "src_NAME"}, {"dst_NAME": "address_city_state"}),
-            ("Payer-IS_HEADQUARTERED_IN_STATE-State", {"yid": "src_Id"}, {"dst_NAME": "headquarters_state"}),
+            (g["City-IS_PART_OF-State"], {"payer_city": "src_NAME"}, {"dst_NAME": "payer_city_state"}),
+            (g["City-IS_PART_OF-State"], {"address_city": "src_NAME"}, {"dst_NAME": "address_city_state"}),
+            (g["Payer-IS_HEADQUARTERED_IN_STATE-State"], {"yid": "src_Id"}, {"dst_NAME": "headquarters_state"}),
         ],
     )
     out = enc.join(patient, enc["patient_id"] == patient["pid"], "inner").drop("pid")
@@ -212,7 +200,7 @@ def patient_encounter_lists(patients: DataFrame, encounters: DataFrame) -> DataF
 def _codes_per_encounter(g, edge: str, code_col: str, out: str) -> DataFrame:
     if edge not in g:
         return None
-    return g.from_known(edge).groupBy(F.col("src_Id").alias("encounter_id")).agg(F.sort_array(F.collect_set(code_col)).alias(out))
+    return collect_by_key(g.from_known(edge).withColumnRenamed("src_Id", "encounter_id"), "encounter_id", F.col(code_col), out)
 
 
 def encounter_summary(g, patients: DataFrame | None = None) -> DataFrame:

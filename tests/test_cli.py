@@ -3,7 +3,9 @@
 import subprocess
 import sys
 
-from caregraph.__main__ import runnable_jobs
+from argparse import Namespace
+
+from caregraph.__main__ import runnable_jobs, shaped
 
 from .conftest import data_dir
 
@@ -23,3 +25,16 @@ def test_command_line_writes_the_result(spark, tmp_path):
     )
     assert done.returncode == 0, done.stderr[-2000:]
     assert spark.read.parquet(str(out)).count() == 21
+
+
+def test_results_are_shaped_on_request(spark):
+    rows = spark.createDataFrame([("a", "X1", 3), ("a", "x1", 1), ("b", "X1", 2), ("c", "Y", 9)], "kind string, id string, n int")
+
+    def ask(**given):
+        options = dict.fromkeys(("where", "id", "columns", "distinct", "count_by", "sort", "first"))
+        return [tuple(r) for r in shaped(rows, Namespace(**{**options, **given})).collect()]
+
+    assert ask(where=[["kind", "a", "b"]], columns=["n"], sort=["n"]) == [(1,), (2,), (3,)]
+    assert ask(id=["id", "x1"], columns=["kind"], distinct=True, sort=["kind"]) == [("a",), ("b",)]
+    assert ask(count_by=["kind"], sort=["kind"]) == [("a", 2), ("b", 1), ("c", 1)]
+    assert ask(first=1, sort=["n"]) == [("a", "x1", 1)]
