@@ -419,6 +419,14 @@ def condition_pairs(spark, source_dir):
     return I.condition_pairs(read_source(spark, source_dir, "conditions"))
 
 
+def treatment_pathways(spark, source_dir):
+    return I.treatment_pathways(read_source(spark, source_dir, "medications"))
+
+
+def same_person_records(spark, source_dir):
+    return I.same_person(read_source(spark, source_dir, "patients"))
+
+
 def provider_referral_rank(spark, source_dir):
     s = read_sources(spark, source_dir, ["claims", "providers"])
     return I.referral_rank(s["claims"], s["providers"], f"{work_dir(spark)}/referrals-{uuid.uuid4().hex[:12]}")

@@ -1,11 +1,12 @@
 """Questions over whole populations: coverage at each visit, measurements over time,
-conditions that occur together, and the network of referrals."""
+conditions that occur together, orders of treatment, records of one person, and the network of referrals."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caregraph.operators.components import components
 from caregraph.operators.reshape import role_edges
 
 # Edge tables that keep every distinct fact, where the graph's own edges keep one per pair.
@@ -13,6 +14,8 @@ COVERAGE_PERIODS = "Payer-COVERED-Patient"
 READINGS = "Encounter-HAS_READING-LOINC"
 # Stands for an end that never comes.
 FOREVER = "9999-12-31 00:00:00"
+# Numbers that belong to one person for life; names and addresses change.
+PERSONAL_NUMBERS = ["SSN", "DRIVERS", "PASSPORT"]
 
 
 def coverage_periods(transitions: DataFrame) -> DataFrame:
@@ -104,6 +107,48 @@ def condition_pairs(conditions: DataFrame) -> DataFrame:
     )
 
 
+def treatment_pathways(medications: DataFrame) -> DataFrame:
+    """The orders in which patients were first given their medicines for a diagnosis, with the patients of each order.
+
+    A patient's list for one diagnosis holds each medicine once, so it is
+    never longer than the vocabulary, however often medicines are dispensed.
+    """
+    begun = (
+        medications.filter("REASONCODE IS NOT NULL AND PATIENT IS NOT NULL")
+        .groupBy("REASONCODE", F.upper("PATIENT").alias("patient"), "CODE")
+        .agg(F.min("START").alias("begun"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("begun", "CODE")))
+    pathways = begun.groupBy("REASONCODE", "patient").agg(in_order["CODE"].alias("pathway"))
+    return pathways.groupBy("REASONCODE", "pathway").agg(F.count(F.lit(1)).alias("patients"))
+
+
+def same_person(patients: DataFrame) -> DataFrame:
+    """The person behind every patient id: ids with one birth date and an equal personal number are one person's.
+
+    Every holder of a number is linked to its first holder only, so a number
+    shared by many ids gives as many links, not their square. Chains of links
+    of any length are followed. A missing birth date or number links nobody.
+    """
+    number = F.upper(F.regexp_replace("number", r"(?U)^\s+|\s+$", ""))
+    rows = patients.filter("Id IS NOT NULL").withColumn("patient_id", F.upper("Id"))
+    held = (
+        rows.filter("BIRTHDATE IS NOT NULL")
+        .unpivot(["patient_id", "BIRTHDATE"], PERSONAL_NUMBERS, "kind", "number")
+        .withColumn("number", number)
+        .filter("number <> ''")
+        .distinct()
+    )
+    key = ["BIRTHDATE", "kind", "number"]
+    shared = held.groupBy(*key).agg(F.min("patient_id").alias("first"), F.max("patient_id").alias("last")).filter("first < last")
+    people = components(held.join(shared, key).select("patient_id", "first")).toDF("patient_id", "person_id")
+    found = rows.select("patient_id").distinct().join(people, "patient_id", "left").select(
+        "patient_id", F.coalesce("person_id", "patient_id").alias("person_id")
+    )
+    sizes = found.groupBy("person_id").agg(F.count(F.lit(1)).alias("records"))
+    return found.join(sizes, "person_id").select("patient_id", "person_id", "records")
+
+
 def referrals(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """(referring, treating, claims) between two different known providers; each claim counts once."""
     known = providers.select(F.upper("Id").alias("id")).distinct()

@@ -861,3 +861,20 @@ SELECT a.c code_a, b.c code_b, any_value(na.k) patients_a, any_value(nb.k) patie
 FROM h a JOIN h b ON a.p = b.p AND a.c < b.c JOIN n na ON na.c = a.c JOIN n nb ON nb.c = b.c
 GROUP BY a.c, b.c
 """
+
+TREATMENT_PATHWAYS = """
+WITH b AS (SELECT REASONCODE, upper(PATIENT) p, CODE, min("START") s FROM medications WHERE REASONCODE IS NOT NULL GROUP BY ALL),
+w AS (SELECT REASONCODE, p, list(CODE ORDER BY s, CODE) pathway FROM b GROUP BY ALL)
+SELECT REASONCODE, pathway, count(*) patients FROM w GROUP BY ALL
+"""
+
+SAME_PERSON_RECORDS = """
+WITH RECURSIVE n AS (
+  SELECT DISTINCT id, BIRTHDATE born, kind, upper(trim(v)) v
+  FROM (SELECT upper(Id) id, BIRTHDATE, unnest(['SSN', 'DRIVERS', 'PASSPORT']) kind, unnest([SSN, DRIVERS, PASSPORT]) v FROM patients)
+  WHERE BIRTHDATE IS NOT NULL AND trim(v) <> ''
+),
+l AS (SELECT DISTINCT x.id a, y.id b FROM n x JOIN n y ON x.born = y.born AND x.kind = y.kind AND x.v = y.v),
+r AS (SELECT DISTINCT upper(Id) a, upper(Id) b FROM patients UNION SELECT r.a, l.b FROM r JOIN l ON r.b = l.a)
+SELECT a patient_id, min(b) person_id, count(*) records FROM r GROUP BY a
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caregraph import jobs
 from caregraph.plans.facts import facts
-from caregraph.plans.insights import insured_periods
+from caregraph.plans.insights import insured_periods, same_person, treatment_pathways
 from caregraph.plans.neighbours import linked_records, paths_around
 from caregraph.sources.schemas import DECLARED
 from caregraph.sources.store import GraphStore
@@ -119,3 +119,35 @@ def test_a_stream_with_a_lasting_store_goes_on_where_it_stopped(spark, tmp_path)
     again = jobs.stream_transaction_upserts(spark, data_dir("sf0.001"), path).count()
     assert first == again > 0
     assert len(GraphStore(spark, path).log()) == runs
+
+
+def test_ids_of_one_person_are_found_through_chains_of_numbers(spark):
+    # Made-up people. P1 and P2 share a licence, P2 and P3 a passport (P3's older row), so all three are one person.
+    rows = [
+        ("p3", "1970-01-01", "3", None, None),
+        ("P3", "1970-01-01", None, "", "x9 "),
+        ("p2", "1970-01-01", "2", " d7", "X9"),
+        ("p1", "1970-01-01", "1", "D7\t", None),
+        ("p4", "1971-01-01", "1", "D7", None),  # the same numbers, another birth date
+        ("p5", None, "5", None, None),
+        ("p6", None, "5", None, None),
+        ("p7", "1970-01-01", "D7", " ", None),  # equal to another kind of number
+        ("p8", "1970-01-01", None, " ", ""),
+    ]
+    patients = spark.createDataFrame(rows, "Id string, BIRTHDATE string, SSN string, DRIVERS string, PASSPORT string")
+    found = {r.patient_id: (r.person_id, r.records) for r in same_person(patients.unionAll(patients)).collect()}
+    alone = {f"P{i}": (f"P{i}", 1) for i in range(4, 9)}
+    assert found == {"P1": ("P1", 3), "P2": ("P1", 3), "P3": ("P1", 3)} | alone
+    assert same_person(patients.limit(0)).count() == 0
+
+
+def test_pathways_list_each_medicine_once_in_order_of_its_first_start(spark):
+    rows = [
+        ("a", 1, 20, 1), ("A", 2, 10, 1), ("a", 3, 20, 1),  # 20 is taken up again
+        ("b", 5, 20, 1), ("b", 6, 10, 1),
+        ("c", 1, 20, 1), ("c", 1, 10, 1),  # both at once
+        ("c", 1, 20, 2), ("c", 1, 30, None),
+    ]
+    medications = spark.createDataFrame(rows, "PATIENT string, START int, CODE long, REASONCODE long")
+    found = sorted((r.REASONCODE, r.pathway, r.patients) for r in treatment_pathways(medications.unionAll(medications)).collect())
+    assert found == [(1, [10, 20], 1), (1, [20, 10], 2), (2, [20], 1)]

@@ -65,6 +65,8 @@ CASES = {
     "billed_membership_audit": R.BILLED_MEMBERSHIP_AUDIT,
     "measurement_trends": R.MEASUREMENT_TRENDS,
     "condition_pairs": R.CONDITION_PAIRS,
+    "treatment_pathways": R.TREATMENT_PATHWAYS,
+    "same_person_records": R.SAME_PERSON_RECORDS,
 }
 
 # "odd" is a small copy of the tables with nulls, repeated rows and repeated keys.
