@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregraph.llm.tables import checkpointed, id_and_text
+from caregraph.llm.tables import id_and_text
+from caregraph.session import checkpointed
 
 # Groups a repeated text is spread over before its winners are combined.
 SALTS = 16
+# A group is large if it holds more than this part of all rows, so there are fewer large groups than 10,000.
+LARGE = 1 / 10_000
 
 
 def _text() -> Column:
@@ -28,6 +31,16 @@ def _combined(rows: DataFrame, value: Column, again) -> DataFrame:
     return local.groupBy("_digest", "_text").agg(again("_keep").alias("_keep"), F.sum("_n").alias("_n"))
 
 
+def _with_winners(members: DataFrame, winners: DataFrame) -> DataFrame:
+    """Joins each document to the winner of its digest; the members of a large group are spread over several tasks."""
+    winners = winners.withColumn("_large", F.col("_n") > winners.agg(F.sum("_n") * F.lit(LARGE)).scalar())
+    large = F.broadcast(winners.filter("_large").select("_digest", "_large"))
+    salt = F.when(F.col("_large"), F.pmod(F.hash("doc_id"), F.lit(SALTS))).otherwise(0)
+    salts = F.when(F.col("_large"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    members = members.join(large, "_digest", "left").withColumn("_salt", salt).drop("_large")
+    return members.join(winners.withColumn("_salt", F.explode(salts)).drop("_large"), ["_digest", "_salt"]).drop("_salt")
+
+
 def duplicate_groups(docs: DataFrame, digest_bits: int = 256) -> DataFrame:
     """Every document with the one of its group that stays.
 
@@ -49,11 +62,11 @@ def duplicate_groups(docs: DataFrame, digest_bits: int = 256) -> DataFrame:
     shared = narrow.groupBy("_digest").count().filter("count > 1").select("_digest")
     members = rows.drop("_text")
     if shared.isEmpty():
-        found = members.join(narrow, "_digest")
+        found = _with_winners(members, narrow)
     else:
         alone = narrow.join(shared, "_digest", "left_anti")
         apart = groups.join(shared, "_digest", "left_semi")
-        found = members.join(alone, "_digest").unionByName(rows.join(apart, ["_digest", "_text"]).drop("_text"))
+        found = _with_winners(members, alone).unionByName(rows.join(apart, ["_digest", "_text"]).drop("_text"))
     return found.select(
         "doc_id",
         F.col("_keep").alias("keep_id"),

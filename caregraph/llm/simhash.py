@@ -12,8 +12,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregraph.llm.components import components
-from caregraph.llm.tables import broadcast_if_small, checkpointed, id_and_text
+from caregraph.llm.tables import broadcast_if_small, id_and_text
+from caregraph.operators.components import components
+from caregraph.session import checkpointed
 
 SEED = 42
 

@@ -8,8 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregraph.session import work_dir
-
 # Rows of a lookup side that may be sent to every executor: at 16 bytes a row, 64 MB.
 BROADCAST_ROWS = 4_000_000
 
@@ -27,9 +25,3 @@ def each_text(column: pa.Array) -> Iterator[str]:
 def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Marks ``df`` for a broadcast join if it has at most ``rows`` rows; a larger one is shuffled as usual."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, so lost executors cost no recomputation."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -10,12 +10,12 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from caregraph.llm.bpe import SPLIT, decode, encode, read_ranks, replay_merges
-from caregraph.llm.components import components
 from caregraph.llm.exact_dedup import distinct_documents, duplicate_groups
 from caregraph.llm.repeats import repeated_passages
 from caregraph.llm.simhash import near_groups, one_of_each_group, plan_probes
 from caregraph.llm.sketch import as_text, fingerprint_documents, likeness
 from caregraph.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
+from caregraph.operators.components import components
 
 # Nulls, empty and odd texts, repeated texts, a long text, and columns named like those the operators use inside.
 ODD = [
@@ -64,6 +64,18 @@ def test_exact_duplicates_keep_the_largest_id(odd):
     assert [(r.text, r.value) for r in kept.filter("doc_id is null").collect()] == [("no id", 7)]
 
 
+def test_exact_duplicates_agree_with_brute_force_where_one_text_fills_a_third(spark):
+    random.seed(11)
+    texts = [random.choice(["the same", None, "", "The same", "the same ", f"other {i % 9000}"]) for i in range(30000)]
+    texts = ["the same" if i % 3 == 0 else t for i, t in enumerate(texts)]
+    groups = {}
+    for i, text in enumerate(texts):
+        groups.setdefault(text or "", []).append(i)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in duplicate_groups(docs).collect()}
+    assert found == {i: (max(g), len(g), i == max(g)) for g in groups.values() for i in g}
+
+
 def test_texts_that_share_a_digest_stay_apart(spark):
     # Eight bits of digest, so most texts share one.
     docs = spark.createDataFrame([(i, f"text {i // 2}") for i in range(1200)], "doc_id long, text string")
