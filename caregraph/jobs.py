@@ -356,22 +356,20 @@ def top_covered_encounters(spark, source_dir):
 
 
 def patient_history(spark, source_dir):
-    """Writes each patient's slice of the eleven tables and returns the slice sizes."""
+    """Writes each patient's slice of the eleven tables, clustered by patient, and returns the slice sizes."""
     sources = read_sources(spark, source_dir, HEALTH_TABLES)
     owners = sources["patients"].select(F.upper("Id").alias("patient_id")).distinct()
-    out_dir = f"{work_dir(spark)}/patient-history-{uuid.uuid4().hex[:12]}"
-    paths = H.write_slices(H.patient_slices(sources), out_dir)
-    slices = {t: spark.read.parquet(p) for t, p in paths.items()}
+    name = f"patient_history_{uuid.uuid4().hex[:12]}"
+    slices = H.write_slices(H.patient_slices(sources), "patient_id", f"{work_dir(spark)}/{name}", name)
     return H.slice_counts(slices, owners, "patient_id")
 
 
 def encounter_history(spark, source_dir):
-    """Writes each encounter's slice of the eleven tables and returns the slice sizes."""
+    """Writes each encounter's slice of the eleven tables, clustered by encounter, and returns the slice sizes."""
     sources = read_sources(spark, source_dir, HEALTH_TABLES)
     owners = sources["encounters"].select(F.upper("Id").alias("encounter_id")).distinct()
-    out_dir = f"{work_dir(spark)}/encounter-history-{uuid.uuid4().hex[:12]}"
-    paths = H.write_slices(H.encounter_slices(sources), out_dir)
-    slices = {t: spark.read.parquet(p) for t, p in paths.items()}
+    name = f"encounter_history_{uuid.uuid4().hex[:12]}"
+    slices = H.write_slices(H.encounter_slices(sources), "encounter_id", f"{work_dir(spark)}/{name}", name)
     return H.slice_counts(slices, owners, "encounter_id")
 
 

@@ -16,7 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregraph.operators.upsert import Write, match_endpoints, resolve, resolve_codes, union_all
+from caregraph.operators.upsert import KEEP_KNOWN, Write, match_endpoints, resolve, resolve_codes, union_all
 from caregraph.plans.catalog import table_spec
 from caregraph.plans.cleaning import CLEANERS
 from caregraph.plans.loads import LOADS, LOADS_BY_NAME, Load, plan_load
@@ -61,8 +61,12 @@ def resolve_table(name: str, writes: list[Write], stored: DataFrame | None = Non
 
     With ``as_peer``, stored rows of a table written once per load compete
     with the new rows on their values alone, as if all had arrived together.
+    A code then has the greatest description known for it, whichever came first.
     """
     spec = table_spec(name)
+    if spec.kind == "code" and as_peer:
+        found = [(w.rows, 1, w.policy) for w in writes]
+        return resolve_codes(found if stored is None else [*found, (stored, 1, KEEP_KNOWN)], spec.key)
     if spec.kind == "code":
         return resolve_codes([(w.rows, w.ord, w.policy) for w in writes], spec.key, stored)
     stored_ord = writes[0].ord if as_peer and len(writes) == 1 else 0

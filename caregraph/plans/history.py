@@ -6,9 +6,10 @@ so the same plan serves one patient or the whole population.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregraph.functions.scalar import utc_midnight
@@ -164,14 +165,39 @@ def slice_counts(slices: Mapping[str, DataFrame], owners: DataFrame, owner: str)
     return out.select(owner, "table_name", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
-def write_slices(slices: Mapping[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Writes each table's slice with all its source columns; returns the folders."""
-    paths = {}
-    for table, df in slices.items():
+def write_slices(slices: Mapping[str, DataFrame], owner: str, out_dir: str, name: str) -> dict[str, DataFrame]:
+    """Writes each table's slice with all its source columns as the catalog table ``<name>_<table>``; returns these tables.
+
+    Each is a folder of ``out_dir``, bucketed and sorted by ``owner``: one owner's rows
+    are read from one bucket, and counts or joins by owner need no shuffle. There
+    are as many buckets as shuffle partitions. A bucket that one owner fills is
+    written by several tasks, and several tables are written at a time.
+    """
+
+    def stored(item: tuple[str, DataFrame]) -> DataFrame:
+        table, df = item
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        clustered = df.hint("rebalance", buckets, F.col(owner)).write.bucketBy(buckets, owner).sortBy(owner)
+        clustered.option("path", f"{out_dir.rstrip('/')}/{table}").saveAsTable(f"{name}_{table}")
+        return df.sparkSession.table(f"{name}_{table}")
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return dict(zip(slices, pool.map(stored, slices.items())))
+
+
+def open_slices(spark: SparkSession, out_dir: str, owner: str, buckets: int, name: str, tables: Sequence[str] = HISTORY_TABLES) -> dict[str, DataFrame]:
+    """Slices that another session wrote to ``out_dir`` in so many buckets, entered in this session's catalog under ``name``."""
+    found = {}
+    for table in tables:
         path = f"{out_dir.rstrip('/')}/{table}"
-        df.write.parquet(path)
-        paths[table] = path
-    return paths
+        columns = ", ".join(f"`{c}` {kind}" for c, kind in spark.read.parquet(path).dtypes)
+        place = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(
+            f"CREATE TABLE `{name}_{table}` ({columns}) USING parquet "
+            f"CLUSTERED BY (`{owner}`) SORTED BY (`{owner}`) INTO {buckets} BUCKETS LOCATION '{place}'"
+        )
+        found[table] = spark.table(f"{name}_{table}")
+    return found
 
 
 # Ledger and timeline --------------------------------------------------------------

@@ -30,6 +30,22 @@ def test_patient_slices_for_one_patient(spark):
     assert one_counts.exceptAll(expected).count() == 0 and expected.exceptAll(one_counts).count() == 0
 
 
+def test_stored_slices_read_one_bucket_per_patient_and_count_without_a_shuffle(spark, tmp_path):
+    sources = read_sources(spark, data_dir("sf0.001"), HEALTH_TABLES)
+    slices = H.patient_slices(sources)
+    stored = H.write_slices(slices, "patient_id", str(tmp_path / "it's here"), "patient_slices_test")
+    # As another session would open them.
+    opened = H.open_slices(spark, str(tmp_path / "it's here"), "patient_id", 4, "patient_slices_opened")
+    patient = _busiest_patient(spark, data_dir("sf0.001")).select(F.upper("patient_id")).first()[0]
+    for tables in (stored, opened):
+        for table, rows in slices.items():
+            assert tables[table].exceptAll(rows).count() == 0 and rows.exceptAll(tables[table]).count() == 0
+        one = tables["observations"].filter(F.col("patient_id") == patient).groupBy("patient_id").count()
+        assert one.first()["count"] == slices["observations"].filter(F.col("patient_id") == patient).count() > 0
+        plan = one._jdf.queryExecution().toString()
+        assert "SelectedBucketsCount: 1 out of 4" in plan and "Exchange" not in plan
+
+
 def test_scope_for_one_patient(spark):
     source = data_dir("sf0.01")
     g = lazy_graph(spark, source, ["patients", "encounters", "claims", "claims_transactions"])

@@ -74,3 +74,18 @@ def test_two_feeds_into_one_store_both_stay(spark, tmp_path):
         rows.coalesce(1).write.parquet(str(tmp_path / f"feed{n}"))
         found = S.stream_encounters(spark, str(tmp_path / f"feed{n}"), store, str(tmp_path / f"checkpoint{n}"))
     assert found.count() == 10
+
+
+def test_code_descriptions_do_not_depend_on_the_order_of_batches(spark, tmp_path):
+    # Made-up descriptions of one code and of one that stays unknown.
+    observations = spark.read.parquet(f"{data_dir('sf0.001')}/observations.parquet").limit(1)
+    texts = [("1-1", "Weight"), ("1-1", "UNKNOWN"), ("1-1", "Body weight"), ("2-2", "UNKNOWN")]
+    batches = [observations.withColumn("CODE", F.lit(code)).withColumn("DESCRIPTION", F.lit(text)) for code, text in texts]
+    found = []
+    for n, order in enumerate(([0, 1, 2, 3], [3, 2, 1, 0], [1, 2, 0, 3])):
+        store = GraphStore(spark, str(tmp_path / f"graph{n}"), buckets=2)
+        for k in order:
+            batches[k].coalesce(1).write.mode("append").parquet(str(tmp_path / f"feed{n}"))
+            S.stream_observations(spark, str(tmp_path / f"feed{n}"), store, str(tmp_path / f"checkpoint{n}"))
+        found.append(sorted(map(tuple, store.read("LOINC").collect())))
+    assert found == [[("1-1", "WEIGHT"), ("2-2", "UNKNOWN")]] * 3
