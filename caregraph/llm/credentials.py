@@ -4,7 +4,8 @@ The patterns label credentials by kind. For each kind a probabilistic automaton
 is inferred from a bounded sample of them: a prefix tree of character classes
 whose statistically compatible states are merged. Any other long string whose
 likelihood under an automaton is as typical as a real credential's is reported
-too, even where no keyword stands beside it.
+too, even where no keyword stands beside it. One without digits could be a word
+as well, so its letters must also follow one another as in no word of the texts.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from math import inf, log, sqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +37,10 @@ PARTS = [re.compile(part) for part in (".+", r".*[^.]", r"[^.]+", "[^.=]+")]
 SAMPLE = 2000
 # Chance of keeping two states apart although they are alike.
 CONFIDENCE = 0.05
+# Share of letters in ordinary texts that follow no rule, and how much likelier (as a logarithm) a string without digits must be drawn at random than be a word.
+UNRULY, RANDOM = 0.1, 12.0
+# Words whose verdict a task remembers, and the longest of them.
+REMEMBERED, LONGEST = 100_000, 40
 
 _CLASSES = str.maketrans({c: k for k, chars in {"0": "0123456789", "a": "abcdef", "g": "ghijklmnopqrstuvwxyz", "A": "ABCDEF", "G": "GHIJKLMNOPQRSTUVWXYZ"}.items() for c in chars})
 
@@ -90,6 +97,26 @@ class FormatAutomaton:
         return starts
 
 
+@dataclass
+class Formats:
+    """An automaton for each kind of credential, and for pairs of lower-case letters how much likelier (as a logarithm) chance puts them together than texts do."""
+
+    automata: dict[str, FormatAutomaton]
+    pairs: dict[str, float]
+
+    def random_letters(self, value: str) -> bool:
+        """Whether ``value`` is no word: each pair of letters counts once, so a repeated letter proves nothing."""
+        value = value.lower()
+        return sum(self.pairs.get(pair, 0.0) for pair in set(map("".join, zip(value, value[1:])))) > RANDOM
+
+
+def letter_pairs(texts: list[str]) -> np.ndarray:
+    """How often each of 27 x 27 pairs occurs in ``texts``: the letters a to z in either case, and anything else."""
+    letters = (np.frombuffer("\n".join(texts).encode(), np.uint8) | 32) - np.uint8(97)
+    letters = np.minimum(letters, 26).astype(np.uint16)
+    return np.bincount(letters[:-1] * np.uint16(27) + letters[1:], minlength=27 * 27)
+
+
 def infer_automaton(values: list[str], confidence: float = CONFIDENCE) -> FormatAutomaton:
     """Merges the states of the values' prefix tree whose futures do not differ by more than chance allows.
 
@@ -170,50 +197,72 @@ def infer_automaton(values: list[str], confidence: float = CONFIDENCE) -> Format
     return automaton
 
 
-def fit_formats(docs: DataFrame, sample: int = SAMPLE) -> dict[str, FormatAutomaton]:
-    """An automaton for each kind of credential that the patterns find in ``docs``."""
+def fit_formats(docs: DataFrame, sample: int = SAMPLE) -> Formats:
+    """The formats of the credentials that the patterns find in ``docs``, and the letter pairs of all texts outside them."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(27 * 27, np.int64)
         for part in parts:
-            found = {(kind, value) for text in part.column(0).to_pylist() for _, _, kind, value in known_spans(text)}
+            texts = part.column(0).to_pylist()
+            values = [(kind, value) for text in texts for _, _, kind, value in known_spans(text)]
+            # The letters of assigned credentials are not those of words.
+            pairs += letter_pairs(texts) - letter_pairs([value for kind, value in values if kind == "assign"])
+            found = set(values)
             columns = list(zip(*found)) or [[], []]
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), pa.string()) for c in columns], ["kind", "value"])
+            yield pa.RecordBatch.from_arrays([*(pa.array(list(c), pa.string()) for c in columns), pa.array([1] * len(found), pa.int64())], ["kind", "value", "n"])
+        seen = [(chr(97 + k // 27) + chr(97 + k % 27), n) for k, n in enumerate(pairs.tolist()) if n > 0 and k // 27 < 26 and k % 27 < 26]
+        yield pa.RecordBatch.from_arrays([pa.array(["letters"] * len(seen), pa.string()), pa.array([p for p, _ in seen], pa.string()), pa.array([n for _, n in seen], pa.int64())], ["kind", "value", "n"])
 
-    values = id_and_text(docs).select("text").mapInArrow(batches, "kind string, value string").distinct()
+    values = id_and_text(docs).select("text").mapInArrow(batches, "kind string, value string, n long").groupBy("kind", "value").agg(F.sum("n").alias("n"))
     least = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    chosen = values.withColumn("_n", F.row_number().over(least)).filter(F.col("_n") <= sample).orderBy("kind", "_n").collect()
+    # There are at most 26 x 26 pairs of letters.
+    chosen = values.withColumn("_n", F.row_number().over(least)).filter((F.col("_n") <= F.when(F.col("kind") == "letters", 676).otherwise(sample))).orderBy("kind", "_n").collect()
     by_kind: dict[str, list[str]] = {}
+    counts, first = {}, dict.fromkeys("abcdefghijklmnopqrstuvwxyz", 0)
     for row in chosen:
-        by_kind.setdefault(row.kind, []).append(row.value)
-    return {kind: infer_automaton(found) for kind, found in by_kind.items()}
+        if row.kind == "letters":
+            counts[row.value] = row.n
+            first[row.value[0]] += row.n
+        else:
+            by_kind.setdefault(row.kind, []).append(row.value)
+    # After a letter that the texts do not have, any other is as likely as by chance.
+    pairs = {a + b: -log((1 - UNRULY) * 26 * counts.get(a + b, 0) / n + UNRULY) for a, n in first.items() if n for b in first}
+    return Formats({kind: infer_automaton(found) for kind, found in by_kind.items()}, pairs)
 
 
-def find_secrets(docs: DataFrame, formats: dict[str, FormatAutomaton]) -> DataFrame:
+def find_secrets(docs: DataFrame, formats: Formats) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, stop in code points) of every whole text, by start, then kind.
 
     Kinds are those of the patterns, then "format" for strings outside all of
-    those spans that an automaton finds typical; they have letters and digits,
-    as numbers alone are no credentials. A null text has no spans.
+    those spans that an automaton finds typical. One that lacks digits must be
+    no word either; numbers alone are no credentials. A null text has no spans.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(list(formats.values()))
+    shared = docs.sparkSession.sparkContext.broadcast(formats)
     rank = {kind: n for n, kind in enumerate((*KINDS, "format"))}
 
+    def wordless(value: str) -> bool:
+        """Whether a string without digits is a credential."""
+        return shared.value.random_letters(value) and any(automaton.typical(value) for automaton in shared.value.automata.values())
+
     def format_start(value: str, free: int) -> int | None:
         """Where the longest typical string begins that reaches the end of ``value`` and starts at ``free`` or later."""
+        if len(value) < SHORTEST or free >= len(value):
+            return None
         # The last letter and the last digit: a string that begins later lacks one of them.
         ends = [kind.search(value[::-1]) for kind in (LETTER, DIGIT)]
-        if len(value) < SHORTEST or free >= len(value) or not all(ends):
-            return None
+        if not all(ends):
+            return 0 if free <= 0 and wordless(value) else None
         latest = min(len(value) - SHORTEST, *(len(value) - 1 - m.start() for m in ends))
-        return min((at for automaton in shared.value for at in automaton.typical_starts(value) if free <= at <= latest), default=None)
+        return min((at for automaton in shared.value.automata.values() for at in automaton.typical_starts(value) if free <= at <= latest), default=None)
 
-    def spans(text: str) -> list[dict]:
+    def spans(text: str, judge) -> list[dict]:
         found = [(start, rank[kind], end, kind) for start, end, kind, _ in known_spans(text)]
         taken = bytearray(len(text))
         for start, _, end, _ in found:
             taken[start:end] = b"\1" * (end - start)
         for run in RUN.finditer(text):
-            if not (DIGIT.search(run[0]) and LETTER.search(run[0])):
+            word = run[0].strip(".")
+            if not LETTER.search(word) or word.isalpha() and not (judge if len(word) <= LONGEST else wordless)(word):
                 continue
             for part in PARTS if "." in run[0] or "=" in run[0] else PARTS[:1]:
                 for m in part.finditer(text, *run.span()):
@@ -227,8 +276,9 @@ def find_secrets(docs: DataFrame, formats: dict[str, FormatAutomaton]) -> DataFr
     kind_of = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32())]))
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remembered = lru_cache(REMEMBERED)(wordless)
         for part in parts:
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(map(spans, part.column(1).to_pylist()), kind_of)], ["doc_id", "spans"])
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([spans(text, remembered) for text in part.column(1).to_pylist()], kind_of)], ["doc_id", "spans"])
 
     rows = id_and_text(docs)
     return rows.mapInArrow(batches, f"doc_id {dict(rows.dtypes)['doc_id']}, spans array<struct<kind: string, start: int, stop: int>>")

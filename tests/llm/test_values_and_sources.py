@@ -56,6 +56,26 @@ def test_secrets_are_scored_with_their_dots_and_without_their_names(spark):
     assert found == {900: [("format", 4, 19)], 901: [("format", 8, 23)], 902: [("format", 4, 19)], 903: []}
 
 
+def test_secrets_without_digits_are_found_but_words_are_not(spark):
+    random.seed(5)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    secret = lambda: "".join(random.choice(letters + letters.upper()) for _ in range(24))
+    prose = "Every patient who was admitted yesterday received an uncharacteristically thorough examination, and the department has documented it."
+    rows = [(i, f"{prose} password: {secret()}") for i in range(300)]
+    rows += [(900, "Uncharacteristically INTERESTINGLY intercontinental xxxxxxxxxxxxxxxxxxxxxxxx"), (901, "1234567890123456 11.22.33.44")]
+    rows += [(i, f"see {secret()}.") for i in range(1000, 1100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.stop) for s in r.spans] for r in find_secrets(docs, fit_formats(docs)).collect()}
+    assert all(len(found[i]) == 1 for i in range(300)) and found[900] == found[901] == []
+    # A format leaves out the least typical strings at either end.
+    assert sum(found[i] == [("format", 4, 28)] for i in range(1000, 1100)) >= 90
+
+
+def test_secrets_of_an_empty_table(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert find_secrets(docs, fit_formats(docs)).count() == 0
+
+
 def _mix(spark, weights, share, epochs):
     rows = [(i, "w " * 9 + "w", lang, source) for i, (lang, source) in enumerate([("en", "a")] * 1000 + [("en", "b")] * 100 + [("de", "a")] * 200 + [(None, "c")] * 20)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(4)
