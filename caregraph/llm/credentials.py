@@ -215,15 +215,15 @@ def fit_formats(docs: DataFrame, sample: int = SAMPLE) -> Formats:
 
     values = id_and_text(docs).select("text").mapInArrow(batches, "kind string, value string, n long").groupBy("kind", "value").agg(F.sum("n").alias("n"))
     least = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    # There are at most 26 x 26 pairs of letters.
-    chosen = values.withColumn("_n", F.row_number().over(least)).filter((F.col("_n") <= F.when(F.col("kind") == "letters", 676).otherwise(sample))).orderBy("kind", "_n").collect()
+    # All pairs of letters, 26 x 26 at most. Under a fixed limit each task passes on its first rows alone.
+    chosen = values.withColumn("_n", F.row_number().over(least)).filter(F.col("_n") <= max(sample, 26 * 26)).orderBy("kind", "_n").collect()
     by_kind: dict[str, list[str]] = {}
     counts, first = {}, dict.fromkeys("abcdefghijklmnopqrstuvwxyz", 0)
     for row in chosen:
         if row.kind == "letters":
             counts[row.value] = row.n
             first[row.value[0]] += row.n
-        else:
+        elif row._n <= sample:
             by_kind.setdefault(row.kind, []).append(row.value)
     # After a letter that the texts do not have, any other is as likely as by chance.
     pairs = {a + b: -log((1 - UNRULY) * 26 * counts.get(a + b, 0) / n + UNRULY) for a, n in first.items() if n for b in first}
