@@ -24,6 +24,21 @@ def join_all(dfs: Sequence[DataFrame], key: str) -> DataFrame:
     return reduce(lambda a, b: a.join(b, key, "inner"), dfs)
 
 
+# Tasks that share the rows of a frequent key.
+SPREAD = 16
+
+
+def join_shared(df: DataFrame, shared: DataFrame, column: str, key: str, by: str) -> DataFrame:
+    """Left join with ``shared``, of which few rows belong to many of ``df``; its ``key`` is dropped.
+
+    The rows of a key are dealt out by a hash of ``by``, and each part meets a
+    copy of the shared row, so no task gets all rows of a frequent key or of none.
+    """
+    parts = df.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(SPREAD)).cast("int"))
+    copies = shared.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return parts.join(copies, (parts[column] == copies[key]) & (parts["_part"] == copies["_copy"]), "left").drop(key, "_part", "_copy")
+
+
 def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns).distinct()
 

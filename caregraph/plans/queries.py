@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregraph.functions.scalar import utc_text
-from caregraph.operators.relational import collect_by_key, latest_per_key, restrict_to_keys
+from caregraph.operators.relational import collect_by_key, join_shared, latest_per_key, restrict_to_keys
 from caregraph.operators.reshape import unwind
-from caregraph.operators.traverse import expand, optional_chain
+from caregraph.operators.traverse import expand, optional_chain, optional_expand
 
 HAD = "Patient-HAD_ENCOUNTER-Encounter"
 
@@ -63,8 +63,14 @@ def encounter_context(g, patients: DataFrame | None = None) -> DataFrame:
     Optional hops multiply rows when several nodes match and give nulls when
     none does; duplicates stay. The patient, provider and payer contexts are
     built once per patient, provider and payer, then joined to encounters, so
-    each place hop runs over the small side.
+    each place hop runs over the small side. The counties and states of a city
+    stay lists until all is joined: they multiply no rows that still have to move.
     """
+    states = collect_by_key(g["City-IS_PART_OF-State"], "src_NAME", F.col("dst_NAME"), "states")
+    county_states = optional_expand(
+        g["City-IS_PART_OF-County"], g["County-IS_PART_OF-State"], {"dst_NAME": "src_NAME"}, {"dst_NAME": "state"}
+    )
+    counties = collect_by_key(county_states.toDF("city", "county", "state"), "city", F.struct("county", "state"), "counties")
     enc = linked_encounters(g, ENCOUNTER_LINKS, patients)
     patient_ids = g["Patient"].select(F.col("Id").alias("pid"))
     if patients is not None:
@@ -73,8 +79,7 @@ def encounter_context(g, patients: DataFrame | None = None) -> DataFrame:
         patient_ids,
         [
             (g["Patient-LIVES_IN_CITY-City"], {"pid": "src_Id"}, {"dst_NAME": "patient_city"}),
-            (g["City-IS_PART_OF-County"], {"patient_city": "src_NAME"}, {"dst_NAME": "patient_county"}),
-            (g["County-IS_PART_OF-State"], {"patient_county": "src_NAME"}, {"dst_NAME": "patient_state"}),
+            (counties, {"patient_city": "city"}, {"counties": "patient_counties"}),
             (g["Patient-HAS_GENDER-Gender"], {"pid": "src_Id"}, {"dst_NAME": "patient_gender"}),
             (g["Patient-HAS_RACE-Race"], {"pid": "src_Id"}, {"dst_NAME": "patient_race"}),
             (g["Patient-HAS_ETHNICITY-Ethnicity"], {"pid": "src_Id"}, {"dst_NAME": "patient_ethnicity"}),
@@ -99,8 +104,8 @@ def encounter_context(g, patients: DataFrame | None = None) -> DataFrame:
                 {"provider_address": "src_NAME", "provider_address_zip": "src_ZIPCODE"},
                 {"dst_NAME": "provider_address_city"},
             ),
-            (g["City-IS_PART_OF-State"], {"provider_primary_city": "src_NAME"}, {"dst_NAME": "provider_primary_city_state"}),
-            (g["City-IS_PART_OF-State"], {"provider_address_city": "src_NAME"}, {"dst_NAME": "provider_address_city_state"}),
+            (states, {"provider_primary_city": "src_NAME"}, {"states": "provider_primary_city_state"}),
+            (states, {"provider_address_city": "src_NAME"}, {"states": "provider_address_city_state"}),
             (g["Provider-BELONGS_TO-Organization"], {"vid": "src_Id"}, {"dst_Id": "provider_organization"}),
         ],
     )
@@ -115,14 +120,20 @@ def encounter_context(g, patients: DataFrame | None = None) -> DataFrame:
                 {"payer_address": "src_NAME", "payer_address_zip": "src_ZIPCODE"},
                 {"dst_NAME": "address_city"},
             ),
-            (g["City-IS_PART_OF-State"], {"payer_city": "src_NAME"}, {"dst_NAME": "payer_city_state"}),
-            (g["City-IS_PART_OF-State"], {"address_city": "src_NAME"}, {"dst_NAME": "address_city_state"}),
+            (states, {"payer_city": "src_NAME"}, {"states": "payer_city_state"}),
+            (states, {"address_city": "src_NAME"}, {"states": "address_city_state"}),
             (g["Payer-IS_HEADQUARTERED_IN_STATE-State"], {"yid": "src_Id"}, {"dst_NAME": "headquarters_state"}),
         ],
     )
     out = enc.join(patient, enc["patient_id"] == patient["pid"], "inner").drop("pid")
-    out = out.join(provider, out["provider_id"] == provider["vid"], "left").drop("vid")
-    out = out.join(payer, out["payer_id"] == payer["yid"], "left").drop("yid")
+    out = join_shared(out, provider, "provider_id", "vid", by="encounter_id")
+    out = join_shared(out, payer, "payer_id", "yid", by="encounter_id")
+    # The lists make many rows of one: encounters are dealt out evenly before that.
+    out = out.repartition(int(out.sparkSession.conf.get("spark.sql.shuffle.partitions")), "encounter_id")
+    out = unwind(out, "patient_counties", optional=True)
+    for states_of in ("provider_primary_city_state", "provider_address_city_state", "payer_city_state", "address_city_state"):
+        out = unwind(out, states_of, optional=True)
+    out = out.withColumns({"patient_county": F.col("patient_counties.county"), "patient_state": F.col("patient_counties.state")})
     return out.select(*ENCOUNTER_CONTEXT_COLUMNS)
 
 

@@ -8,8 +8,9 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from caregraph import jobs
 from caregraph.functions.scalar import expand_state, parse_timestamp, recode_gender, utc_midnight, utc_text
-from caregraph.operators.relational import latest_per_key, number_within_groups
+from caregraph.operators.relational import join_shared, latest_per_key, number_within_groups
 from caregraph.operators.upsert import INSERT_IF_ABSENT, KEEP_KNOWN, OVERWRITE, resolve_codes
 from caregraph.plans.catalog import CODE_LABELS, EDGE_TYPES, EDGES, NODES
 from caregraph.plans.cleaning import clean_medications, clean_payers
@@ -17,6 +18,8 @@ from caregraph.plans.graph import LazyGraph, Sources, build_graph
 from caregraph.sources.schemas import DECLARED
 from caregraph.sources.store import GraphStore
 
+from .conftest import data_dir
+
 # A fixed load time, for results that are compared as a whole.
 LOADED = "2027-01-01 00:00:00"
 
@@ -240,6 +243,21 @@ def test_result_ignores_row_order(spark):
     assert a == b and a[0].SSN == "2"
 
 
+def test_encounters_of_one_payer_are_spread_over_tasks(spark):
+    context = jobs.encounter_context(spark, data_dir("sf0.01")).withColumn("task", F.spark_partition_id())
+    tasks = context.groupBy("payer_id").agg(F.count_distinct("encounter_id").alias("n"), F.count_distinct("task").alias("tasks"))
+    found = tasks.filter("n > 100").collect()
+    assert found and all(r.tasks > 2 for r in found)
+
+
+def test_shared_rows_meet_all_their_rows(spark):
+    df = spark.range(300).selectExpr("id", "if(id % 3 = 0, null, if(id % 3 = 1, 'a', 'b')) AS k")
+    shared = spark.createDataFrame([("a", 1), ("a", 2), ("c", 3)], "key string, v int")
+    found = join_shared(df, shared, "k", "key", by="id")
+    assert found.columns == ["id", "k", "v"]
+    assert sorted((r.k or "", r.v or 0) for r in found.collect()) == [("", 0)] * 100 + [("a", 1)] * 100 + [("a", 2)] * 100 + [("b", 0)] * 100
+
+
 def test_encounter_context_fan_out_and_missing_links(spark):
     from caregraph.plans.queries import encounter_context
 
