@@ -39,6 +39,20 @@ def join_shared(df: DataFrame, shared: DataFrame, column: str, key: str, by: str
     return parts.join(copies, (parts[column] == copies[key]) & (parts["_part"] == copies["_copy"]), "left").drop(key, "_part", "_copy")
 
 
+# Rows that one task holds in memory while it joins or compares them.
+ROWS_PER_TASK = 250_000
+
+
+def spread_by_key(df: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
+    """``df`` partitioned by ``key`` for a join with ``rows`` rows, so that a task's share of them stays the same however many there are.
+
+    The other side of the join moves into these partitions, and an
+    aggregation of the result on the key, or on more columns, keeps them.
+    """
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(least, -(-rows // ROWS_PER_TASK)), *key)
+
+
 def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns).distinct()
 

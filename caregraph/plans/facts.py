@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregraph.operators.clean import add_constant
-from caregraph.operators.relational import restrict_to_keys
+from caregraph.operators.relational import restrict_to_keys, spread_by_key
 
 # Properties of all kinds of facts; those that a kind lacks are null.
 PROPERTIES = {
@@ -44,7 +44,8 @@ def facts(source: str, rows: DataFrame, encounters: DataFrame) -> DataFrame:
     edges = rows.select(
         F.col("ENCOUNTER").alias("src_Id"), F.col("CODE").cast("string").alias("dst_CODE"), *[taken(n, k).alias(n) for n, k in PROPERTIES.items()]
     )
-    known = encounters.select(F.col("Id").alias("src_Id"))
+    # The facts follow the encounters into their partitions, and stay there while repeats are dropped.
+    known = spread_by_key(encounters.select(F.col("Id").alias("src_Id")), ["src_Id"], rows.count())
     return restrict_to_keys(edges.filter("dst_CODE is not null"), known, ["src_Id"]).distinct()
 
 

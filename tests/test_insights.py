@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from caregraph import jobs
+from caregraph.operators import relational
+from caregraph.plans.facts import facts
 from caregraph.plans.graph import add_facts
 from caregraph.plans.insights import referral_rank
 from caregraph.sources.store import GraphStore
@@ -49,6 +51,23 @@ def test_facts_stay_apart_and_repeats_do_not(spark, tmp_path):
     assert sorted(r.v or 0 for r in add_facts(store, "A-HAS-B", more, "two").collect()) == [0, 1, 2]
 
 
+def test_many_facts_go_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 10)
+    rows = spark.range(400).selectExpr(
+        "'E' || id % 100 AS ENCOUNTER", "id % 200 AS CODE", "date'2020-01-01' AS CONDITION_STARTED_ON", "date'2020-02-01' AS CONDITION_STOPPED_ON"
+    )
+    encounters = spark.range(90).selectExpr("'E' || id AS Id")
+    sizes = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for size in sizes:
+        spark.conf.set(size, -1)
+    try:
+        found = facts("conditions", rows, encounters).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for size in sizes:
+            spark.conf.unset(size)
+    assert len(found) == 180 and len({r.task for r in found}) > 20
+
+
 def _exact_rank(n, links, follow=0.85):
     step = np.full((n, n), 1 / n)
     for i in range(n):
