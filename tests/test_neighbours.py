@@ -103,6 +103,12 @@ def test_csv_exports_keep_every_value(spark, tmp_path):
     assert sorted(map(tuple, read_csv_typed(spark, str(tmp_path / "rows.csv"), df.schema).collect())) == rows
 
 
+def test_csv_exports_are_compressed(spark, tmp_path):
+    write_csv(spark.range(20_000).selectExpr("'patient-' || id AS id"), str(tmp_path / "rows.csv"))
+    files = list((tmp_path / "rows.csv").glob("part-*"))
+    assert files and sum(f.stat().st_size for f in files) < 20_000 * len("patient-10000") / 2
+
+
 def test_a_csv_export_loads_like_the_table_itself(spark, stored, tmp_path):
     sources = ["patients", "encounters"]
     for name in sources:
