@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -204,6 +205,10 @@ def declared_sources() -> list[str]:
     return list(DECLARED)
 
 
+# Nodes with few edges each, unlike payers, providers, places and codes, which many records share.
+OWN_RECORDS = ("Encounter", "Claim")
+
+
 def apply_load(store, sources: Sources, load: Load, run: str, as_peer: bool = False) -> dict:
     """Upserts one load into the store and commits it.
 
@@ -232,7 +237,15 @@ def apply_load(store, sources: Sources, load: Load, run: str, as_peer: bool = Fa
 
     def edge_frame(name, writes, nodes_at):
         spec = table_spec(name)
-        resolved = resolve_table(name, writes, stored_rows(name, writes), as_peer)
+        stored = stored_rows(name, writes)
+        if stored is None and len(writes) == 1 and spec.src[0] in OWN_RECORDS and not implied_ends(writes)[0]:
+            # New edges meet their sources before they are resolved: both need them together by source, so they move once.
+            (write,) = writes
+            known = store.read(spec.src[0], nodes_at)
+            if known is not None:
+                rows = match_endpoints(write.rows, known, spec.src[1], None, ())
+                writes = [replace(write, rows=rows, meta={**write.meta, "implied": {**write.meta["implied"], "src": True}})]
+        resolved = resolve_table(name, writes, stored, as_peer)
         ends = []
         for (label, key), prefix, implied in zip((spec.src, spec.dst), ("src_", "dst_"), implied_ends(writes)):
             stored_nodes = None if implied else store.read(label, nodes_at)

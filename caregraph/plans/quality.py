@@ -4,9 +4,9 @@ and references that name records which do not exist."""
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregraph.operators.relational import record_counts
@@ -137,12 +137,18 @@ def dangling_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _identity(table: DataFrame, key: Sequence[str], like: DataFrame | None = None, names: Sequence[str] = ()) -> list[Column]:
+    """A key as 128 bits, which stand for it where keys are only compared; typed as the columns ``names`` of ``like``, if given."""
+    typed = [F.col(k) if like is None else F.col(k).cast(like.schema[n].dataType) for k, n in zip(key, names or key)]
+    return [F.xxhash64(*typed).alias("_a"), F.xxhash64(F.lit("key"), *reversed(typed)).alias("_b")]
+
+
 def graph_integrity(store) -> DataFrame:
     """Per stored table: rows, keys held by more than one row, and edges naming a missing node.
 
     Each table is checked with one aggregation on its key; each edge table
-    with an anti join against each endpoint table. A sound graph has zeros in
-    the last two columns.
+    with an anti join against each endpoint table. Only checksums of the keys
+    are moved. A sound graph has zeros in the last two columns.
     """
     from caregraph.plans.catalog import table_spec
 
@@ -150,7 +156,7 @@ def graph_integrity(store) -> DataFrame:
     for name in store.tables():
         spec = table_spec(name)
         table = store.read(name)
-        per_key = table.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_n"))
+        per_key = table.select(*_identity(table, spec.key)).groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
         parts.append(
             per_key.agg(
                 F.sum("_n").alias("rows"), F.count_if(F.col("_n") > 1).alias("repeated_keys"), F.lit(0).alias("dangling_edges")
@@ -162,7 +168,7 @@ def graph_integrity(store) -> DataFrame:
             ends = table.select(*[prefix + k for k in key])
             nodes = store.read(label)
             if nodes is not None:
-                ends = ends.join(nodes.select(*[F.col(k).alias(prefix + k) for k in key]), [prefix + k for k in key], "left_anti")
+                ends = ends.select(*_identity(ends, ends.columns, nodes, key)).join(nodes.select(*_identity(nodes, key)), ["_a", "_b"], "left_anti")
             parts.append(
                 ends.agg(F.lit(0).alias("rows"), F.lit(0).alias("repeated_keys"), F.count(F.lit(1)).alias("dangling_edges"))
                 .select(F.lit(name).alias("table_name"), "rows", "repeated_keys", "dangling_edges")

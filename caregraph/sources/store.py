@@ -39,6 +39,9 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
+# Every upsert writes a table anew, so tables take as little room as they can.
+COMPRESSION = "zstd"
+
 # The bucket a table with no rows records, pointing at an empty file that carries its columns.
 EMPTY_BUCKET = -1
 
@@ -215,11 +218,11 @@ class Version:
             table, df = item
             path = f"{self.store.root}/tables/{table}/{self.seq:06d}-{self.token}"
             if buckets == 1:
-                df.write.parquet(path)
+                df.write.parquet(path, compression=COMPRESSION)
                 return table, {0: path}
             # Rows are gathered by bucket, and a large bucket is split over several tasks.
             split = df.withColumn("_bucket", bucket_of(keys[table], buckets)).hint("rebalance", F.col("_bucket"))
-            split.write.partitionBy("_bucket").parquet(path)
+            split.write.partitionBy("_bucket").parquet(path, compression=COMPRESSION)
             found = self.store.spark.read.parquet(path).inputFiles() if _has_rows(self.store.spark, path) else []
             written = {int(b) for f in found for b in re.findall(r"/_bucket=(\d+)/", f)}
             if not written:

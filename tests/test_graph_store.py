@@ -22,6 +22,24 @@ def test_full_load_has_unique_keys_and_no_dangling_edges(spark, tmp_path):
     assert all(r.repeated_keys == 0 and r.dangling_edges == 0 for r in report), [r for r in report if r.dangling_edges]
 
 
+def test_integrity_counts_repeated_keys_and_dangling_edges_of_compact_tables(spark, tmp_path):
+    # Made-up ids. E3 and C2 don't exist, E1 is stored twice, and so is the edge from E3.
+    store = GraphStore(spark, str(tmp_path / "graph"))
+    edges = [("E1", "C1"), ("E2", "C2"), ("E3", "C1"), ("E3", "C1")]
+    tables = {
+        "Encounter": spark.createDataFrame([("E1",), ("E1",), ("E2",)], "Id string"),
+        "Claim": spark.createDataFrame([("C1",)], "Id string"),
+        "Encounter-HAS_CLAIM-Claim": spark.createDataFrame(edges, "src_Id string, dst_Id string"),
+    }
+    version = store.begin()
+    version.write(tables)
+    store.commit(version, "run", "load")
+    assert sorted(map(tuple, quality.graph_integrity(store).collect())) == [
+        ("Claim", 1, 0, 0), ("Encounter", 3, 1, 0), ("Encounter-HAS_CLAIM-Claim", 4, 1, 3)
+    ]
+    assert all(file.endswith(".zstd.parquet") for name in tables for file in store.read(name).inputFiles())
+
+
 def test_uncommitted_folders_stay_invisible(spark, tmp_path):
     store = GraphStore(spark, str(tmp_path / "graph"))
     sources = Sources.read(spark, data_dir("sf0.001"), ["patients"])
